@@ -1,0 +1,55 @@
+"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import os
+from collections import Counter
+from pathlib import Path
+
+import duckdb
+
+PLANS_DIR = Path(__file__).resolve().parent.parent / "starloom" / "plans"
+
+
+def reference_sql(name: str) -> str:
+    return (PLANS_DIR / f"{name}.sql").read_text()
+
+
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        table = os.path.basename(path)[:-len(".parquet")]
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    return cols, rel.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        return v.normalize() if v == v else v
+    if isinstance(v, float):
+        return round(v, 9)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def multiset(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+def assert_same_rows(spark_df, folder: str, sql: str):
+    """Equal column names and equal multisets of rows."""
+    cols, expected = duckdb_rows(folder, sql)
+    assert spark_df.columns == cols, (spark_df.columns, cols)
+    got = multiset(spark_df.collect())
+    want = multiset(expected)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
+        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")
