@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import in_year_band, since
 from starloom.functions.fingerprint import fingerprint
 from starloom.operators.aggregates import max_attributes
+from starloom.operators.changes import predicate_delete as delete_rows
 from starloom.operators.columns import project_mapping, rename_columns
 from starloom.plans import inventory, masters, purchasing
 from starloom.session import new_scratch_path
@@ -301,3 +302,13 @@ def source_query_scan(spark: SparkSession, source_dir: str,
     erp = ErpExtract(spark, source_dir)
     return parquet_query_scan(spark, erp.path("de10"), erp_schema("de10"), since("FCHMOV", first_day),
                               ["IdDetGuia", "IdCabGuia", "FCHMOV", "Y10001", "Y10079"])
+
+
+def predicate_delete(spark: SparkSession, source_dir: str,
+                     threshold: str = "1000.00") -> DataFrame:
+    """Movement lines left after deleting those whose quantity exceeds ``threshold``.
+
+    A NULL quantity makes the test unknown, and such rows stay.
+    """
+    de10 = ErpExtract(spark, source_dir).de10
+    return delete_rows(de10, F.col("Y10079") > F.lit(threshold).cast("decimal(18,2)"))
