@@ -1,8 +1,10 @@
-"""Join building blocks: size-checked broadcasts, code lookups, null-safe keys.
+"""Join building blocks: code-class lookups, null-safe keys, prefixed sides.
 
-Only lookups whose size has been checked are broadcast; anything larger is
-left to the planner, which shuffles it (and with adaptive execution may still
-switch to a broadcast or split a skewed partition at run time).
+Joins carry no broadcast hints. The broadcast decision is left to size checks
+Spark makes itself: the planner compares its estimate of a side (an upper
+bound from file sizes) with ``spark.sql.autoBroadcastJoinThreshold``, and
+adaptive execution compares measured shuffle sizes with its own threshold.
+A side above both is shuffled for a sort-merge join instead.
 """
 
 from __future__ import annotations
@@ -14,20 +16,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.codes import code_equals
 
-# Largest lookup, in rows, that is broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the answer is no; a larger side is returned unchanged and joined by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def code_class(codes: DataFrame, clasif: str, active_only: bool = False) -> DataFrame:
     """Rows of the code table in one class (case and trailing spaces ignored)."""

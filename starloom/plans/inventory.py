@@ -7,9 +7,10 @@ line, else the order line. Quantities are copied unsigned; both directions
 are kept and no date filter applies.
 
 Movement lines are the largest input and one consumable may hold a large
-share of them. The product lookup is broadcast when its size check passes;
-otherwise the sort-merge join relies on adaptive execution to split the hot
-product's partition, and no aggregation ever collects a product's lines.
+share of them. The product lookup is broadcast only when the planner's size
+estimate (or, at run time, the measured shuffle size) is under the broadcast
+threshold; otherwise it is a sort-merge join whose hot product partition
+adaptive execution splits. No aggregation ever collects a product's lines.
 """
 
 from __future__ import annotations
@@ -19,13 +20,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.codes import code_equals, code_key, int_code
 from starloom.functions.text import clean_string_columns, contains_ignoring_case, normalize_label
-from starloom.operators.joins import checked_broadcast
 
 INBOUND_REASON_CLASS = "0004"
 OUTBOUND_REASON_CLASS = "0005"
 MAIN_WAREHOUSE = "001"
 QUARANTINE_MARK = "CUARE"     # location names holding quarantined stock contain this
-MASTER_BROADCAST_ROWS = 200_000
 
 
 def _reason_class(direction_col: str = "Y10004") -> F.Column:
@@ -46,10 +45,9 @@ def fact_stock_movements(movement_lines: DataFrame, notes: DataFrame, products:
                          codes: DataFrame) -> DataFrame:
     """The stock-movement ledger fact."""
     note = notes.select("IdCabGuia", "Y10075", _reason_class().alias("reason_class"))
-    prod = checked_broadcast(products.select(code_key("Y04001").alias("product_key"), "SEQMA04"),
-                             MASTER_BROADCAST_ROWS)
-    types = checked_broadcast(_reason_codes(codes, active_only=False).select(
-        "reason_class", "reason_code", F.col("SEQMA00").alias("IdDimTipoMovimiento")))
+    prod = products.select(code_key("Y04001").alias("product_key"), "SEQMA04")
+    types = _reason_codes(codes, active_only=False).select(
+        "reason_class", "reason_code", F.col("SEQMA00").alias("IdDimTipoMovimiento"))
     lines = (movement_lines.join(note, "IdCabGuia")
              .join(prod, code_key("Y10001") == prod["product_key"]))
     typed = lines.join(types, (lines["reason_class"] == types["reason_class"])
@@ -65,7 +63,7 @@ def fact_stock_movements(movement_lines: DataFrame, notes: DataFrame, products:
 
 def note_reason_labels(notes: DataFrame, codes: DataFrame) -> DataFrame:
     """Each note with the label of its reason among active codes of its direction's class."""
-    labels = checked_broadcast(_reason_codes(codes, active_only=True))
+    labels = _reason_codes(codes, active_only=True)
     note = notes.select("IdCabGuia", "Y10075", _reason_class().alias("note_class"))
     joined = note.join(labels, (note["note_class"] == labels["reason_class"])
                        & (note["Y10075"] == labels["reason_code"]), "left")
@@ -91,16 +89,15 @@ def fact_stock_available(stock: DataFrame, products: DataFrame, location_stock:
     ``ubicacion_sxu`` and ``stock_sxu``; ``locations`` has
     ``idubicacionalmacen``, ``nombre_ua`` and ``idestado_ua``.
     """
-    quarantine_locations = checked_broadcast(
+    quarantine_locations = (
         locations.where((F.col("idestado_ua") == 1) & contains_ignoring_case("nombre_ua", quarantine_mark))
-        .select(F.col("idubicacionalmacen").alias("location_id")).distinct(), MASTER_BROADCAST_ROWS)
+        .select(F.col("idubicacionalmacen").alias("location_id")).distinct())
     held = (location_stock.join(quarantine_locations,
                                 location_stock["ubicacion_sxu"] == quarantine_locations["location_id"],
                                 "left_semi")
             .groupBy(code_key("codigo_sxu").alias("q_product"), code_key("almacen_sxu").alias("q_warehouse"))
             .agg(F.sum("stock_sxu").alias("quarantined")))
-    prod = checked_broadcast(products.select(code_key("Y04001").alias("product_key"), "SEQMA04"),
-                             MASTER_BROADCAST_ROWS)
+    prod = products.select(code_key("Y04001").alias("product_key"), "SEQMA04")
     on_hand = (stock.where(code_equals("Y08596", warehouse) & (F.col("Y08056") > 0))
                .join(prod, code_key("Y08001") == prod["product_key"]))
     joined = on_hand.join(held, (code_key(on_hand["Y08001"]) == held["q_product"])

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from starloom.functions.codes import code_equals, int_code
 from starloom.functions.dates import date_key, since
 from starloom.functions.text import clean_string_columns
-from starloom.operators.joins import checked_broadcast, code_class
+from starloom.operators.joins import code_class
 
 SCOPE_SINCE = dt.date(2025, 1, 1)
 MAIN_SITE = "001"
@@ -64,8 +64,8 @@ def in_scope_work_orders(assets: DataFrame, work_orders: DataFrame,
 
 
 def _labels(codes: DataFrame, clasif: str, active_only: bool) -> DataFrame:
-    return checked_broadcast(code_class(codes, clasif, active_only).select(
-        int_code("codigo").alias("code"), "SEQMA00", "nombre").where(F.col("code").isNotNull()))
+    return code_class(codes, clasif, active_only).select(
+        int_code("codigo").alias("code"), "SEQMA00", "nombre").where(F.col("code").isNotNull())
 
 
 def dim_equipment(scope: DataFrame, codes: DataFrame) -> DataFrame:

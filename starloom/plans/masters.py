@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.functions.codes import code_equals, code_key, int_code
 from starloom.functions.dates import calendar_columns
 from starloom.functions.text import clean_string_columns, concat_names, normalize_label
-from starloom.operators.joins import checked_broadcast, code_class
+from starloom.operators.joins import code_class
 from starloom.operators.sets import union_unknown_member
 
 # Code-table classes read by the dimensions.
@@ -108,8 +108,8 @@ def dim_product(products: DataFrame, families: DataFrame, codes: DataFrame) -> D
     not fall back). The unit is the unit-class code equal to the product's
     unit code. Products lacking either are left out.
     """
-    units = checked_broadcast(code_class(codes, UNIT_CLASS).select(
-        code_key("codigo").alias("unit_key"), F.col("descrip").alias("unit_descrip")))
+    units = code_class(codes, UNIT_CLASS).select(
+        code_key("codigo").alias("unit_key"), F.col("descrip").alias("unit_descrip"))
     fams = families.select(F.col("ARBOL_ID").alias("family_id"),
                            F.col("descrip").alias("family_descrip"))
     joined = (products

@@ -13,9 +13,11 @@ over-received order lines is recomputed from stock movements
 writes to the source.
 
 Plan notes: aggregates over approval steps and movements are taken before
-they are joined (partial aggregation runs map-side, so hot keys stay cheap);
-only code-table classes and the daily rates, whose sizes are checked, are
-broadcast; every other join is left to the planner and adaptive execution.
+they are joined (partial aggregation runs map-side, so hot keys stay cheap).
+No join is hinted: the planner broadcasts a side only when its size estimate,
+an upper bound taken from file sizes, is under the broadcast threshold, and
+adaptive execution re-checks with measured shuffle sizes; anything larger is
+a sort-merge join, whose skewed partitions adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from starloom.functions.codes import blank_to_null_code, code_equals, code_key,
 from starloom.functions.dates import as_date, in_rolling_years, since
 from starloom.functions.text import clean_string_columns, clean_text
 from starloom.operators.aggregates import zero_if_null
-from starloom.operators.joins import checked_broadcast, code_class
+from starloom.operators.joins import code_class
 
 # Business constants of the purchasing process.
 SYSTEM_USER = 6106            # approvals by this account are automatic, not an inbox
@@ -99,8 +101,7 @@ def purchase_day_rate(headers: DataFrame, rates: DataFrame) -> DataFrame:
     Same calendar day only: a day without a rate gives one NULL row, a day
     with two rate rows gives two rows.
     """
-    day_rates = checked_broadcast(rates.select(F.to_date("Y50006").alias("rate_day"),
-                                               F.col("Y50C66").alias("TipoCambio")))
+    day_rates = rates.select(F.to_date("Y50006").alias("rate_day"), F.col("Y50C66").alias("TipoCambio"))
     day = F.to_date(F.coalesce(headers["FCHCOTIZA"], headers["FCHEDIT"]))
     return (headers.join(day_rates, day == day_rates["rate_day"], "left")
             .select("SEQAPROCAB", F.col("TipoCambio").cast(AMT).alias("TipoCambio")))
@@ -286,9 +287,9 @@ def _key_lookups(pairs: DataFrame, products: DataFrame, suppliers: DataFrame,
     """
     prod = products.select(code_key("Y04001").alias("product_key"), F.col("SEQMA04").alias("IdDimProducto"))
     supp = suppliers.select(code_key("Y02011").alias("supplier_key"), F.col("cod_prov").alias("IdDimProveedor"))
-    curr = checked_broadcast(code_class(codes, CURRENCY_CLASS).select(
-        int_code("codigo").alias("currency_code"), F.col("SEQMA00").alias("IdDimMoneda"))
-        .where(F.col("currency_code").isNotNull()))
+    curr = (code_class(codes, CURRENCY_CLASS)
+            .select(int_code("codigo").alias("currency_code"), F.col("SEQMA00").alias("IdDimMoneda"))
+            .where(F.col("currency_code").isNotNull()))
     product_code = code_key(F.coalesce(F.col("pol_Y20001"), F.col("SEQPRODUCTO")))
     supplier_code = code_key(F.coalesce(F.col("po_Y20011"), F.col("SEQPROVEEDOR")))
     currency = F.coalesce(blank_to_null_code(F.col("po_Y20055")),
@@ -386,8 +387,7 @@ def fact_purchases(requests: DataFrame, headers: DataFrame, lines: DataFrame, st
                          & (F.col("pol_id_oc") == po["po_Y20005"]), "left"))
 
     inbox = purchase_inbox_dates(steps)
-    day_rates = checked_broadcast(rates.select(F.to_date("Y50006").alias("rate_day"),
-                                               F.col("Y50C66").alias("rate")))
+    day_rates = rates.select(F.to_date("Y50006").alias("rate_day"), F.col("Y50C66").alias("rate"))
     receipts = purchase_first_receipt(movement_lines, notes)
     quote_day = F.to_date(F.coalesce(F.col("hdr_FCHCOTIZA"), F.col("hdr_FCHEDIT")))
     receipt_key = F.coalesce(F.col("pol_Y20005"), F.col("SEQAPRODET"))
