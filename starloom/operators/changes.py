@@ -9,10 +9,13 @@ update); a repeat fails the job instead of silently multiplying rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, DateType, NumericType, StringType, TimestampNTZType,
+                               TimestampType)
 
 _SRC = "__src_"
 _TGT = "__tgt_"
@@ -22,18 +25,53 @@ _HAS_TGT = "__in_target"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 
-def _fail_on_repeated_keys(df: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
-    """One row per key; a key seen twice raises when the plan runs.
-
-    The aggregation shuffles by the keys, which is the partitioning the
-    following join needs anyway, so the check adds no exchange of its own.
+def _zero_of(data_type):
+    """A literal of ``data_type`` that stands in for NULL in a surrogate key, or None."""
+    if isinstance(data_type, NumericType):
+        return F.lit(0).cast(data_type)
+    if isinstance(data_type, StringType):
+        return F.lit("")
+    if isinstance(data_type, BooleanType):
+        return F.lit(False)
+    if isinstance(data_type, DateType):
+        return F.lit(dt.date(1970, 1, 1))
+    if isinstance(data_type, (TimestampNTZType, TimestampType)):
+        return F.lit(dt.datetime(1970, 1, 1)).cast(data_type)
+    return None
+
+
+def _keyed_side(df: DataFrame, keys: Sequence[str], prefix: str, flag: str,
+                check_unique: bool, side: str) -> tuple[DataFrame, list[str]]:
+    """Prefix every column and add null-safe surrogate key columns.
+
+    Each key becomes a value column (NULL replaced by a typed zero) and a NULL
+    flag, so plain equality on the pair matches NULL with NULL. Both the
+    repeated-key check (a window partitioned by the surrogates) and the join
+    that follows use these same columns, so the side is shuffled and sorted
+    once. A key seen twice raises when the plan runs.
     """
-    values = [c for c in df.columns if c not in keys]
-    grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"),
-                                    *[F.first(c).alias(c) for c in values])
-    guard = F.when(F.col("__n") > 1,
-                   F.raise_error(F.lit(f"repeated key in {side}"))).otherwise(F.lit(True))
-    return grouped.where(guard).select(*df.columns)
+    out = df.select([F.col(c).alias(prefix + c) for c in df.columns] + [F.lit(True).alias(flag)])
+    helpers = []
+    for k in keys:
+        zero = _zero_of(df.schema[k].dataType)
+        if zero is None:
+            raise TypeError(f"key column {k} of type {df.schema[k].dataType} cannot be matched null-safely")
+        value, is_null = f"{prefix}_kv_{k}", f"{prefix}_kn_{k}"
+        out = out.withColumns({value: F.coalesce(F.col(prefix + k), zero),
+                               is_null: F.col(prefix + k).isNull()})
+        helpers += [value, is_null]
+    if check_unique:
+        count = F.count(F.lit(1)).over(Window.partitionBy(*helpers))
+        guard = F.when(F.col(f"{prefix}_n") > 1,
+                       F.raise_error(F.lit(f"repeated key in {side}"))).otherwise(F.lit(True))
+        out = out.withColumn(f"{prefix}_n", count).where(guard).drop(f"{prefix}_n")
+    return out, helpers
+
+
+def _fail_on_repeated_keys(df: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
+    """``df`` unchanged, failing when the plan runs if a key occurs twice."""
+    out, _ = _keyed_side(df, keys, "__chk_", "__chk_flag", True, side)
+    return out.select([F.col("__chk_" + c).alias(c) for c in df.columns])
 
 
 def _differs(columns: Sequence[str]) -> Column:
@@ -45,16 +83,13 @@ def _differs(columns: Sequence[str]) -> Column:
 
 def _paired(source: DataFrame, target: DataFrame, keys: Sequence[str],
             check_unique: bool) -> DataFrame:
-    if check_unique:
-        source = _fail_on_repeated_keys(source, keys, "source")
-        target = _fail_on_repeated_keys(target, keys, "target")
-    s = source.select([F.col(c).alias(_SRC + c) for c in source.columns] + [F.lit(True).alias(_HAS_SRC)])
-    t = target.select([F.col(c).alias(_TGT + c) for c in target.columns] + [F.lit(True).alias(_HAS_TGT)])
+    s, s_keys = _keyed_side(source, keys, _SRC, _HAS_SRC, check_unique, "source")
+    t, t_keys = _keyed_side(target, keys, _TGT, _HAS_TGT, check_unique, "target")
     cond = None
-    for k in keys:
-        c = s[_SRC + k].eqNullSafe(t[_TGT + k])
+    for a, b in zip(s_keys, t_keys):
+        c = s[a] == t[b]
         cond = c if cond is None else cond & c
-    return s.join(t, cond, "full")
+    return s.join(t, cond, "full").drop(*s_keys, *t_keys)
 
 
 def _change_type(compare: Sequence[str]) -> Column:
@@ -150,18 +185,17 @@ def keyed_update(target: DataFrame, updates: DataFrame, keys: Sequence[str],
     row add nothing; target rows keep their place in the column order.
     """
     sets = [c for c in updates.columns if c not in keys]
-    if check_unique:
-        updates = _fail_on_repeated_keys(updates, keys, "updates")
-    u = updates.select([F.col(c).alias(_SRC + c) for c in updates.columns] + [F.lit(True).alias(_HAS_SRC)])
+    u, u_keys = _keyed_side(updates, keys, _SRC, _HAS_SRC, check_unique, "updates")
+    t, t_keys = _keyed_side(target, keys, _TGT, _HAS_TGT, False, "target")
     cond = None
-    for k in keys:
-        c = target[k].eqNullSafe(u[_SRC + k])
+    for a, b in zip(t_keys, u_keys):
+        c = t[a] == u[b]
         cond = c if cond is None else cond & c
-    joined = target.join(u, cond, "left")
+    joined = t.join(u, cond, "left")
     matched = F.col(_HAS_SRC).isNotNull()
     return joined.select([
-        F.when(matched, F.col(_SRC + c)).otherwise(target[c]).cast(target.schema[c].dataType).alias(c)
-        if c in sets else target[c].alias(c)
+        F.when(matched, F.col(_SRC + c)).otherwise(F.col(_TGT + c)).cast(target.schema[c].dataType).alias(c)
+        if c in sets else F.col(_TGT + c).alias(c)
         for c in target.columns])
 
 
