@@ -14,7 +14,7 @@ import duckdb
 PLANS_DIR = Path(__file__).resolve().parent.parent / "starloom" / "plans"
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (PLANS_DIR / f"{name}.sql").read_text()
 
 

@@ -1,5 +1,5 @@
 """Hand-made cases for the dimensions and facts: each rule and fallback on rows
-built here, so a mistake shared by a job and its reference SQL still shows."""
+built here, so a mistake shared by a job and its expected-result SQL still shows."""
 
 from __future__ import annotations
 
