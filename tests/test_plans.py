@@ -228,3 +228,41 @@ def test_maintenance_lines(spark):
     scope = maintenance.in_scope_work_orders(assets, orders)
     got = maintenance.fact_maintenance(scope, lines, codes).collect()
     assert got == [(1, 20250201, 100, 8, 5, 1, D("2.00"), D("0.00"))]  # order 101 is not its asset's current
+
+
+def test_hot_product_partition_is_split(spark):
+    """A third of the movement lines on one product: with broadcasts off, the
+    product join runs as a sort-merge join whose hot partition adaptive
+    execution splits, and every line is still kept."""
+    from pyspark.sql import functions as F
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        n = 60000
+        code = F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise((F.col("id") % 500).cast("string"))
+        moves = spark.range(n).select(
+            F.col("id").alias("IdDetGuia"), (F.col("id") % 100).alias("IdCabGuia"),
+            *[F.lit(None).cast("long").alias(c) for c in ("IdDetGuiaExt", "SEQLIQ", "seqaprodet_de10")],
+            F.lit(None).cast("timestamp_ntz").alias("FCHMOV"), code.alias("Y10001"),
+            F.lit(1).cast("decimal(18,2)").alias("Y10079"))
+        notes = spark.range(100).select(F.col("id").alias("IdCabGuia"), F.lit("I").alias("Y10004"),
+                                        F.lit(1).alias("Y10075"))
+        products = (spark.range(500).select(F.col("id").alias("SEQMA04"), F.col("id").cast("string").alias("Y04001"))
+                    .unionByName(spark.createDataFrame([(9999, "HOT")], "SEQMA04 long, Y04001 string")))
+        ledger = inventory.fact_stock_movements(moves, notes, products, empty(spark, "ma00"))
+        assert len(ledger.collect()) == n
+        plan = ledger._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in plan
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
