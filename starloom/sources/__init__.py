@@ -3,11 +3,13 @@
 from starloom.sources.delimited import (bind_by_position, export_delimited, read_delimited,
                                         write_delimited)
 from starloom.sources.erp import ERP_SCHEMAS, ErpExtract, erp_schema
-from starloom.sources.scan import jdbc_query_scan, parquet_query_scan, range_predicates
+from starloom.sources.jdbc import jdbc_query_scan, jdbc_write
+from starloom.sources.scan import parquet_query_scan, range_predicates
 from starloom.sources.warehouse import LoadReport, TableStore, current_version, observed_write
 
 __all__ = [
     "ERP_SCHEMAS", "ErpExtract", "LoadReport", "TableStore", "bind_by_position",
-    "current_version", "erp_schema", "export_delimited", "jdbc_query_scan", "observed_write",
+    "current_version", "erp_schema", "export_delimited", "jdbc_query_scan", "jdbc_write",
+    "observed_write",
     "parquet_query_scan", "range_predicates", "read_delimited", "write_delimited",
 ]

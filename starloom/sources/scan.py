@@ -1,9 +1,9 @@
 """Parallel scans of a source query with declared types.
 
-A source query here is a filter and a projection over one table. Against a
-database it is read through Spark's JDBC source as a ``dbtable`` subquery split
-into disjoint key ranges; against Parquet the same filter and projection are
-pushed into the scan, which Spark already splits by file and row group.
+A source query here is a filter and a projection over one table. Against
+Parquet the filter and projection are pushed into the scan, which Spark splits
+by file and row group; against a database (``sources.jdbc``) the query is read
+in the disjoint key ranges that ``range_predicates`` describes.
 """
 
 from __future__ import annotations
@@ -36,32 +36,6 @@ def range_predicates(column: str, lower: int, upper: int, partitions: int) -> li
     return preds
 
 
-def jdbc_query_scan(spark: SparkSession, url: str, query: str, schema: StructType | str,
-                    partition_column: str | None = None, lower: int | None = None,
-                    upper: int | None = None, partitions: int = 1,
-                    properties: dict[str, str] | None = None) -> DataFrame:
-    """Read the result of ``query`` over JDBC, in parallel key ranges.
-
-    ``query`` is wrapped as a ``dbtable`` subquery because Spark's ``query``
-    option refuses a partition column. Declared types are applied through
-    ``customSchema`` so that codes and decimals keep their declared form.
-    """
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    custom = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
-    reader = (spark.read.format("jdbc")
-              .option("url", url)
-              .option("dbtable", f"({query}) source_query")
-              .option("customSchema", custom)
-              .options(**(properties or {})))
-    if partition_column and partitions > 1 and lower is not None and upper is not None:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", str(lower))
-                  .option("upperBound", str(upper))
-                  .option("numPartitions", str(partitions)))
-    return reader.load().select([f.name for f in schema.fields])
-
-
 def parquet_query_scan(spark: SparkSession, path: str, schema: StructType | str,
                        predicate: Column | None, columns: list[str]) -> DataFrame:
     """Filter and project a Parquet table read with its declared schema.
