@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import as_date
 from starloom.operators.columns import project_mapping
-from starloom.plans.sync import (SyncReport, insert_new_keys, mirror_table, month_of_date_key,
-                                 replace_month)
-from starloom.sources.warehouse import LoadReport, TableStore
+from starloom.plans.sync import (SyncReport, insert_new_keys, mirror_table, month_key_of_date_key,
+                                 replace_month_partition)
+from starloom.sources.warehouse import LoadReport, MonthPartitionedTable, TableStore
 
 EMPLOYEE_KEY = "idempleado"
 EMPLOYEE_COLUMNS = ["idempleado", "cargo_trab", "fcese", "mcese", "estado_emp", "nomb_apell", "dni",
@@ -58,11 +58,18 @@ def attendance_sync(erp: TableStore, gatehouse_punches: DataFrame,
     return insert_new_keys(erp, table, gatehouse_punches.select(*ATTENDANCE_COLUMNS), [ATTENDANCE_KEY])
 
 
-def shift_schedule_sync(gatehouse: TableStore, erp_shifts: DataFrame, as_of: dt.date | str,
-                        table: str = "actividad_personal_det") -> LoadReport:
-    """Replace the month of ``as_of`` in the gatehouse shifts with the ERP's rows of it."""
-    return replace_month(gatehouse, table, erp_shifts.select(*SHIFT_COLUMNS), as_date(as_of),
-                         month_of_date_key(SHIFT_DATE_KEY))
+def shift_table(spark, path: str) -> MonthPartitionedTable:
+    """The gatehouse shift table, grouped by the month of its day key."""
+    return MonthPartitionedTable(spark, path, month_key_of_date_key(SHIFT_DATE_KEY))
+
+
+def shift_schedule_sync(gatehouse_shifts: MonthPartitionedTable, erp_shifts: DataFrame,
+                        as_of: dt.date | str) -> LoadReport:
+    """Replace the month of ``as_of`` in the gatehouse shifts with the ERP's rows of it.
+
+    Only that month is written; an ERP month without shifts empties it.
+    """
+    return replace_month_partition(gatehouse_shifts, erp_shifts.select(*SHIFT_COLUMNS), as_date(as_of))
 
 
 def calendar_rows_in_band(source_calendar: DataFrame, as_of: dt.date | str, years: int = 2) -> DataFrame:

@@ -24,12 +24,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import in_month, in_month_key
+from starloom.functions.dates import as_date, in_month, in_month_key
 from starloom.operators.changes import (change_counts, keyed_delete, keyed_update, mirror,
                                         mirror_state, new_keys_only, predicate_delete,
                                         replace_period)
 from starloom.operators.columns import drop_helpers
-from starloom.sources.warehouse import LoadReport, TableStore, current_version
+from starloom.sources.warehouse import (LoadReport, MonthPartitionedTable, TableStore,
+                                        current_version)
 
 
 @dataclass
@@ -83,6 +84,29 @@ def replace_month(store: TableStore, table: str, source: DataFrame, month: dt.da
     return store.replace(table, nxt)
 
 
+def replace_month_partition(table: MonthPartitionedTable, source: DataFrame,
+                            month: dt.date | str) -> LoadReport:
+    """Replace one calendar month of a month-partitioned table with that month of
+    ``source``: only the month is written, other months are not even read, and
+    an empty source month leaves the month empty."""
+    d = as_date(month)
+    return table.write(source, months=[d.year * 100 + d.month], name="month")
+
+
+def month_key_of_column(column: str):
+    """``yyyyMM`` of a timestamp or date column, as a table's month function."""
+    def key(df: DataFrame) -> Column:
+        return F.year(df[column]) * 100 + F.month(df[column])
+    return key
+
+
+def month_key_of_date_key(column: str):
+    """``yyyyMM`` of a ``yyyyMMdd`` integer column, as a table's month function."""
+    def key(df: DataFrame) -> Column:
+        return F.floor(df[column] / 100).cast("int")
+    return key
+
+
 def update_by_key(store: TableStore, table: str, updates: DataFrame,
                   keys: Sequence[str]) -> LoadReport:
     """Set the update rows' columns on target rows with the same key; never insert."""
@@ -146,5 +170,6 @@ def month_of_date_key(column: str):
 
 
 __all__ = ["SyncReport", "append_rows", "delete_by_key", "delete_where", "full_refresh",
-           "insert_new_keys", "mirror_table", "month_of_column", "month_of_date_key",
-           "replace_month", "update_by_key"]
+           "insert_new_keys", "mirror_table", "month_key_of_column", "month_key_of_date_key",
+           "month_of_column", "month_of_date_key", "replace_month", "replace_month_partition",
+           "update_by_key"]

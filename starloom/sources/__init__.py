@@ -5,10 +5,11 @@ from starloom.sources.delimited import (bind_by_position, export_delimited, read
 from starloom.sources.erp import ERP_SCHEMAS, ErpExtract, erp_schema
 from starloom.sources.jdbc import jdbc_query_scan, jdbc_write
 from starloom.sources.scan import parquet_query_scan, range_predicates
-from starloom.sources.warehouse import LoadReport, TableStore, current_version, observed_write
+from starloom.sources.warehouse import (LoadReport, MonthPartitionedTable, TableStore, current_version,
+                                        observed_write)
 
 __all__ = [
-    "ERP_SCHEMAS", "ErpExtract", "LoadReport", "TableStore", "bind_by_position",
+    "ERP_SCHEMAS", "ErpExtract", "LoadReport", "MonthPartitionedTable", "TableStore", "bind_by_position",
     "current_version", "erp_schema", "export_delimited", "jdbc_query_scan", "jdbc_write",
     "observed_write",
     "parquet_query_scan", "range_predicates", "read_delimited", "write_delimited",

@@ -127,3 +127,65 @@ class TableStore:
         if version is None:
             return self.replace(name, df)
         return observed_write(df, lambda d: self._write(d, version, "append"), name, version)
+
+
+class MonthPartitionedTable:
+    """A Parquet table whose rows are grouped by month, each month replaceable alone.
+
+    Layout: ``<path>/v<stamp>/__month=<yyyyMM>/part-*.parquet``. One write job
+    makes one version folder holding only the months it wrote; the folder
+    counts once its ``_SUCCESS`` marker exists. For each month the newest
+    committed version holding it is current, so replacing a month costs a
+    write of that month alone and never reads or rewrites the others. Rows
+    whose month is unknown live in their own group. Nothing is deleted.
+
+    ``month_of(df)`` gives the ``yyyyMM`` integer of each row.
+    """
+
+    MONTH = "__month"
+
+    def __init__(self, spark: SparkSession, path: str, month_of):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.month_of = month_of
+
+    def _current_month_dirs(self) -> dict[str, str]:
+        fs, _ = _fs(self.spark, self.path)
+        jvm = self.spark.sparkContext._jvm
+        current: dict[str, str] = {}
+        for version in committed_versions(self.spark, self.path):
+            for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{version}/{self.MONTH}=*")) or []:
+                if status.isDirectory():
+                    current[status.getPath().getName()] = f"{version}/{status.getPath().getName()}"
+        return current
+
+    def months(self) -> list[str]:
+        """Month groups that currently exist (``__month=<yyyyMM>`` names)."""
+        return sorted(self._current_month_dirs())
+
+    def read(self, schema: StructType | str) -> DataFrame:
+        """Current rows of every month."""
+        if isinstance(schema, str):
+            schema = StructType.fromDDL(schema)
+        paths = list(self._current_month_dirs().values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def write(self, df: DataFrame, months: list[int] | None = None, name: str = "table") -> LoadReport:
+        """Make ``df``'s rows the new content of their months, in one job.
+
+        With ``months`` given, only rows of those months are written, and each
+        listed month is replaced even when ``df`` has no row for it (it then
+        becomes empty). Without it, every month present in ``df`` is replaced.
+        """
+        version = f"{self.path}/{_new_version_name()}"
+        staged = df.withColumn(self.MONTH, self.month_of(df))
+        if months is not None:
+            staged = staged.where(F.col(self.MONTH).isin(list(months)))
+            fs, _ = _fs(self.spark, version)
+            jvm = self.spark.sparkContext._jvm
+            for m in months:
+                fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{version}/{self.MONTH}={m}"))
+        return observed_write(
+            staged, lambda d: d.write.mode("append").partitionBy(self.MONTH).parquet(version), name, version)
