@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from starloom.functions.codes import blank_to_null_code, code_equals, code_key, int_code
 from starloom.functions.dates import as_date, in_rolling_years, since
 from starloom.functions.text import clean_string_columns, clean_text
-from starloom.operators.aggregates import zero_if_null
+from starloom.operators.aggregates import conditional_sums, milestones, zero_if_null
 from starloom.operators.joins import code_class
 
 # Business constants of the purchasing process.
@@ -75,10 +75,11 @@ def purchase_inbox_dates(steps: DataFrame, system_user: int = SYSTEM_USER) -> Da
     account do not count. Lines with neither date are absent.
     """
     counted = steps.where(F.col("usuario").isNotNull() & (F.col("usuario") != system_user))
-    dates = counted.groupBy("SEQAPRODET").agg(
-        F.min(F.when(F.col("Nivel") == INBOX_ENTRY_LEVEL, F.col("fechaModi"))).alias("entry"),
-        F.max(F.when((F.col("Nivel") >= INBOX_EXIT_MIN_LEVEL) & (F.col("Estado") == APPROVED_STATUS),
-                     F.col("fechaModi"))).alias("exit"))
+    dates = milestones(
+        counted, ["SEQAPRODET"],
+        firsts={"entry": (F.col("Nivel") == INBOX_ENTRY_LEVEL, F.col("fechaModi"))},
+        lasts={"exit": ((F.col("Nivel") >= INBOX_EXIT_MIN_LEVEL) & (F.col("Estado") == APPROVED_STATUS),
+                        F.col("fechaModi"))})
     return (dates.where(F.col("entry").isNotNull() | F.col("exit").isNotNull())
             .select("SEQAPRODET",
                     F.to_date("entry").alias("FechaIngresoBandeja"),
@@ -151,10 +152,8 @@ def movement_credits(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
                        .select(F.col("replaced_seqliq").alias("po_line"), F.lit("replaced").alias("kind"),
                                F.col("Y10079").alias("qty")))
     credits = direct.where(F.col("kind").isNotNull()).unionByName(via_replacement)
-    return (credits.where(F.col("po_line").isNotNull())
-            .groupBy("po_line")
-            .agg(*[F.sum(F.when(F.col("kind") == k, F.col("qty"))).alias(k)
-                   for k in ("received", "returned", "replaced")]))
+    return conditional_sums(credits.where(F.col("po_line").isNotNull()), ["po_line"],
+                            {k: (F.col("kind") == k, F.col("qty")) for k in ("received", "returned", "replaced")})
 
 
 def po_line_movement_sums(po_lines: DataFrame, movement_lines: DataFrame,
