@@ -56,7 +56,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
