@@ -20,6 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import inventory, maintenance, masters, purchasing
+from starloom.sources.erp import ErpExtract
 from starloom.sources.warehouse import LoadReport, TableStore
 
 Builder = Callable[[Mapping[str, DataFrame]], DataFrame]
@@ -119,3 +120,17 @@ def warehouse_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], war
     ]
     reports += _load_all(store, sources, facts, parallel)
     return report_frame(spark, reports)
+
+
+def purchasing_mart_from_extract(spark: SparkSession, source_dir: str, warehouse_dir: str,
+                                 as_of: dt.date | str, parallel: int = 4) -> DataFrame:
+    """``purchasing_mart`` over an extract folder holding every source table."""
+    sources = ErpExtract(spark, source_dir).tables(PURCHASING_SOURCES)
+    return purchasing_mart(spark, sources, warehouse_dir, as_of, parallel)
+
+
+def warehouse_refresh_from_extract(spark: SparkSession, source_dir: str, warehouse_dir: str,
+                                   as_of: dt.date | str, parallel: int = 4) -> DataFrame:
+    """``warehouse_refresh`` over an extract folder holding every source table."""
+    sources = ErpExtract(spark, source_dir).tables(WAREHOUSE_SOURCES)
+    return warehouse_refresh(spark, sources, warehouse_dir, as_of, parallel)

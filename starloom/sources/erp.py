@@ -42,10 +42,34 @@ ERP_SCHEMAS: dict[str, str] = {
              f"seqaprodet_de10 long, FCHMOV {TS}, Y10001 string, Y10079 {QTY}"),
 }
 
+# Further source tables of the full warehouse refresh, under the names the
+# refresh uses for them (the ERP keeps them in other schemas and names).
+MASTER_SCHEMAS: dict[str, str] = {
+    "families": "ARBOL_ID long, descrip string",
+    "sites": "Y06001 string, Y06002 string",
+    "staff": "id_personal long, nombres string, apellidos string, nro_doc string",
+    "flows": "SEQPROCESO int, DESCRIPCION string",
+    "statuses": "IdEstados int, Nombre string",
+    "stock": f"MA08PK long, Y08001 string, Y08596 string, Y08056 {QTY}",
+    "location_stock": f"codigo_sxu string, almacen_sxu string, ubicacion_sxu long, stock_sxu {QTY}",
+    "locations": "idubicacionalmacen long, nombre_ua string, idestado_ua int",
+    "assets": ("idactivos long, codsmg string, modelo int, potencia int, marca int, categoria int, "
+               "idordentrabajocab_a long, site_destino string"),
+    "work_orders": (f"id_orden_trab_cab long, id_orden_trab_fis_cab string, ot_idtipoequip int, ot_bomba long, "
+                    f"idordenfabricab_otc long, ot_estado_general int, ot_fech_sist {TS}"),
+    "work_order_lines": (f"id_orden_trabajo_det long, id_orden_trab_cab long, otd_prdiddet long, "
+                         f"otd_idestadodet int, otd_cantidad {QTY}, otd_cnt_atendida {QTY}"),
+    "fabrication_orders": "idordenfabricab long, correorden string",
+    "order_requests": "idordenfabricab_so long, seqaprodet_spd_so long",
+    "request_lines": "seqaprodet_spd long, seqaprocab_spd long",
+    "requests": "seqaprocab_sp long, nro_requerimiento_cmc_sp string",
+    "request_features": "seqaprocab_sfbo long, idtipofabri_sfbo int",
+}
+
 
 def erp_schema(name: str) -> StructType:
     """The declared ``StructType`` of an ERP table."""
-    return StructType.fromDDL(ERP_SCHEMAS[name])
+    return StructType.fromDDL(ERP_SCHEMAS.get(name) or MASTER_SCHEMAS[name])
 
 
 class ErpExtract:
@@ -70,6 +94,10 @@ class ErpExtract:
         return self._tables[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in ERP_SCHEMAS:
+        if name in ERP_SCHEMAS or name in MASTER_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
+
+    def tables(self, names) -> dict[str, DataFrame]:
+        """The named tables, read with their declared schemas."""
+        return {n: self.table(n) for n in names}
