@@ -61,6 +61,9 @@ def _keyed_side(df: DataFrame, keys: Sequence[str], prefix: str, flag: str,
                                is_null: F.col(prefix + k).isNull()})
         helpers += [value, is_null]
     if check_unique:
+        # On valid input every window group holds one row; a larger group is
+        # exactly the repeated key being reported, so no result ever depends
+        # on gathering a big group in one task.
         count = F.count(F.lit(1)).over(Window.partitionBy(*helpers))
         guard = F.when(F.col(f"{prefix}_n") > 1,
                        F.raise_error(F.lit(f"repeated key in {side}"))).otherwise(F.lit(True))
