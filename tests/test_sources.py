@@ -77,3 +77,21 @@ def test_source_query_scan_pushes_filter_and_prunes_columns(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(FCHMOV), GreaterThanOrEqual(FCHMOV" in plan
     assert "ReadSchema: struct<IdDetGuia:bigint,IdCabGuia:bigint,FCHMOV:timestamp_ntz,Y10001:string,Y10079" in plan
+
+
+def test_load_audit_counts_rows_and_fails_loudly(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    target = os.path.join(scratch, "audit")
+    (row,) = jobs.load_audit(spark, folder, target).collect()
+    assert row.table_name == "de10" and row.rows_loaded == spark.read.parquet(f"{folder}/de10.parquet").count()
+    with pytest.raises(Exception):
+        jobs.load_audit(spark, folder, target)
+
+
+def test_warehouse_load_replaces_only_when_complete(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    first = jobs.dim_currency(spark, folder, warehouse_dir=scratch).collect()
+    second = jobs.dim_currency(spark, folder, warehouse_dir=scratch).collect()
+    assert sorted(first) == sorted(second) and len(first) > 0
+    versions = [p for p in os.listdir(os.path.join(scratch, "DimMoneda")) if p.startswith("v")]
+    assert len(versions) == 2
