@@ -4,7 +4,7 @@ from starloom.operators.aggregates import (conditional_sums, max_attributes, mil
                                            zero_if_null)
 from starloom.operators.changes import (change_counts, keyed_delete, keyed_update, mirror,
                                         mirror_state, new_keys_only, predicate_delete,
-                                        replace_period, snapshot_diff)
+                                        replace_period, snapshot_diff, update_from_lookup)
 from starloom.operators.columns import (add_constants, conform, drop_helpers, project_mapping,
                                         rename_columns)
 from starloom.operators.joins import code_class, null_safe_keys, prefixed
@@ -15,5 +15,5 @@ __all__ = [
     "conform", "drop_helpers", "keyed_delete", "keyed_update", "max_attributes", "milestones",
     "mirror", "mirror_state", "new_keys_only", "null_safe_keys", "predicate_delete", "prefixed",
     "project_mapping", "rename_columns", "replace_period", "snapshot_diff",
-    "union_unknown_member", "zero_if_null",
+    "union_unknown_member", "update_from_lookup", "zero_if_null",
 ]

@@ -210,3 +210,18 @@ def keyed_delete(target: DataFrame, key_rows: DataFrame, keys: Sequence[str]) ->
 def predicate_delete(target: DataFrame, predicate: Column) -> DataFrame:
     """Target rows for which ``predicate`` is not true; unknown counts as not true."""
     return target.where(~F.coalesce(predicate, F.lit(False)))
+
+
+def update_from_lookup(target: DataFrame, lookup: DataFrame, on: Column, column: str,
+                       condition: Column, value: Column) -> DataFrame:
+    """Recompute ``column`` from a joined lookup on rows where ``condition`` holds.
+
+    The lookup must hold at most one row per target row (aggregate it first),
+    so the left join never multiplies rows; rows failing the condition, or
+    without a lookup row, keep their value. Column order and types are kept.
+    """
+    joined = target.join(lookup, on, "left")
+    return joined.select([
+        F.when(condition, value).otherwise(target[c]).cast(target.schema[c].dataType).alias(c)
+        if c == column else target[c]
+        for c in target.columns])

@@ -31,6 +31,7 @@ from starloom.functions.codes import blank_to_null_code, code_equals, code_key,
 from starloom.functions.dates import as_date, in_rolling_years, since
 from starloom.functions.text import clean_string_columns, clean_text
 from starloom.operators.aggregates import conditional_sums, milestones, zero_if_null
+from starloom.operators.changes import update_from_lookup
 from starloom.operators.joins import code_class
 
 # Business constants of the purchasing process.
@@ -194,14 +195,10 @@ def repaired_po_lines(po_lines: DataFrame, po_headers: DataFrame, movement_lines
     eligible = over_received_po_lines(po_lines, po_headers, first_day).select(
         F.col("Y20005").alias("eligible_line")).distinct()
     credits = movement_credits(movement_lines, notes)
+    lookup = eligible.join(credits, eligible["eligible_line"] == credits["po_line"], "left")
     fixed = F.abs(zero_if_null("received") - (zero_if_null("returned") - zero_if_null("replaced")))
-    joined = (po_lines
-              .join(eligible, po_lines["Y20005"] == eligible["eligible_line"], "left")
-              .join(credits, po_lines["Y20005"] == credits["po_line"], "left"))
-    return joined.select([
-        F.when(F.col("eligible_line").isNotNull(), fixed).otherwise(F.col("RECIBIDO")).cast(QTY).alias(c)
-        if c == "RECIBIDO" else po_lines[c]
-        for c in po_lines.columns])
+    return update_from_lookup(po_lines, lookup, po_lines["Y20005"] == lookup["eligible_line"], "RECIBIDO",
+                              F.col("eligible_line").isNotNull(), fixed)
 
 
 def repair_received_quantity(po_lines: DataFrame, po_headers: DataFrame, movement_lines: DataFrame,
