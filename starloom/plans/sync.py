@@ -60,17 +60,50 @@ def mirror_table(store: TableStore, table: str, source: DataFrame, keys: Sequenc
 
 
 def insert_new_keys(store: TableStore, table: str, source: DataFrame,
-                    keys: Sequence[str]) -> LoadReport:
+                    keys: Sequence[str], bound_target: bool = True) -> LoadReport:
     """Append the source rows whose key the target lacks; report how many.
 
     Existing files are never rewritten, so changed and target-only rows stay
     as they are; running it again appends nothing.
+
+    With ``bound_target`` the target is first narrowed to the source's key
+    range (see ``source_key_range``), so a small batch of recent keys reads
+    and shuffles only the matching part of a large target.
     """
     target = store.read(table, _target_schema(store, table, source))
+    if bound_target:
+        target = target.where(source_key_range(source, target, keys))
     fresh = new_keys_only(source.select(*target.columns), target, keys)
     return store.append(table, fresh)
 
 
+def source_key_range(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Column:
+    """A predicate on ``target`` that is true on every row whose key could occur in ``source``.
+
+    One aggregate job (partial per task, one row at the end) gives each key
+    column's smallest and largest source value and whether the source holds a
+    NULL there. A target row with any key column outside that range cannot
+    match. The bounds are literals of the target column's own type, so the
+    range reaches the Parquet scan as pushed filters and row groups whose
+    statistics lie outside it are skipped.
+    """
+    aggs = []
+    for i, k in enumerate(keys):
+        aggs += [F.min(k).alias(f"lo{i}"), F.max(k).alias(f"hi{i}"),
+                 F.max(F.col(k).isNull().cast("int")).alias(f"null{i}")]
+    bounds = source.agg(*aggs).first()
+    cond = F.lit(True)
+    for i, k in enumerate(keys):
+        lo, hi = bounds[f"lo{i}"], bounds[f"hi{i}"]
+        key_type = target.schema[k].dataType
+        inside = (F.col(k).between(F.lit(lo).cast(key_type), F.lit(hi).cast(key_type))
+                  if lo is not None else F.lit(False))
+        if bounds[f"null{i}"] == 1:
+            inside = inside | F.col(k).isNull()
+        cond = cond & inside
+    return cond
+
+
 def replace_month(store: TableStore, table: str, source: DataFrame, month: dt.date | str,
                   in_month_of) -> LoadReport:
     """Replace one calendar month of ``table`` with that month of ``source``.
@@ -172,4 +205,4 @@ def month_of_date_key(column: str):
 __all__ = ["SyncReport", "append_rows", "delete_by_key", "delete_where", "full_refresh",
            "insert_new_keys", "mirror_table", "month_key_of_column", "month_key_of_date_key",
            "month_of_column", "month_of_date_key", "replace_month", "replace_month_partition",
-           "update_by_key"]
+           "source_key_range", "update_by_key"]

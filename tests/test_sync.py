@@ -155,3 +155,31 @@ def test_month_partitioned_replacement_writes_only_that_month(spark, scratch):
     with pytest.raises(Exception):
         sync.replace_month_partition(table, bad, "2026-06-01")
     assert rows(table.read(ddl)) == [(3, None), (9, dt.datetime(2026, 6, 20))]
+
+
+def test_insert_only_key_range_matches_unbounded_with_nulls_and_composite_keys(spark, scratch):
+    ddl = "a int, b string, v string"
+    target_rows = [(1, "x", "t1"), (5, None, "t5"), (None, "y", "tn"), (9, "z", "t9"), (3, "x", "t3")]
+    source_rows = [(1, "x", "s1"), (5, None, "s5"), (None, "y", "sn"), (None, None, "snn"),
+                   (4, "q", "s4"), (4, "q", "s4")]
+    got = {}
+    for bounded in (True, False):
+        store = TableStore(spark, os.path.join(scratch, str(bounded)))
+        store.replace("t", spark.createDataFrame(target_rows, ddl))
+        src = spark.createDataFrame(source_rows, ddl).dropDuplicates(["a", "b"])
+        sync.insert_new_keys(store, "t", src, ["a", "b"], bound_target=bounded)
+        got[bounded] = sorted(map(tuple, store.read("t", ddl).collect()), key=repr)
+    assert got[True] == got[False]
+    assert sorted(r[2] for r in got[True]) == ["s4", "snn", "t1", "t3", "t5", "t9", "tn"]
+
+
+def test_insert_only_key_range_reaches_the_target_scan(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.replace("t", spark.range(0, 1000).select(F.col("id").alias("k"), F.lit("old").alias("v")))
+    target = store.read("t", SCHEMA)
+    batch = spark.createDataFrame([(990, "a"), (1200, "b")], SCHEMA)
+    plan = target.where(sync.source_key_range(batch, target, ["k"]))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(k,990)" in plan and "LessThanOrEqual(k,1200)" in plan
+    empty = spark.createDataFrame([], SCHEMA)
+    assert target.where(sync.source_key_range(empty, target, ["k"])).count() == 0
+    assert sync.insert_new_keys(store, "t", batch, ["k"]).rows_loaded == 1
