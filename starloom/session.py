@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
     # run-time measurement of adaptive execution must both stay under these.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # Task output stays in the job's temporary folder until the job commits, so
+    # an append that fails part-way adds no files to the table it was adding to.
+    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "1",
 }
 
 

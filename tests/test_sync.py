@@ -106,6 +106,17 @@ def test_failed_refresh_keeps_old_table(spark, scratch):
     assert rows(store.read("t", SCHEMA)) == [(1, "a")]
 
 
+def test_failed_append_adds_no_rows(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.replace("t", spark.createDataFrame([(1, "a")], SCHEMA))
+    bad = spark.range(0, 64, numPartitions=8).select(
+        F.col("id").alias("k"),
+        F.when(F.col("id") == 63, F.raise_error(F.lit("boom"))).otherwise(F.lit("x")).alias("v"))
+    with pytest.raises(Exception):
+        sync.append_rows(store, "t", bad)
+    assert rows(store.read("t", SCHEMA)) == [(1, "a")]
+
+
 def test_append_drops_helper_and_ignores_empty_input(spark, scratch):
     store = TableStore(spark, scratch)
     store.replace("t", spark.createDataFrame([(1, "a")], SCHEMA))
