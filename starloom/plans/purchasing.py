@@ -32,7 +32,7 @@ from starloom.functions.dates import as_date, in_rolling_years, since
 from starloom.functions.text import clean_string_columns, clean_text
 from starloom.operators.aggregates import conditional_sums, milestones, zero_if_null
 from starloom.operators.changes import update_from_lookup
-from starloom.operators.joins import code_class
+from starloom.operators.joins import code_class, left_join_many
 
 # Business constants of the purchasing process.
 SYSTEM_USER = 6106            # approvals by this account are automatic, not an inbox
@@ -244,7 +244,7 @@ def line_order_pairs(lines: DataFrame, po_lines: DataFrame, po_headers: DataFram
     line = lines.select(*_LINE_COLS)
     pol = po_lines.select([F.col(c).alias("pol_" + c) for c in po_lines.columns])
     po = po_headers.select([F.col(c).alias("po_" + c) for c in po_headers.columns])
-    pairs = line.join(pol, line["SEQAPRODET"] == pol["pol_SEQAPRODET"], "left")
+    pairs = left_join_many(line, pol, "SEQAPRODET", "pol_SEQAPRODET")
     return pairs.join(po, (pairs["SEQAPROCAB"] == po["po_SEQAPROCAB"])
                       & (pairs["pol_id_oc"] == po["po_Y20005"]), "left")
 
@@ -270,7 +270,7 @@ def purchase_line_values(lines: DataFrame, po_lines: DataFrame) -> DataFrame:
     """Quantities, price and tax of each requisition line x order line pair."""
     line = lines.select(*_LINE_COLS)
     pol = po_lines.select([F.col(c).alias("pol_" + c) for c in po_lines.columns])
-    pairs = line.join(pol, line["SEQAPRODET"] == pol["pol_SEQAPRODET"], "left")
+    pairs = left_join_many(line, pol, "SEQAPRODET", "pol_SEQAPRODET")
     return pairs.select(F.col("SEQAPRODET").alias("IdFactCompras"),
                         F.col("pol_Y20005").alias("po_line"), *_line_value_columns())
 
@@ -377,8 +377,8 @@ def fact_purchases(requests: DataFrame, headers: DataFrame, lines: DataFrame, st
     repaired = repaired_po_lines(po_lines, po_headers, movement_lines, notes)
     pol = repaired.select([F.col(c).alias("pol_" + c) for c in repaired.columns])
     po = po_headers.select([F.col(c).alias("po_" + c) for c in po_headers.columns])
-    with_orders = (scoped
-                   .join(pol, F.col("SEQAPRODET") == pol["pol_SEQAPRODET"], "left")
+    # A requisition line may be served by many order lines.
+    with_orders = (left_join_many(scoped, pol, "SEQAPRODET", "pol_SEQAPRODET")
                    .join(po, (F.col("hdr_SEQAPROCAB") == po["po_SEQAPROCAB"])
                          & (F.col("pol_id_oc") == po["po_Y20005"]), "left"))
 
