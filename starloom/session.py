@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are coalesced towards this size and skewed ones split
+    # to it; with ``spark.sql.shuffle.partitions`` set high enough for the
+    # largest shuffle (its bytes / 128 MB), every reduce task stays near it.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     # Size checks behind every broadcast: the planner's static estimate and the
