@@ -150,13 +150,23 @@ class MonthPartitionedTable:
         self.month_of = month_of
 
     def _current_month_dirs(self) -> dict[str, str]:
+        """Each month's folder in the newest committed version holding it.
+
+        Two listings however many versions exist: the committed markers and
+        the month folders of every version.
+        """
         fs, _ = _fs(self.spark, self.path)
         jvm = self.spark.sparkContext._jvm
+        committed = {v.rsplit("/", 1)[-1] for v in committed_versions(self.spark, self.path)}
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{VERSION_PREFIX}*/{self.MONTH}=*")
+        found = []
+        for status in fs.globStatus(pattern) or []:
+            version = status.getPath().getParent().getName()
+            if status.isDirectory() and version in committed:
+                found.append((version, status.getPath().getName()))
         current: dict[str, str] = {}
-        for version in committed_versions(self.spark, self.path):
-            for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{version}/{self.MONTH}=*")) or []:
-                if status.isDirectory():
-                    current[status.getPath().getName()] = f"{version}/{status.getPath().getName()}"
+        for version, month in sorted(found):
+            current[month] = f"{self.path}/{version}/{month}"
         return current
 
     def months(self) -> list[str]:
