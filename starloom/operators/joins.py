@@ -51,7 +51,8 @@ def left_join_many(left: DataFrame, right: DataFrame, left_key: str, right_key:
     join against the right side's distinct keys, which partial aggregation
     keeps to one row per key and task. The optimizer may push the anti join
     down to the table the key comes from. The rows are those of the left
-    outer join, with NULL right columns where nothing matched.
+    outer join, with NULL right columns where nothing matched. The two sides
+    must not share a column name (prefix one of them first).
     """
     matched = left.join(right, left[left_key] == right[right_key], "inner")
     keys = right.select(F.col(right_key).alias("__right_key")).distinct()
