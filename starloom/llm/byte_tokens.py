@@ -13,6 +13,10 @@ KNOWN_PARTS = 800_000
 #: A byte-level tokenizer never merges over a space that a visible character
 #: follows, so what lies between such places can be encoded by itself.
 _PART_START = re.compile(r" (?=\S)")
+#: How byte-level vocabularies spell bytes: visible Latin-1 characters stand for themselves, the others
+#: for characters from 256 on, in order.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_SPELLED = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 class ByteEncoder(dict):
@@ -25,7 +29,9 @@ class ByteEncoder(dict):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
         self.dtype = np.dtype("<u2") if self._tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
+        self._mark = {mark: self._encode(mark) for mark in ",."}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
@@ -33,7 +39,14 @@ class ByteEncoder(dict):
     def __missing__(self, part: str) -> bytes:
         if len(self) >= KNOWN_PARTS:
             self.clear()
-        ids = self[part] = self._encode(" " + part)
+        if part.isalpha():  # one word, which the tokenizer would hand to its model undivided
+            spelled = f" {part}".encode().decode("latin-1").translate(_SPELLED)
+            ids = np.array([t.id for t in self._model.tokenize(spelled)], self.dtype).tobytes()
+        elif part[-1] in ",." and part[:-1].isalpha():  # letters and marks are never merged
+            ids = self[part[:-1]] + self._mark[part[-1]]
+        else:
+            ids = self._encode(" " + part)
+        self[part] = ids
         return ids
 
     def ids(self, text: str | None, end: int) -> np.ndarray:

@@ -157,5 +157,6 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 at += count
         return row
 
-    return map_rows(placed.select("path", "before").repartition("path"),
+    # one task for each file, however few bytes the list of files has
+    return map_rows(placed.select("path", "before").repartition(max(1, files.count()), "path"),
                     "doc_id long, start long, n_tokens long, ids_crc32 long", start)
