@@ -201,8 +201,9 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     placed = classes.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialise(placed.join(shared, "bucket"), "buckets")
+    # the ids grow with the documents, so they are not broadcast at any size
     texts = materialise(documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-                        .join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+                        .join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "texts")
     central, pairs = _central_pairs(members)
     central = materialise(central, "central")
     links = materialise(_confirmed(_agreeing(pairs, classes), texts), "links")
@@ -219,5 +220,5 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """The rows of a table, in its own columns, less those that copy a document with a smaller doc_id."""
-    copies = near_duplicate_components(documents).where("not kept").select("doc_id").distinct()
+    copies = near_duplicate_components(documents).where("not kept").select("doc_id").distinct().hint("merge")
     return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
