@@ -27,6 +27,12 @@ def as_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A zone-free timestamp literal. It is made from text, since a Python datetime
+    would be read in the machine's time zone and shown in the session's."""
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
+
+
 def date_key(col: Column | str) -> Column:
     """``yyyyMMdd`` integer key of a date or timestamp."""
     d = F.to_date(_c(col))
@@ -62,7 +68,7 @@ def rolling_years_bounds(as_of: dt.date | str) -> tuple[dt.datetime, dt.datetime
 def in_rolling_years(col: Column | str, as_of: dt.date | str) -> Column:
     """``col`` falls in the previous or the current calendar year of ``as_of``."""
     lo, hi = rolling_years_bounds(as_of)
-    return (_c(col) >= F.lit(lo).cast("timestamp_ntz")) & (_c(col) < F.lit(hi).cast("timestamp_ntz"))
+    return (_c(col) >= wall_clock(lo)) & (_c(col) < wall_clock(hi))
 
 
 def in_year_band(col: Column | str, as_of: dt.date | str, years: int = 2) -> Column:
@@ -73,7 +79,7 @@ def in_year_band(col: Column | str, as_of: dt.date | str, years: int = 2) -> Col
     year = as_date(as_of).year
     lo = dt.datetime(year - years, 1, 1)
     hi = dt.datetime(year + years + 1, 1, 1)
-    return (_c(col) >= F.lit(lo).cast("timestamp_ntz")) & (_c(col) < F.lit(hi).cast("timestamp_ntz"))
+    return (_c(col) >= wall_clock(lo)) & (_c(col) < wall_clock(hi))
 
 
 def month_bounds(month: dt.date | str) -> tuple[dt.datetime, dt.datetime]:
@@ -87,7 +93,7 @@ def month_bounds(month: dt.date | str) -> tuple[dt.datetime, dt.datetime]:
 def in_month(col: Column | str, month: dt.date | str) -> Column:
     """``col`` (a timestamp or date) falls in the calendar month of ``month``."""
     lo, hi = month_bounds(month)
-    return (_c(col) >= F.lit(lo).cast("timestamp_ntz")) & (_c(col) < F.lit(hi).cast("timestamp_ntz"))
+    return (_c(col) >= wall_clock(lo)) & (_c(col) < wall_clock(hi))
 
 
 def in_month_key(col: Column | str, month: dt.date | str) -> Column:
@@ -99,7 +105,7 @@ def in_month_key(col: Column | str, month: dt.date | str) -> Column:
 
 def since(col: Column | str, first_day: dt.date | str) -> Column:
     """``col`` on or after midnight of ``first_day``."""
-    return _c(col) >= F.lit(dt.datetime.combine(as_date(first_day), dt.time())).cast("timestamp_ntz")
+    return _c(col) >= wall_clock(dt.datetime.combine(as_date(first_day), dt.time()))
 
 
 def calendar_columns(date_col: Column | str, weekday_names: list[str] = SPANISH_WEEKDAYS,

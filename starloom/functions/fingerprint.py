@@ -20,7 +20,11 @@ def render_text(col: Column, data_type: DataType) -> Column:
     timestamps as ``yyyy-MM-dd HH:mm:ss.SSSSSS``, dates as ``yyyy-MM-dd``."""
     if isinstance(data_type, StringType):
         return col
-    if isinstance(data_type, (TimestampNTZType, TimestampType)):
+    if isinstance(data_type, TimestampNTZType):
+        # date_format would take it through the session's time zone, where some times don't exist
+        text = col.cast("string")
+        return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
+    if isinstance(data_type, TimestampType):
         return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     if isinstance(data_type, DateType):
         return F.date_format(col, "yyyy-MM-dd")

@@ -71,12 +71,18 @@ def _keyed_side(df: DataFrame, keys: Sequence[str], prefix: str, flag: str,
     return out, helpers
 
 
-def _fail_on_repeated_keys(df: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
+def fail_on_repeated_keys(df: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
     """``df`` unchanged, failing when the plan runs if a key occurs twice."""
     out, _ = _keyed_side(df, keys, "__chk_", "__chk_flag", True, side)
     return out.select([F.col("__chk_" + c).alias(c) for c in df.columns])
 
 
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each key by an ordering."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("__place", place).where("__place = 1").drop("__place")
+
+
 def _differs(columns: Sequence[str]) -> Column:
     cond = F.lit(False)
     for c in columns:
@@ -185,9 +191,13 @@ def keyed_update(target: DataFrame, updates: DataFrame, keys: Sequence[str],
     """Set the update rows' non-key columns on target rows with the same key.
 
     A NULL in an update row is a value to set. Update rows matching no target
-    row add nothing; target rows keep their place in the column order.
+    row add nothing; target rows keep their place in the column order. An update
+    column that the target lacks is an error, but for the ``hash`` helper.
     """
     sets = [c for c in updates.columns if c not in keys]
+    unknown = set(sets) - set(target.columns) - {"hash"}
+    if unknown:
+        raise ValueError(f"the target has no columns {sorted(unknown)}")
     u, u_keys = _keyed_side(updates, keys, _SRC, _HAS_SRC, check_unique, "updates")
     t, t_keys = _keyed_side(target, keys, _TGT, _HAS_TGT, False, "target")
     cond = None

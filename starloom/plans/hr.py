@@ -55,7 +55,8 @@ def employee_sync(gatehouse: TableStore, erp_employees: DataFrame,
 def attendance_sync(erp: TableStore, gatehouse_punches: DataFrame,
                     table: str = "registro_asistencia") -> LoadReport:
     """Append to the ERP the gatehouse punches whose id it lacks."""
-    return insert_new_keys(erp, table, gatehouse_punches.select(*ATTENDANCE_COLUMNS), [ATTENDANCE_KEY])
+    return insert_new_keys(erp, table, gatehouse_punches.select(*ATTENDANCE_COLUMNS), [ATTENDANCE_KEY],
+                           prefer=[F.col(c) for c in ATTENDANCE_COLUMNS])
 
 
 def shift_table(spark, path: str) -> MonthPartitionedTable:
@@ -69,18 +70,18 @@ def shift_schedule_sync(gatehouse_shifts: MonthPartitionedTable, erp_shifts: Dat
 
     Only that month is written; an ERP month without shifts empties it.
     """
-    return replace_month_partition(gatehouse_shifts, erp_shifts.select(*SHIFT_COLUMNS), as_date(as_of))
+    return replace_month_partition(gatehouse_shifts, erp_shifts.select(*SHIFT_COLUMNS), as_date(as_of), SHIFT_DATE_KEY)
 
 
 def calendar_rows_in_band(source_calendar: DataFrame, as_of: dt.date | str, years: int = 2) -> DataFrame:
     """Source calendar days whose year lies within ``years`` of as_of's year, renamed
-    to the stored calendar's columns, one row per day."""
+    to the stored calendar's columns."""
     year = as_date(as_of).year
     band = source_calendar.where(F.col("anual").between(year - years, year + years))
-    return project_mapping(band, CALENDAR_MAPPING).dropDuplicates([CALENDAR_KEY])
+    return project_mapping(band, CALENDAR_MAPPING)
 
 
 def calendar_increment(store: TableStore, source_calendar: DataFrame, as_of: dt.date | str,
                        table: str = "DimTiempo") -> LoadReport:
     """Append the missing days of the source calendar near the run year."""
-    return insert_new_keys(store, table, calendar_rows_in_band(source_calendar, as_of), [CALENDAR_KEY])
+    return insert_new_keys(store, table, calendar_rows_in_band(source_calendar, as_of).distinct(), [CALENDAR_KEY])

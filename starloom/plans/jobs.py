@@ -24,7 +24,7 @@ from starloom.functions.fingerprint import fingerprint
 from starloom.operators.aggregates import max_attributes
 from starloom.operators.changes import predicate_delete as delete_rows
 from starloom.operators.columns import project_mapping, rename_columns
-from starloom.plans import inventory, masters, purchasing
+from starloom.plans import inventory, masters, purchasing, sync
 from starloom.session import new_scratch_path
 from starloom.sources.delimited import export_delimited, read_delimited
 from starloom.sources.erp import ErpExtract, erp_schema
@@ -140,6 +140,19 @@ def repair_received_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.repair_received_quantity(erp.de20, erp.ca20, erp.de10, erp.ca10)
 
 
+def repair_write_back(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correct the received quantities in a stored copy of the order lines, and return that copy.
+
+    Only changed lines are passed on; the old copy stays current if the update fails.
+    """
+    erp = ErpExtract(spark, source_dir)
+    store = TableStore(spark, new_scratch_path(spark, "order-lines"))
+    store.replace("order_lines", erp.de20)
+    stored = store.read("order_lines", erp.de20.schema)
+    sync.update_by_key(store, "order_lines", purchasing.received_quantity_changes(stored, erp.ca20, erp.de10, erp.ca10), ["Y20005"])
+    return store.read("order_lines", erp.de20.schema)
+
+
 def purchase_inbox_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.purchase_inbox_dates(ErpExtract(spark, source_dir).niveles)
 

@@ -26,13 +26,14 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.functions.codes import blank_to_null_code, code_equals, code_key, int_code
 from starloom.functions.dates import as_date, in_rolling_years, since
 from starloom.functions.text import clean_string_columns, clean_text
 from starloom.operators.aggregates import conditional_sums, milestones, zero_if_null
 from starloom.operators.changes import update_from_lookup
-from starloom.operators.joins import code_class, left_join_many
+from starloom.operators.joins import code_class
 
 # Business constants of the purchasing process.
 SYSTEM_USER = 6106            # approvals by this account are automatic, not an inbox
@@ -128,7 +129,7 @@ def purchase_first_receipt(movement_lines: DataFrame, notes: DataFrame) -> DataF
 # Order-line quantities and their repair
 # --------------------------------------------------------------------------
 
-def movement_credits(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
+def movement_credits(movement_lines: DataFrame, notes: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Quantities received, returned and replaced, per purchase-order line id.
 
     received: lines of inbound purchase-receipt notes, by their order line.
@@ -137,19 +138,23 @@ def movement_credits(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
     of the movement line they replace (one hop; that line's note is not
     checked). Lines without a note count nowhere. One aggregation covers all
     three, after a union of the two sources of credits.
+
+    ``only``, a table of one column, limits the work to these order lines before notes are joined.
     """
-    typed = movement_lines.join(_notes(notes), "IdCabGuia")
-    direct = typed.select(
+    own = movement_lines if only is None else \
+        movement_lines.join(only, movement_lines["SEQLIQ"] == only[only.columns[0]], "left_semi")
+    direct = own.join(_notes(notes), "IdCabGuia").select(
         F.col("SEQLIQ").alias("po_line"),
         F.when((F.col("direction") == "I") & (F.col("reason") == RECEIPT_REASON), F.lit("received"))
          .when((F.col("direction") == "S") & (F.col("reason") == RETURN_REASON), F.lit("returned"))
          .alias("kind"),
         F.col("Y10079").alias("qty"))
-    replacing = typed.where((F.col("direction") == "I") & (F.col("reason") == RETURN_REASON)
-                            & F.col("IdDetGuiaExt").isNotNull())
-    replaced_lines = movement_lines.select(F.col("IdDetGuia").alias("replaced_line"),
+    replacing_notes = _notes(notes).where((F.col("direction") == "I") & (F.col("reason") == RETURN_REASON))
+    replacing = movement_lines.where(F.col("IdDetGuiaExt").isNotNull())
+    replaced_lines = own.where(F.col("SEQLIQ").isNotNull()).select(F.col("IdDetGuia").alias("replaced_line"),
                                            F.col("SEQLIQ").alias("replaced_seqliq"))
     via_replacement = (replacing.join(replaced_lines, replacing["IdDetGuiaExt"] == replaced_lines["replaced_line"])
+                       .join(replacing_notes.select("IdCabGuia"), "IdCabGuia")
                        .select(F.col("replaced_seqliq").alias("po_line"), F.lit("replaced").alias("kind"),
                                F.col("Y10079").alias("qty")))
     credits = direct.where(F.col("kind").isNotNull()).unionByName(via_replacement)
@@ -194,7 +199,7 @@ def repaired_po_lines(po_lines: DataFrame, po_headers: DataFrame, movement_lines
     """
     eligible = over_received_po_lines(po_lines, po_headers, first_day).select(
         F.col("Y20005").alias("eligible_line")).distinct()
-    credits = movement_credits(movement_lines, notes)
+    credits = movement_credits(movement_lines, notes, eligible)
     lookup = eligible.join(credits, eligible["eligible_line"] == credits["po_line"], "left")
     fixed = F.abs(zero_if_null("received") - (zero_if_null("returned") - zero_if_null("replaced")))
     return update_from_lookup(po_lines, lookup, po_lines["Y20005"] == lookup["eligible_line"], "RECIBIDO",
@@ -208,6 +213,14 @@ def repair_received_quantity(po_lines: DataFrame, po_headers: DataFrame, movemen
         "Y20005", "RECIBIDO")
 
 
+def received_quantity_changes(po_lines: DataFrame, po_headers: DataFrame, movement_lines: DataFrame,
+                              notes: DataFrame) -> DataFrame:
+    """Order-line id and repaired received quantity, only where the repair changes it."""
+    repaired = repair_received_quantity(po_lines, po_headers, movement_lines, notes).toDF("repaired_line", "repaired")
+    both = po_lines.select("Y20005", "RECIBIDO").join(repaired, F.col("Y20005") == F.col("repaired_line"))
+    return both.where(~F.col("RECIBIDO").eqNullSafe(F.col("repaired"))).select("Y20005", F.col("repaired").alias("RECIBIDO"))
+
+
 def replacement_links(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
     """Each inbound replacement line with the line it replaces and that line's order line."""
     replacing_notes = _notes(notes).where((F.col("direction") == "I") & (F.col("reason") == RETURN_REASON))
@@ -244,7 +257,7 @@ def line_order_pairs(lines: DataFrame, po_lines: DataFrame, po_headers: DataFram
     line = lines.select(*_LINE_COLS)
     pol = po_lines.select([F.col(c).alias("pol_" + c) for c in po_lines.columns])
     po = po_headers.select([F.col(c).alias("po_" + c) for c in po_headers.columns])
-    pairs = left_join_many(line, pol, "SEQAPRODET", "pol_SEQAPRODET")
+    pairs = line.join(pol, F.col("SEQAPRODET") == F.col("pol_SEQAPRODET"), "left")
     return pairs.join(po, (pairs["SEQAPROCAB"] == po["po_SEQAPROCAB"])
                       & (pairs["pol_id_oc"] == po["po_Y20005"]), "left")
 
@@ -270,7 +283,7 @@ def purchase_line_values(lines: DataFrame, po_lines: DataFrame) -> DataFrame:
     """Quantities, price and tax of each requisition line x order line pair."""
     line = lines.select(*_LINE_COLS)
     pol = po_lines.select([F.col(c).alias("pol_" + c) for c in po_lines.columns])
-    pairs = left_join_many(line, pol, "SEQAPRODET", "pol_SEQAPRODET")
+    pairs = line.join(pol, F.col("SEQAPRODET") == F.col("pol_SEQAPRODET"), "left")
     return pairs.select(F.col("SEQAPRODET").alias("IdFactCompras"),
                         F.col("pol_Y20005").alias("po_line"), *_line_value_columns())
 
@@ -377,8 +390,7 @@ def fact_purchases(requests: DataFrame, headers: DataFrame, lines: DataFrame, st
     repaired = repaired_po_lines(po_lines, po_headers, movement_lines, notes)
     pol = repaired.select([F.col(c).alias("pol_" + c) for c in repaired.columns])
     po = po_headers.select([F.col(c).alias("po_" + c) for c in po_headers.columns])
-    # A requisition line may be served by many order lines.
-    with_orders = (left_join_many(scoped, pol, "SEQAPRODET", "pol_SEQAPRODET")
+    with_orders = (scoped.join(pol, F.col("SEQAPRODET") == F.col("pol_SEQAPRODET"), "left")
                    .join(po, (F.col("hdr_SEQAPROCAB") == po["po_SEQAPROCAB"])
                          & (F.col("pol_id_oc") == po["po_Y20005"]), "left"))
 
@@ -393,15 +405,14 @@ def fact_purchases(requests: DataFrame, headers: DataFrame, lines: DataFrame, st
             .join(day_rates, quote_day == day_rates["rate_day"], "left")
             .join(receipts, receipt_key == receipts["receipt_key"], "left"))
 
-    tax_flag = F.coalesce(F.col("pol_afectoigv"), F.col("afectoigv"), F.lit(1))
     out = full.select(
         F.col("SEQAPRODET").alias("IdFactCompras"),
         F.to_date("req_FCHEDIT").alias("FechaRequerimiento"),
-        F.to_date(F.coalesce(F.col("po_fecha_emi_oc"), F.col("po_Y20006"))).alias("FechaOrdenCompra"),
         F.to_date(F.coalesce(F.col("pol_FCHENTREGA"), F.col("FCHENTREGA"))).alias("FechaEntregaItem"),
         F.col("FechaIngresoAlmacen"),
         *_inbox_window_columns(),
-        F.coalesce(F.col("po_PROCESOO"), F.col("hdr_PROCESOR")).cast("int").alias("IdDimFlujoCompra"),
+        *_order_attribute_columns(),
+        *_line_value_columns(),
         F.col("IdDimMoneda"),
         F.col("IdDimProducto"),
         F.col("IdDimProveedor"),
@@ -410,19 +421,10 @@ def fact_purchases(requests: DataFrame, headers: DataFrame, lines: DataFrame, st
         F.coalesce(F.col("idusuario_ctz_crd"), F.lit(0)).cast("long").alias("IdDimPersonalComprador"),
         F.coalesce(F.col("step_usuario"), F.lit(0)).cast("long").alias("IdDimPersonalBandeja"),
         F.coalesce(F.col("pol_Estado"), F.col("step_Estado")).cast("int").alias("IdDimEstadoItem"),
-        F.col("po_EstadoDoc").cast("int").alias("IdDimEstadoOC"),
         F.col("id_estado_aten_alm_crd").cast("int").alias("IdDimEstadoAlmacen"),
-        F.coalesce(F.col("po_FORMAPAGO"), F.col("hdr_FORMAPAGO"), F.lit(0)).cast("long").alias("IdDimFormaPago"),
         F.coalesce(F.col("id_tipo_proyecto_ctz"), F.lit(0)).cast("int").alias("IdDimTipoProyecto"),
         F.coalesce(F.col("hdr_id_origen_rq_ma00"), F.lit(0)).cast("int").alias("IdDimTipoRequerimiento"),
         F.col("NROREQUISION").alias("NroRequisicion"),
-        F.col("po_CORRESMG").alias("NroOrdenCompra"),
-        F.coalesce(F.col("pol_Y20084"), F.col("CANTPED")).cast(QTY).alias("CantPedida"),
-        F.coalesce(F.col("pol_RECIBIDO"), F.lit(0)).cast(QTY).alias("CantAtendida"),
-        F.coalesce(F.col("pol_CantDevolucion"), F.lit(0)).cast(QTY).alias("CantDevolucion"),
-        F.coalesce(F.col("pol_Y20082"), F.col("IMPPCOMPRA"), F.lit(0)).cast(AMT).alias("PrecioCompra"),
         F.col("rate").cast(AMT).alias("TipoCambio"),
-        F.when(tax_flag == 0, F.coalesce(F.col("pol_tipo_igv_d20"), F.lit(0)))
-         .otherwise(F.lit(0)).cast(QTY).alias("Igv"),
-    )
+    ).select(*StructType.fromDDL(FACT_PURCHASES_SCHEMA).names)
     return clean_string_columns(out)

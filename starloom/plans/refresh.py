@@ -19,6 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.plans.audits import orphan_keys
 from starloom.plans import inventory, maintenance, masters, purchasing
 from starloom.sources.erp import ErpExtract
 from starloom.sources.warehouse import LoadReport, TableStore
@@ -122,6 +123,12 @@ def warehouse_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], war
     return report_frame(spark, reports)
 
 
+def purchase_orphan_keys(sources: Mapping[str, DataFrame], as_of: dt.date | str) -> DataFrame:
+    """Rows of the purchasing fact, per key column, whose key its dimension lacks."""
+    _missing(sources, PURCHASING_SOURCES)
+    return orphan_keys(_purchases(sources, as_of), {name: build(sources) for name, build in PURCHASING_DIMENSIONS})
+
+
 def purchasing_mart_from_extract(spark: SparkSession, source_dir: str, warehouse_dir: str,
                                  as_of: dt.date | str, parallel: int = 4) -> DataFrame:
     """``purchasing_mart`` over an extract folder holding every source table."""

@@ -23,9 +23,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampNTZType
 
-from starloom.functions.dates import as_date, in_month, in_month_key
-from starloom.operators.changes import (change_counts, keyed_delete, keyed_update, mirror,
+from starloom.functions.dates import as_date, in_month, in_month_key, wall_clock
+from starloom.operators.changes import (change_counts, fail_on_repeated_keys, first_per_key, keyed_delete, keyed_update, mirror,
                                         mirror_state, new_keys_only, predicate_delete,
                                         replace_period)
 from starloom.operators.columns import drop_helpers
@@ -60,9 +61,13 @@ def mirror_table(store: TableStore, table: str, source: DataFrame, keys: Sequenc
 
 
 def insert_new_keys(store: TableStore, table: str, source: DataFrame,
-                    keys: Sequence[str], bound_target: bool = True) -> LoadReport:
+                    keys: Sequence[str], bound_target: bool = True,
+                    prefer: Sequence[Column] | None = None) -> LoadReport:
     """Append the source rows whose key the target lacks; report how many.
 
+    A new key that the source holds twice fails the load, unless ``prefer`` gives
+    an ordering: then the key's first row by it is appended.
+
     Existing files are never rewritten, so changed and target-only rows stay
     as they are; running it again appends nothing.
 
@@ -74,6 +79,7 @@ def insert_new_keys(store: TableStore, table: str, source: DataFrame,
     if bound_target:
         target = target.where(source_key_range(source, target, keys))
     fresh = new_keys_only(source.select(*target.columns), target, keys)
+    fresh = first_per_key(fresh, keys, prefer) if prefer else fail_on_repeated_keys(fresh, keys, "source")
     return store.append(table, fresh)
 
 
@@ -96,8 +102,8 @@ def source_key_range(source: DataFrame, target: DataFrame, keys: Sequence[str])
     for i, k in enumerate(keys):
         lo, hi = bounds[f"lo{i}"], bounds[f"hi{i}"]
         key_type = target.schema[k].dataType
-        inside = (F.col(k).between(F.lit(lo).cast(key_type), F.lit(hi).cast(key_type))
-                  if lo is not None else F.lit(False))
+        literal = wall_clock if isinstance(key_type, TimestampNTZType) else lambda v: F.lit(v).cast(key_type)
+        inside = F.col(k).between(literal(lo), literal(hi)) if lo is not None else F.lit(False)
         if bounds[f"null{i}"] == 1:
             inside = inside | F.col(k).isNull()
         cond = cond & inside
@@ -118,12 +124,16 @@ def replace_month(store: TableStore, table: str, source: DataFrame, month: dt.da
 
 
 def replace_month_partition(table: MonthPartitionedTable, source: DataFrame,
-                            month: dt.date | str) -> LoadReport:
+                            month: dt.date | str, column: str) -> LoadReport:
     """Replace one calendar month of a month-partitioned table with that month of
     ``source``: only the month is written, other months are not even read, and
-    an empty source month leaves the month empty."""
+    an empty source month leaves the month empty.
+
+    ``column`` is the date, timestamp or ``yyyyMMdd`` key that the months come from; its
+    bounds reach the source's scan, so other months are not read there either."""
     d = as_date(month)
-    return table.write(source, months=[d.year * 100 + d.month], name="month")
+    in_range = in_month_key if isinstance(source.schema[column].dataType, IntegralType) else in_month
+    return table.write(source.where(in_range(source[column], d)), months=[d.year * 100 + d.month], name="month")
 
 
 def month_key_of_column(column: str):

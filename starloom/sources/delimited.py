@@ -11,7 +11,8 @@ a malformed line fails the whole load.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from starloom.functions.text import clean_string_columns
 
@@ -61,15 +62,30 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str) ->
     """Load delimited text, naming fields by position and parsing declared types.
 
     ``FAILFAST`` makes a line with the wrong number of fields or an unparsable
-    value abort the load, so nothing partial is ever returned.
+    value abort the load, so nothing partial is ever returned, also when only some columns
+    or a count of the rows are asked for.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
+    if len(schema) == 1:
+        return _read_single_column(spark, path, schema[0])
     return (spark.read.schema(schema)
             .options(**_COMMON)
             .option("mode", "FAILFAST")
             .option("enforceSchema", "true")
-            .csv(path))
+            .csv(path)
+            # always true; it makes every field of every line parsed, whatever is asked for
+            .where(F.xxhash64(*(F.col(f"`{name}`") for name in schema.names)) >= F.lit(-2**63)))
+
+
+def _read_single_column(spark: SparkSession, path: str, field: StructField) -> DataFrame:
+    """Text of one field per line, read as plain lines: the delimited reader would skip a
+    line that holds only a space."""
+    line = F.col("value")
+    value = F.when(line != NULL_TOKEN, line).cast(field.dataType)
+    whole = F.when(line.contains(_COMMON["sep"]), F.raise_error(F.concat(F.lit("malformed line: "), line)).cast("boolean")) \
+        .when(line == NULL_TOKEN, True).otherwise(value.isNotNull())
+    return spark.read.option("lineSep", "\n").text(path).where(whole).select(value.alias(field.name))
 
 
 def bind_by_position(df: DataFrame, names: list[str]) -> DataFrame:

@@ -89,8 +89,11 @@ class ErpExtract:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = (self.spark.read.schema(erp_schema(name))
-                                  .parquet(self.path(name)))
+            schema = erp_schema(name)
+            present = {c.lower() for c in self.spark.read.parquet(self.path(name)).columns}
+            if absent := [c for c in schema.names if c.lower() not in present]:
+                raise ValueError(f"{self.path(name)} lacks the columns {absent}")
+            self._tables[name] = self.spark.read.schema(schema).parquet(self.path(name))
         return self._tables[name]
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -190,7 +190,8 @@ class MonthPartitionedTable:
         becomes empty). Without it, every month present in ``df`` is replaced.
         """
         version = f"{self.path}/{_new_version_name()}"
-        staged = df.withColumn(self.MONTH, self.month_of(df))
+        # rows of a month meet in few tasks, each of a fair size, so a month gets few files
+        staged = df.withColumn(self.MONTH, self.month_of(df)).hint("rebalance", self.MONTH)
         if months is not None:
             staged = staged.where(F.col(self.MONTH).isin(list(months)))
             fs, _ = _fs(self.spark, version)

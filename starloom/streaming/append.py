@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -34,17 +34,23 @@ def arriving_rows(spark: SparkSession, folder: str, schema: StructType | str,
     return reader.load(folder)
 
 
-def append_new_keys_batch(store: TableStore, table: str, keys: Sequence[str]):
-    """The ``foreachBatch`` function: append a batch's rows with unseen keys."""
+def append_new_keys_batch(store: TableStore, table: str, keys: Sequence[str],
+                          prefer: Sequence[Column] | None = None):
+    """The ``foreachBatch`` function: append a batch's rows with unseen keys.
+
+    A row that arrives twice counts once. Different rows with one new key fail the batch,
+    unless ``prefer`` orders them.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        insert_new_keys(store, table, batch.dropDuplicates(list(keys)), keys)
+        insert_new_keys(store, table, batch.distinct(), keys, prefer=prefer)
     return apply
 
 
 def start_append_stream(spark: SparkSession, incoming: str, schema: StructType | str,
                         store: TableStore, table: str, keys: Sequence[str], checkpoint: str,
                         fmt: str = "parquet", max_files_per_trigger: int | None = None,
-                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                        available_now: bool = True, processing_time: str | None = None,
+                        prefer: Sequence[Column] | None = None) -> StreamingQuery:
     """Start the continuous append of ``incoming`` into ``table``.
 
     ``available_now`` processes what has arrived and stops (a scheduled run);
@@ -53,7 +59,7 @@ def start_append_stream(spark: SparkSession, incoming: str, schema: StructType |
     """
     rows = arriving_rows(spark, incoming, schema, fmt, max_files_per_trigger)
     writer = (rows.writeStream
-              .foreachBatch(append_new_keys_batch(store, table, keys))
+              .foreachBatch(append_new_keys_batch(store, table, keys, prefer))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -64,10 +70,11 @@ def start_append_stream(spark: SparkSession, incoming: str, schema: StructType |
 
 def run_append_stream(spark: SparkSession, incoming: str, schema: StructType | str,
                       store: TableStore, table: str, keys: Sequence[str], checkpoint: str,
-                      fmt: str = "parquet", max_files_per_trigger: int | None = None) -> None:
+                      fmt: str = "parquet", max_files_per_trigger: int | None = None,
+                      prefer: Sequence[Column] | None = None) -> None:
     """Process every file that has arrived, then stop."""
     query = start_append_stream(spark, incoming, schema, store, table, keys, checkpoint, fmt,
-                                max_files_per_trigger, available_now=True)
+                                max_files_per_trigger, available_now=True, prefer=prefer)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -156,15 +156,15 @@ def test_month_partitioned_replacement_writes_only_that_month(spark, scratch):
     table = MonthPartitionedTable(spark, scratch, sync.month_key_of_column("t"))
     table.write(spark.createDataFrame([(1, dt.datetime(2026, 5, 3)), (2, dt.datetime(2026, 6, 3)), (3, None)], ddl))
     report = sync.replace_month_partition(
-        table, spark.createDataFrame([(9, dt.datetime(2026, 6, 20)), (8, dt.datetime(2026, 7, 1))], ddl), "2026-06-15")
+        table, spark.createDataFrame([(9, dt.datetime(2026, 6, 20)), (8, dt.datetime(2026, 7, 1))], ddl), "2026-06-15", "t")
     assert report.rows_loaded == 1
     assert rows(table.read(ddl)) == [(1, dt.datetime(2026, 5, 3)), (3, None), (9, dt.datetime(2026, 6, 20))]
-    sync.replace_month_partition(table, spark.createDataFrame([], ddl), "2026-05-01")
+    sync.replace_month_partition(table, spark.createDataFrame([], ddl), "2026-05-01", "t")
     assert rows(table.read(ddl)) == [(3, None), (9, dt.datetime(2026, 6, 20))]
     bad = spark.createDataFrame([(7, dt.datetime(2026, 6, 1))], ddl).withColumn(
         "id", F.raise_error(F.lit("boom")).cast("long"))
     with pytest.raises(Exception):
-        sync.replace_month_partition(table, bad, "2026-06-01")
+        sync.replace_month_partition(table, bad, "2026-06-01", "t")
     assert rows(table.read(ddl)) == [(3, None), (9, dt.datetime(2026, 6, 20))]
 
 
