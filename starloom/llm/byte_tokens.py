@@ -22,6 +22,8 @@ _SPELLED = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b no
 class ByteEncoder(dict):
     """Encodes texts part by part and remembers the parts; most words come again.
 
+    A key that begins with a line end is a part at the start of a line; before any other stands a space.
+
     Names of special tokens in a text are ordinary text.
     """
 
@@ -31,7 +33,7 @@ class ByteEncoder(dict):
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self.dtype = np.dtype("<u2") if self._tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
-        self._mark = {mark: self._encode(mark) for mark in ",."}
+        self._mark = {mark: self._encode(mark) for mark in ",.\n"}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
@@ -39,16 +41,24 @@ class ByteEncoder(dict):
     def __missing__(self, part: str) -> bytes:
         if len(self) >= KNOWN_PARTS:
             self.clear()
-        if part.isalpha():  # one word, which the tokenizer would hand to its model undivided
-            spelled = f" {part}".encode().decode("latin-1").translate(_SPELLED)
-            ids = np.array([t.id for t in self._model.tokenize(spelled)], self.dtype).tobytes()
-        elif part[-1] in ",." and part[:-1].isalpha():  # letters and marks are never merged
+        line = part.find("\n", 1)
+        if 0 < line < len(part) - 1 and not part[line - 1].isspace() and not part[line + 1].isspace():
+            # a single line end stands alone; what spans it is rarely seen twice, so only its sides are remembered
+            return self[part[:line]] + self[part[line:]]
+        start, word = ("\n", part[1:]) if part[0] == "\n" else (" ", part)
+        if word.isalpha():  # one word, which the tokenizer would hand to its model undivided
+            ids = self._mark["\n"] + self._word(word) if start == "\n" else self._word(f" {word}")
+        elif word[-1] in ",." and word[:-1].isalpha():  # letters and marks are never merged
             ids = self[part[:-1]] + self._mark[part[-1]]
         else:
-            ids = self._encode(" " + part)
+            ids = self._encode(start + word)
         self[part] = ids
         return ids
 
+    def _word(self, word: str) -> bytes:
+        spelled = word.encode().decode("latin-1").translate(_SPELLED)
+        return np.array([t.id for t in self._model.tokenize(spelled)], self.dtype).tobytes()
+
     def ids(self, text: str | None, end: int) -> np.ndarray:
         """The ids of a text (null: none), then ``end``."""
         first, *rest = _PART_START.split(text or "")
