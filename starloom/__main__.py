@@ -1,4 +1,4 @@
-"""Command line: run one job over an extract folder and print what it returns.
+"""Command line: run one job over an extract folder, print the rows loaded and what it returns.
 
     python -m starloom fact_purchases --source /data/erp --warehouse /data/dw --as-of 2026-06-15
     python -m starloom warehouse_refresh --source /data/erp --warehouse /data/dw --as-of 2026-06-15
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from starloom.plans import jobs, refresh
@@ -48,6 +49,8 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["as_of"] = args.as_of
     if "warehouse_dir" in params and args.warehouse:
         kwargs["warehouse_dir"] = args.warehouse
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("starloom").setLevel(logging.INFO)  # loads report their rows there
     spark = build_session()
     if args.job in REFRESHES:
         if not (args.warehouse and args.as_of):

@@ -24,25 +24,18 @@ def code_key(col: Column | str) -> Column:
 def code_equals(col: Column | str, literal: str) -> Column:
     """``col = literal`` ignoring case and trailing spaces; NULL is never equal.
 
-    A cheap ``startswith`` test on the literal's first character is added so a
-    Parquet scan can skip row groups before the exact test runs.
+    Where the literal starts with a digit or another sign without case, a
+    ``startswith`` test lets a Parquet scan skip row groups before the exact test
+    runs. Letters get none: several may share one upper-case form (``ı`` and ``i``).
     """
     value = literal.rstrip(" ").upper()
     c = _c(col)
     exact = code_key(c) == F.lit(value)
-    if value and value[0].lower() != value[0].upper():
-        first = value[0]
-        return (c.startswith(first) | c.startswith(first.lower())) & exact
-    if value:
+    if value and not value[0].isalpha():
         return c.startswith(value[0]) & exact
     return exact
 
 
-def code_in(col: Column | str, literals: list[str]) -> Column:
-    """Membership in a list of codes, ignoring case and trailing spaces."""
-    return code_key(col).isin([v.rstrip(" ").upper() for v in literals])
-
-
 def int_code(col: Column | str) -> Column:
     """Read a text code as an integer: trimmed, blank gives 0, malformed gives NULL."""
     trimmed = F.trim(_c(col))

@@ -43,8 +43,3 @@ def fingerprint(df: DataFrame, columns: list[str]) -> Column:
         pieces.append(F.when(text.isNull(), F.lit("N"))
                       .otherwise(F.concat(F.char_length(text).cast("string"), F.lit(":"), text)))
     return F.sha2(F.concat_ws("|", *pieces), 256)
-
-
-def with_fingerprint(df: DataFrame, columns: list[str], name: str = "hash") -> DataFrame:
-    """``df`` with a fingerprint column of ``columns`` appended."""
-    return df.withColumn(name, fingerprint(df, columns))

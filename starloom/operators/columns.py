@@ -1,4 +1,4 @@
-"""Column-level reshaping: renames, mapped projections, constants, helpers."""
+"""Column-level reshaping: renames, mapped projections, helpers."""
 
 from __future__ import annotations
 
@@ -23,18 +23,6 @@ def project_mapping(df: DataFrame, mapping: Sequence[tuple[str, str]] | Mapping[
     return df.select([F.col(src).alias(dst) for src, dst in pairs])
 
 
-def add_constants(df: DataFrame, constants: Mapping[str, object]) -> DataFrame:
-    """Append literal columns."""
-    return df.withColumns({name: F.lit(value) for name, value in constants.items()})
-
-
 def drop_helpers(df: DataFrame, helpers: Sequence[str] = ("hash",)) -> DataFrame:
     """Drop helper columns such as a fingerprint, if present."""
     return df.drop(*[h for h in helpers if h in df.columns])
-
-
-def conform(df: DataFrame, schema_ddl: str) -> DataFrame:
-    """Select and cast columns to a declared output schema, in its order."""
-    from pyspark.sql.types import StructType
-    schema = StructType.fromDDL(schema_ddl)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

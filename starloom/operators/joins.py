@@ -1,4 +1,4 @@
-"""Join building blocks: code-class lookups, null-safe keys, prefixed sides.
+"""Join building blocks: code-class lookups and one-to-many joins that survive a hot key.
 
 Joins carry no broadcast hints. The broadcast decision is left to size checks
 Spark makes itself: the planner compares its estimate of a side (an upper
@@ -9,9 +9,7 @@ A side above both is shuffled for a sort-merge join instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.codes import code_equals
@@ -25,20 +23,6 @@ def code_class(codes: DataFrame, clasif: str, active_only: bool = False) -> Data
     return rows
 
 
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition equating keys of two DataFrames with NULL equal to NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def prefixed(df: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Rename every column except ``keep`` to ``prefix + name``."""
-    return df.select([F.col(c) if c in keep else F.col(c).alias(prefix + c) for c in df.columns])
-
-
 def left_join_many(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """The left outer join of ``left`` to ``right`` on one key, safe when ``right``
     holds very many rows for one key.

@@ -97,3 +97,8 @@ def test_fingerprint_renders_decimals_and_timestamps(spark):
                                "q decimal(18,2), t timestamp_ntz, n int")
     got = df.select(fingerprint(df, ["q", "t", "n"])).collect()[0][0]
     assert got == _expected_fingerprint("-0.50", "2024-01-02 03:04:05.000007", "12")
+
+
+def test_code_comparison_finds_every_letter_with_the_same_upper_case(spark):
+    df = spark.createDataFrame([("is ",), ("\u0131s",), ("I\u017f",), ("ix",), (None,)], "c string")
+    assert df.where(code_equals("c", "IS")).count() == 3
