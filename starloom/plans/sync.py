@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, TimestampNTZType
+from pyspark.sql.types import IntegralType, StructType, TimestampNTZType
 
 from starloom.functions.dates import as_date, in_month, in_month_key, wall_clock
 from starloom.operators.changes import (change_counts, fail_on_repeated_keys, first_per_key, keyed_delete, keyed_update, mirror,
@@ -50,7 +50,7 @@ def mirror_table(store: TableStore, table: str, source: DataFrame, keys: Sequenc
 
     The source must be complete: a key it lacks is deleted from the target.
     """
-    target = store.read(table, _target_schema(store, table, source))
+    target = store.read(table, target_schema(store, table, source))
     changed = mirror(source, target, keys, mapped)
     obs = Observation(f"mirror_{table}")
     observed = changed.observe(obs, *change_counts())
@@ -62,7 +62,8 @@ def mirror_table(store: TableStore, table: str, source: DataFrame, keys: Sequenc
 
 def insert_new_keys(store: TableStore, table: str, source: DataFrame,
                     keys: Sequence[str], bound_target: bool = True,
-                    prefer: Sequence[Column] | None = None) -> LoadReport:
+                    prefer: Sequence[Column] | None = None,
+                    schema: StructType | None = None) -> LoadReport:
     """Append the source rows whose key the target lacks; report how many.
 
     A new key that the source holds twice fails the load, unless ``prefer`` gives
@@ -74,8 +75,10 @@ def insert_new_keys(store: TableStore, table: str, source: DataFrame,
     With ``bound_target`` the target is first narrowed to the source's key
     range (see ``source_key_range``), so a small batch of recent keys reads
     and shuffles only the matching part of a large target.
+
+    ``schema`` is the target's; without it, the target's file footers are read.
     """
-    target = store.read(table, _target_schema(store, table, source))
+    target = store.read(table, schema or target_schema(store, table, source))
     if bound_target:
         target = target.where(source_key_range(source, target, keys))
     fresh = new_keys_only(source.select(*target.columns), target, keys)
@@ -118,7 +121,7 @@ def replace_month(store: TableStore, table: str, source: DataFrame, month: dt.da
     Rows of other months are carried over unchanged into the new version; an
     empty source month leaves the month empty.
     """
-    target = store.read(table, _target_schema(store, table, source))
+    target = store.read(table, target_schema(store, table, source))
     nxt = replace_period(target, source, in_month_of(target, month), in_month_of(source, month))
     return store.replace(table, nxt)
 
@@ -192,7 +195,8 @@ def _stored_schema(store: TableStore, table: str):
     return store.spark.read.parquet(path).schema
 
 
-def _target_schema(store: TableStore, table: str, source: DataFrame):
+def target_schema(store: TableStore, table: str, source: DataFrame) -> StructType:
+    """Schema of a stored table, or the source's if there is no such table yet."""
     if store.exists(table) and store.fmt == "parquet":
         return _stored_schema(store, table)
     return source.schema
@@ -215,4 +219,4 @@ def month_of_date_key(column: str):
 __all__ = ["SyncReport", "append_rows", "delete_by_key", "delete_where", "full_refresh",
            "insert_new_keys", "mirror_table", "month_key_of_column", "month_key_of_date_key",
            "month_of_column", "month_of_date_key", "replace_month", "replace_month_partition",
-           "source_key_range", "update_by_key"]
+           "source_key_range", "target_schema", "update_by_key"]

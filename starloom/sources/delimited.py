@@ -1,6 +1,7 @@
-"""The pipe-separated exchange format used to stage warehouse loads.
+"""The delimited exchange format used to stage warehouse loads.
 
-One line per row, fields in column order separated by ``|``, no header, no
+One line per row, fields in column order separated by ``|`` (or another
+character that both sides name), no header, no
 quoting or escaping, ``\\N`` for NULL, UTF-8, LF line ends. Values must be
 cleaned first (``functions.text.clean_string_columns``) so that no field holds
 a separator, a line break or a backslash; then the format round-trips exactly.
@@ -17,11 +18,11 @@ from pyspark.sql.types import StructField, StructType
 from starloom.functions.text import clean_string_columns
 
 NULL_TOKEN = "\\N"
+SEPARATOR = "|"
 
 # Options shared by writer and reader. Edge spaces are data, so neither side
 # may trim them, and with quoting off a lone space is written as a space.
 _COMMON = {
-    "sep": "|",
     "nullValue": NULL_TOKEN,
     "quote": "",
     "header": "false",
@@ -35,7 +36,13 @@ _COMMON = {
 }
 
 
-def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def _options(sep: str) -> dict[str, str]:
+    if len(sep) != 1 or sep.isalnum() or sep in "\\\n\r \0-.:":
+        raise ValueError(f"{sep!r} can't separate fields: it may occur in cleaned or numeric values")
+    return {**_COMMON, "sep": sep}
+
+
+def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists", sep: str = SEPARATOR) -> None:
     """Write ``df`` as delimited text into the folder ``path``.
 
     The default mode refuses a folder that already holds data. ``emptyValue``
@@ -43,22 +50,24 @@ def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists") -> No
     cleaned text never contains one.
     """
     (df.write.mode(mode)
-     .options(**_COMMON)
+     .options(**_options(sep))
      .option("emptyValue", "")
      .csv(path))
 
 
-def export_delimited(df: DataFrame, path: str, extra_chars: str = "") -> DataFrame:
+def export_delimited(df: DataFrame, path: str, extra_chars: str = "", sep: str = SEPARATOR) -> DataFrame:
     """Clean every string column, then write it as delimited text to a new folder.
 
+    The separator and ``extra_chars`` are cleaned from the text beside the usual characters.
     Returns the cleaned DataFrame that was written.
     """
-    cleaned = clean_string_columns(df, extra_chars)
-    write_delimited(cleaned, path)
+    cleaned = clean_string_columns(df, extra_chars + sep)
+    write_delimited(cleaned, path, sep=sep)
     return cleaned
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: StructType | str,
+                   sep: str = SEPARATOR) -> DataFrame:
     """Load delimited text, naming fields by position and parsing declared types.
 
     ``FAILFAST`` makes a line with the wrong number of fields or an unparsable
@@ -68,9 +77,9 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str) ->
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     if len(schema) == 1:
-        return _read_single_column(spark, path, schema[0])
+        return _read_single_column(spark, path, schema[0], sep)
     return (spark.read.schema(schema)
-            .options(**_COMMON)
+            .options(**_options(sep))
             .option("mode", "FAILFAST")
             .option("enforceSchema", "true")
             .csv(path)
@@ -78,18 +87,11 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str) ->
             .where(F.xxhash64(*(F.col(f"`{name}`") for name in schema.names)) >= F.lit(-2**63)))
 
 
-def _read_single_column(spark: SparkSession, path: str, field: StructField) -> DataFrame:
+def _read_single_column(spark: SparkSession, path: str, field: StructField, sep: str) -> DataFrame:
     """Text of one field per line, read as plain lines: the delimited reader would skip a
     line that holds only a space."""
     line = F.col("value")
     value = F.when(line != NULL_TOKEN, line).cast(field.dataType)
-    whole = F.when(line.contains(_COMMON["sep"]), F.raise_error(F.concat(F.lit("malformed line: "), line)).cast("boolean")) \
+    whole = F.when(line.contains(sep), F.raise_error(F.concat(F.lit("malformed line: "), line)).cast("boolean")) \
         .when(line == NULL_TOKEN, True).otherwise(value.isNotNull())
     return spark.read.option("lineSep", "\n").text(path).where(whole).select(value.alias(field.name))
-
-
-def bind_by_position(df: DataFrame, names: list[str]) -> DataFrame:
-    """Give result columns new names by position; the counts must agree."""
-    if len(names) != len(df.columns):
-        raise ValueError(f"{len(names)} names for {len(df.columns)} columns")
-    return df.toDF(*names)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starloom.plans.sync import insert_new_keys
+from starloom.plans.sync import insert_new_keys, target_schema
 from starloom.sources.warehouse import TableStore
 
 
@@ -35,14 +35,15 @@ def arriving_rows(spark: SparkSession, folder: str, schema: StructType | str,
 
 
 def append_new_keys_batch(store: TableStore, table: str, keys: Sequence[str],
-                          prefer: Sequence[Column] | None = None):
+                          prefer: Sequence[Column] | None = None, schema: StructType | None = None):
     """The ``foreachBatch`` function: append a batch's rows with unseen keys.
 
     A row that arrives twice counts once. Different rows with one new key fail the batch,
-    unless ``prefer`` orders them.
+    unless ``prefer`` orders them. ``schema`` is the target's; without it, every batch reads it
+    from the target's files.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        insert_new_keys(store, table, batch.distinct(), keys, prefer=prefer)
+        insert_new_keys(store, table, batch.distinct(), keys, prefer=prefer, schema=schema)
     return apply
 
 
@@ -59,7 +60,7 @@ def start_append_stream(spark: SparkSession, incoming: str, schema: StructType |
     """
     rows = arriving_rows(spark, incoming, schema, fmt, max_files_per_trigger)
     writer = (rows.writeStream
-              .foreachBatch(append_new_keys_batch(store, table, keys, prefer))
+              .foreachBatch(append_new_keys_batch(store, table, keys, prefer, target_schema(store, table, rows)))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

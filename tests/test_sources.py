@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from starloom.functions.text import clean_string_columns
 from starloom.plans import jobs
-from starloom.sources.delimited import read_delimited, write_delimited
+from starloom.sources.delimited import export_delimited, read_delimited, write_delimited
 from starloom.sources.scan import range_predicates
 
 DDL = "id long, s string, q decimal(18,2)"
@@ -95,3 +95,12 @@ def test_warehouse_load_replaces_only_when_complete(spark, data_root, scratch):
     assert sorted(first) == sorted(second) and len(first) > 0
     versions = [p for p in os.listdir(os.path.join(scratch, "DimMoneda")) if p.startswith("v")]
     assert len(versions) == 2
+
+
+def test_another_separator_is_cleaned_from_the_text_and_round_trips(spark, scratch):
+    df = spark.createDataFrame([(1, "a;b|c", Decimal("1.50")), (2, None, None)], DDL)
+    path = os.path.join(scratch, "out")
+    export_delimited(df, path, sep=";")
+    assert sorted(map(tuple, read_delimited(spark, path, DDL, sep=";").collect())) == [(1, "a b c", Decimal("1.50")), (2, None, None)]
+    with pytest.raises(ValueError):
+        write_delimited(df, os.path.join(scratch, "other"), sep=".")
