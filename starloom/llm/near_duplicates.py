@@ -2,13 +2,13 @@
 
 A document's set holds its distinct runs of five words (ASCII letters lower-cased,
 words are runs of characters other than ASCII white space). Two documents are
-linked when their sets' Jaccard similarity is at least 0.85; a component is all
-that links reach.
+linked when their sets' Jaccard similarity reaches a share given in percent, 85 by
+default; a component is all that links reach.
 
-1. One pass computes, per document, 256 universal hash minima and a digest of its set.
+1. One pass computes, per document, 252 universal hash minima and a digest of its set.
    Documents with equal sets form a class, and one of them stands for it from here on.
-2. Bands of 8 minima put documents into buckets. Two documents of similarity 0.85
-   share none of the 32 buckets with probability 4e-5.
+2. Bands of 7 minima put documents into buckets. Two documents share none of the 36
+   buckets with probability 1e-6 at a similarity of 0.85, and 2e-4 at 0.8.
 3. In each bucket every document is held against the bucket's most central one,
    usually the text that the others were copied from. Only documents that this
    leaves in another component are then held against the rest of their buckets, in
@@ -39,10 +39,7 @@ from starloom.llm.rows import map_rows, materialise
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 85
-BANDS, ROWS = 32, 8
-#: Share of equal minima from which a pair is confirmed on full sets: the linking
-#: similarity less four standard deviations of the estimate.
-MIN_AGREEING = round(BANDS * ROWS * (0.85 - 4 * (0.85 * 0.15 / (BANDS * ROWS)) ** 0.5))
+BANDS, ROWS = 36, 7
 #: Documents on either side of one block of comparisons.
 BLOCK = 1000
 
@@ -105,12 +102,21 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                     "doc_id long, n_shingles long, set_key binary, minima binary, buckets array<long>", start)
 
 
-def _agreeing(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+def least_agreeing(percent: int) -> int:
+    """Equal minima from which a pair is confirmed on full sets: what the linking similarity
+    gives on average, less four standard deviations."""
+    share, number = percent / 100, BANDS * ROWS
+    return round(number * share - 4 * (number * share * (1 - share)) ** 0.5)
+
+
+def _agreeing(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose minima agree in enough places."""
+    enough = least_agreeing(percent)
+
     def start():
         def row(values: tuple) -> Iterator[tuple]:
             a, b, of_a, of_b = values
-            if np.count_nonzero(np.frombuffer(of_a, np.uint16) == np.frombuffer(of_b, np.uint16)) >= MIN_AGREEING:
+            if np.count_nonzero(np.frombuffer(of_a, np.uint16) == np.frombuffer(of_b, np.uint16)) >= enough:
                 yield a, b
         return row
 
@@ -119,7 +125,7 @@ def _agreeing(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return map_rows(both.select("a", "b", "of_a", "of_b"), "a long, b long", start)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are linked by their full sets."""
     def start():
         set_of = lru_cache(1024)(shingle_set)  # the pairs of a group name the same texts again and again
@@ -128,7 +134,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             a, b, of_a, of_b = values
             first, second = set_of(of_a), set_of(of_b)
             common = len(np.intersect1d(first, second, assume_unique=True))
-            if 100 * common >= MIN_SIMILARITY_PERCENT * (len(first) + len(second) - common):
+            if 100 * common >= percent * (len(first) + len(second) - common):
                 yield a, b
         return row
 
@@ -150,12 +156,14 @@ def _central_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return central, pairs
 
 
-def _remaining_pairs(members: DataFrame, central: DataFrame, components: DataFrame, classes: DataFrame) -> DataFrame:
+def _remaining_pairs(members: DataFrame, central: DataFrame, components: DataFrame, classes: DataFrame,
+                     percent: int) -> DataFrame:
     """Pairs within a bucket, over different components, whose minima agree in enough places.
 
     One side of each pair lies outside the component of the bucket's central
     document. Buckets of one component are done and drop out.
     """
+    enough = least_agreeing(percent)
     found = components.toDF("doc_id", "found")
     placed = members.join(found, "doc_id", "left").withColumn("component", F.coalesce("found", "doc_id")).drop("found")
     middle = central.join(found.toDF("central", "found"), "central", "left") \
@@ -179,7 +187,7 @@ def _remaining_pairs(members: DataFrame, central: DataFrame, components: DataFra
         for at in np.flatnonzero(asks):
             others = np.flatnonzero(~asks & (components != components[at]))
             equal = signatures[others] == signatures[at]
-            near = equal.sum(axis=1) >= MIN_AGREEING
+            near = equal.sum(axis=1) >= enough
             if near.any():
                 # a pair that meets in several bands is returned by the first
                 band = int(np.flatnonzero(buckets(signatures[at]) == bucket)[0])
@@ -191,9 +199,13 @@ def _remaining_pairs(members: DataFrame, central: DataFrame, components: DataFra
     return asking.unionByName(asked).groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long").distinct()
 
 
-def near_duplicate_components(documents: DataFrame) -> DataFrame:
+def near_duplicate_components(documents: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id (the smallest doc_id reachable, its own included)
-    and kept (whether it is that one) for every document."""
+    and kept (whether it is that one) for every document.
+
+    ``percent`` is the similarity from which two documents are linked. The bands are laid out for 80 and
+    more; below that, more links are missed.
+    """
     sketches = materialise(sketch_documents(documents), "sketches")
     classes = materialise(
         sketches.where("set_key is not null").groupBy("set_key")
@@ -206,10 +218,10 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
                         .join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "texts")
     central, pairs = _central_pairs(members)
     central = materialise(central, "central")
-    links = materialise(_confirmed(_agreeing(pairs, classes), texts), "links")
+    links = materialise(_confirmed(_agreeing(pairs, classes, percent), texts, percent), "links")
     components = connected_components(links)
-    rest = materialise(_remaining_pairs(members, central, components, classes), "pairs")
-    rest = materialise(_confirmed(rest, texts), "links")
+    rest = materialise(_remaining_pairs(members, central, components, classes, percent), "pairs")
+    rest = materialise(_confirmed(rest, texts, percent), "links")
     components = connected_components(links.unionByName(rest))
     by_set = classes.join(components, classes.doc_id == components.node, "left") \
         .select("set_key", F.coalesce("component", "doc_id").alias("component"))
@@ -218,7 +230,7 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """The rows of a table, in its own columns, less those that copy a document with a smaller doc_id."""
-    copies = near_duplicate_components(documents).where("not kept").select("doc_id").distinct().hint("merge")
+    copies = near_duplicate_components(documents, percent).where("not kept").select("doc_id").distinct().hint("merge")
     return documents.join(copies, "doc_id", "left_anti").select(documents.columns)

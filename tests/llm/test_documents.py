@@ -80,7 +80,7 @@ def test_ablation_counts(odd):
     assert sum(r.only_this_rule for r in found.values()) <= ledger.where("failures != 0").count()
 
 
-def _components(texts: dict[int, str | None]) -> dict[int, int]:
+def _components(texts: dict[int, str | None], percent: int) -> dict[int, int]:
     """Smallest linked doc_id by comparing all pairs."""
     sets = {}
     for doc_id, text in texts.items():
@@ -93,12 +93,13 @@ def _components(texts: dict[int, str | None]) -> dict[int, int]:
         for a in texts:
             for b in texts:
                 common = len(sets[a] & sets[b])
-                if common and 100 * common >= 85 * len(sets[a] | sets[b]) and least[a] < least[b]:
+                if common and 100 * common >= percent * len(sets[a] | sets[b]) and least[a] < least[b]:
                     least[b], changed = least[a], True
     return least
 
 
-def test_copies_match_all_pairs(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_copies_match_all_pairs(spark, percent):
     draw = random.Random(3)
     texts: dict[int, str | None] = {}
     for group in range(6):
@@ -109,8 +110,8 @@ def test_copies_match_all_pairs(spark):
                 own[at] = "changed" + str(draw.randrange(99))
             texts[len(texts) * 7 % 101] = " ".join(own)
     texts |= {200: None, 201: "", 202: "Just  three words", 203: "just three\nWORDS"}
-    found = near_duplicates.near_duplicate_components(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
-    assert {r.doc_id: r.component_id for r in found.collect()} == _components(texts)
+    found = near_duplicates.near_duplicate_components(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), percent)
+    assert {r.doc_id: r.component_id for r in found.collect()} == _components(texts, percent)
     assert found.where("kept != (doc_id = component_id)").count() == 0
 
 
