@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.llm import jobs, line_quality, near_duplicates, packing, rule_ledger
 from starloom.llm.rows import materialise
 
+#: Share of common five-word runs from which one of two documents is enough to train on.
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the current rule policy."""
@@ -26,7 +29,7 @@ def quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, NEAR_DUPLICATE_PERCENT)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
