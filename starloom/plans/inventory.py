@@ -15,7 +15,7 @@ adaptive execution splits. No aggregation ever collects a product's lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.codes import code_equals, code_key, int_code
@@ -61,6 +61,27 @@ def fact_stock_movements(movement_lines: DataFrame, notes: DataFrame, products:
         F.col("Y10079").alias("CantidadKardex"))
 
 
+def stock_card_balance(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
+    """Every movement line of a product with the product's balance after it, in order of time and line id.
+
+    Inbound quantities count up, outbound ones down, anything else as 0. A product may hold a large share of
+    all lines, so running sums are taken within each of its days, on top of the balance that
+    the day opens with.
+    """
+    direction = notes.select("IdCabGuia", code_key("Y10004").alias("direction"))
+    signed = F.when(F.col("direction") == "I", F.col("Y10079")).when(F.col("direction") == "S", -F.col("Y10079"))
+    lines = movement_lines.where(F.col("Y10001").isNotNull()).join(direction, "IdCabGuia", "left").select(
+        "IdDetGuia", "Y10001", "FCHMOV", F.coalesce(signed, F.lit(0)).cast("decimal(18,2)").alias("movement"),
+        code_key("Y10001").alias("product"), F.to_date("FCHMOV").alias("day"))
+    earlier_days = Window.partitionBy("product").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = lines.groupBy("product", "day").agg(F.sum("movement").alias("moved")) \
+        .select("product", "day", F.sum("moved").over(earlier_days).alias("opening"))
+    so_far = F.sum("movement").over(Window.partitionBy("product", "day").orderBy("FCHMOV", "IdDetGuia"))
+    return lines.withColumn("so_far", so_far).join(opening, ["product", "day"], "left").select(
+        "IdDetGuia", "Y10001", "FCHMOV", "movement",
+        (F.coalesce("opening", F.lit(0)) + F.col("so_far")).cast("decimal(28,2)").alias("balance"))
+
+
 def note_reason_labels(notes: DataFrame, codes: DataFrame) -> DataFrame:
     """Each note with the label of its reason among active codes of its direction's class."""
     labels = _reason_codes(codes, active_only=True)

@@ -219,6 +219,13 @@ def requisition_lines_without_po(spark: SparkSession, source_dir: str) -> DataFr
     return purchasing.requisition_lines_without_po(erp.comaproreqdet, erp.de20)
 
 
+def supplier_lead_times(spark: SparkSession, source_dir: str,
+                        as_of: dt.date | str = PURCHASES_AS_OF) -> DataFrame:
+    erp = ErpExtract(spark, source_dir)
+    return purchasing.supplier_lead_times(erp.almpedidocab, erp.comaproreqcab, erp.comaproreqdet, erp.niveles,
+                                          erp.ca20, erp.de20, erp.ca10, erp.de10, erp.ma02, as_of)
+
+
 def step_max_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per requisition line, the largest approver, status and step time, independently."""
     steps = ErpExtract(spark, source_dir).niveles
@@ -246,6 +253,11 @@ def header_latest_step(spark: SparkSession, source_dir: str) -> DataFrame:
 # Inventory building blocks
 # --------------------------------------------------------------------------
 
+def stock_card_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    erp = ErpExtract(spark, source_dir)
+    return inventory.stock_card_balance(erp.de10, erp.ca10)
+
+
 def note_reason_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     erp = ErpExtract(spark, source_dir)
     return inventory.note_reason_labels(erp.ca10, erp.ma00)

@@ -288,6 +288,13 @@ def purchase_line_values(lines: DataFrame, po_lines: DataFrame) -> DataFrame:
                         F.col("pol_Y20005").alias("po_line"), *_line_value_columns())
 
 
+def _with_supplier(pairs: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Attach the supplier id by the order's tax id, else the line's."""
+    supp = suppliers.select(code_key("Y02011").alias("supplier_key"), F.col("cod_prov").alias("IdDimProveedor"))
+    supplier_code = code_key(F.coalesce(F.col("po_Y20011"), F.col("SEQPROVEEDOR")))
+    return pairs.join(supp, supplier_code == supp["supplier_key"], "left")
+
+
 def _key_lookups(pairs: DataFrame, products: DataFrame, suppliers: DataFrame,
                  codes: DataFrame) -> DataFrame:
     """Attach product, supplier and currency ids through their fallback codes.
@@ -295,17 +302,13 @@ def _key_lookups(pairs: DataFrame, products: DataFrame, suppliers: DataFrame,
     Each lookup is optional and an unmatched first choice does not fall back.
     """
     prod = products.select(code_key("Y04001").alias("product_key"), F.col("SEQMA04").alias("IdDimProducto"))
-    supp = suppliers.select(code_key("Y02011").alias("supplier_key"), F.col("cod_prov").alias("IdDimProveedor"))
     curr = (code_class(codes, CURRENCY_CLASS)
             .select(int_code("codigo").alias("currency_code"), F.col("SEQMA00").alias("IdDimMoneda"))
             .where(F.col("currency_code").isNotNull()))
     product_code = code_key(F.coalesce(F.col("pol_Y20001"), F.col("SEQPRODUCTO")))
-    supplier_code = code_key(F.coalesce(F.col("po_Y20011"), F.col("SEQPROVEEDOR")))
     currency = F.coalesce(blank_to_null_code(F.col("po_Y20055")),
                           F.col("MONEDA").cast("string"), F.lit("0")).try_cast("int")
-    return (pairs
-            .join(prod, product_code == prod["product_key"], "left")
-            .join(supp, supplier_code == supp["supplier_key"], "left")
+    return (_with_supplier(pairs.join(prod, product_code == prod["product_key"], "left"), suppliers)
             .join(curr, currency == curr["currency_code"], "left"))
 
 
@@ -367,49 +370,57 @@ FACT_PURCHASES_SCHEMA = (
     "TipoCambio decimal(18,4), Igv decimal(18,2)")
 
 
-def fact_purchases(requests: DataFrame, headers: DataFrame, lines: DataFrame, steps: DataFrame,
-                   po_headers: DataFrame, po_lines: DataFrame, notes: DataFrame,
-                   movement_lines: DataFrame, rates: DataFrame, products: DataFrame,
-                   suppliers: DataFrame, codes: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """The purchasing fact as of ``as_of`` (see the module docstring).
-
-    Order lines enter with their received quantity already repaired.
-    """
-    as_of = as_date(as_of)
+def _scoped_pairs(requests: DataFrame, headers: DataFrame, lines: DataFrame, steps: DataFrame,
+                  po_headers: DataFrame, po_lines: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Requisition lines in scope at their current step, each with its order lines or once without."""
     req = scoped_requests(requests, as_of).select(
         "SEQPEDCAB", F.col("FCHEDIT").alias("req_FCHEDIT"), "SITEIDORIG", "IDUSER", "NROREQUISION")
     hdr = headers.select([F.col(c).alias("hdr_" + c) for c in headers.columns])
     step = steps.select("SEQAPRODET", "codnivel", F.col("usuario").alias("step_usuario"),
                         F.col("Estado").alias("step_Estado"))
-
     # Filtered inner joins first: scoped requests -> headers -> lines -> current step.
     scoped = (req.join(hdr, req["SEQPEDCAB"] == hdr["hdr_SEQPEDCAB"])
               .join(lines.select(*_LINE_COLS), F.col("hdr_SEQAPROCAB") == F.col("SEQAPROCAB"))
               .join(step, ["SEQAPRODET", "codnivel"]))
-
-    repaired = repaired_po_lines(po_lines, po_headers, movement_lines, notes)
-    pol = repaired.select([F.col(c).alias("pol_" + c) for c in repaired.columns])
+    pol = po_lines.select([F.col(c).alias("pol_" + c) for c in po_lines.columns])
     po = po_headers.select([F.col(c).alias("po_" + c) for c in po_headers.columns])
-    with_orders = (scoped.join(pol, F.col("SEQAPRODET") == F.col("pol_SEQAPRODET"), "left")
-                   .join(po, (F.col("hdr_SEQAPROCAB") == po["po_SEQAPROCAB"])
-                         & (F.col("pol_id_oc") == po["po_Y20005"]), "left"))
+    return (scoped.join(pol, F.col("SEQAPRODET") == F.col("pol_SEQAPRODET"), "left")
+            .join(po, (F.col("hdr_SEQAPROCAB") == po["po_SEQAPROCAB"])
+                  & (F.col("pol_id_oc") == po["po_Y20005"]), "left"))
+
 
+def _with_first_receipt(pairs: DataFrame, movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
+    receipts = purchase_first_receipt(movement_lines, notes)
+    return pairs.join(receipts, F.coalesce(F.col("pol_Y20005"), F.col("SEQAPRODET")) == receipts["receipt_key"], "left")
+
+
+def _request_and_delivery_columns() -> list[Column]:
+    return [F.to_date("req_FCHEDIT").alias("FechaRequerimiento"),
+            F.to_date(F.coalesce(F.col("pol_FCHENTREGA"), F.col("FCHENTREGA"))).alias("FechaEntregaItem"),
+            F.col("FechaIngresoAlmacen")]
+
+
+def fact_purchases(requests: DataFrame, headers: DataFrame, lines: DataFrame, steps: DataFrame,
+                   po_headers: DataFrame, po_lines: DataFrame, notes: DataFrame,
+                   movement_lines: DataFrame, rates: DataFrame, products: DataFrame,
+                   suppliers: DataFrame, codes: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """The purchasing fact as of ``as_of`` (see the module docstring).
+
+    Order lines enter with their received quantity already repaired.
+    """
+    repaired = repaired_po_lines(po_lines, po_headers, movement_lines, notes)
+    with_orders = _scoped_pairs(requests, headers, lines, steps, po_headers, repaired, as_date(as_of))
     inbox = purchase_inbox_dates(steps)
     day_rates = rates.select(F.to_date("Y50006").alias("rate_day"), F.col("Y50C66").alias("rate"))
-    receipts = purchase_first_receipt(movement_lines, notes)
     quote_day = F.to_date(F.coalesce(F.col("hdr_FCHCOTIZA"), F.col("hdr_FCHEDIT")))
-    receipt_key = F.coalesce(F.col("pol_Y20005"), F.col("SEQAPRODET"))
 
-    full = (_key_lookups(with_orders, products, suppliers, codes)
-            .join(inbox, "SEQAPRODET", "left")
-            .join(day_rates, quote_day == day_rates["rate_day"], "left")
-            .join(receipts, receipt_key == receipts["receipt_key"], "left"))
+    full = _with_first_receipt(_key_lookups(with_orders, products, suppliers, codes)
+                               .join(inbox, "SEQAPRODET", "left")
+                               .join(day_rates, quote_day == day_rates["rate_day"], "left"), movement_lines, notes)
 
     out = full.select(
         F.col("SEQAPRODET").alias("IdFactCompras"),
-        F.to_date("req_FCHEDIT").alias("FechaRequerimiento"),
-        F.to_date(F.coalesce(F.col("pol_FCHENTREGA"), F.col("FCHENTREGA"))).alias("FechaEntregaItem"),
-        F.col("FechaIngresoAlmacen"),
+        *_request_and_delivery_columns(),
         *_inbox_window_columns(),
         *_order_attribute_columns(),
         *_line_value_columns(),
@@ -428,3 +439,24 @@ def fact_purchases(requests: DataFrame, headers: DataFrame, lines: DataFrame, st
         F.col("rate").cast(AMT).alias("TipoCambio"),
     ).select(*StructType.fromDDL(FACT_PURCHASES_SCHEMA).names)
     return clean_string_columns(out)
+
+
+def supplier_lead_times(requests: DataFrame, headers: DataFrame, lines: DataFrame, steps: DataFrame,
+                        po_headers: DataFrame, po_lines: DataFrame, notes: DataFrame,
+                        movement_lines: DataFrame, suppliers: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """How fast and how punctually each supplier delivers the purchasing fact's lines.
+
+    Counts the pairs of requisition and order line behind the fact, so exchange rates and
+    other lookups repeat none. Pairs without a known supplier form one row with a NULL id. A mean
+    covers the pairs that have both of its dates.
+    """
+    pairs = _with_supplier(_scoped_pairs(requests, headers, lines, steps, po_headers, po_lines, as_of), suppliers)
+    dated = _with_first_receipt(pairs, movement_lines, notes).select(
+        "IdDimProveedor", *_request_and_delivery_columns(), *_order_attribute_columns())
+    return dated.groupBy("IdDimProveedor").agg(
+        F.count("*").alias("lines"),
+        F.count("FechaOrdenCompra").alias("ordered_lines"),
+        F.count("FechaIngresoAlmacen").alias("received_lines"),
+        F.count_if(F.col("FechaIngresoAlmacen") > F.col("FechaEntregaItem")).alias("late_lines"),
+        F.avg(F.datediff("FechaOrdenCompra", "FechaRequerimiento")).alias("days_to_order"),
+        F.avg(F.datediff("FechaIngresoAlmacen", "FechaOrdenCompra")).alias("days_to_receipt"))
