@@ -13,6 +13,8 @@ KNOWN_PARTS = 800_000
 #: A byte-level tokenizer never merges over a space that a visible character
 #: follows, so what lies between such places can be encoded by itself.
 _PART_START = re.compile(r" (?=\S)")
+#: A single line end stands alone, too.
+_LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 #: How byte-level vocabularies spell bytes: visible Latin-1 characters stand for themselves, the others
 #: for characters from 256 on, in order.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -41,10 +43,9 @@ class ByteEncoder(dict):
     def __missing__(self, part: str) -> bytes:
         if len(self) >= KNOWN_PARTS:
             self.clear()
-        line = part.find("\n", 1)
-        if 0 < line < len(part) - 1 and not part[line - 1].isspace() and not part[line + 1].isspace():
-            # a single line end stands alone; what spans it is rarely seen twice, so only its sides are remembered
-            return self[part[:line]] + self[part[line:]]
+        first, *lines = _LINE_END.split(part)
+        if lines:  # what spans a line end is rarely seen twice, so only its sides are remembered
+            return b"".join([self[first], *(self[f"\n{line}"] for line in lines)])
         start, word = ("\n", part[1:]) if part[0] == "\n" else (" ", part)
         if word.isalpha():  # one word, which the tokenizer would hand to its model undivided
             ids = self._mark["\n"] + self._word(word) if start == "\n" else self._word(f" {word}")

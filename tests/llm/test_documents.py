@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm import (jobs, letter_vectors, line_quality, near_duplicates, packing, piece_tokens, rule_ledger,
+from starloom.llm import (byte_tokens, jobs, letter_vectors, line_quality, near_duplicates, packing, piece_tokens, rule_ledger,
                           subword_toxicity, token_files)
 from starloom.session import new_scratch_path
 
@@ -156,6 +156,16 @@ def test_token_files_hold_the_tokenizers_ids(spark, odd):
     assert first.sequence(0)[0].tolist() == first.tokens(0, 16).tolist()
 
 
+def test_many_short_lines_match_the_library():
+    from tokenizers import Tokenizer
+    path = jobs.tokenizer_file(jobs.BYTE_TOKENIZER)
+    library = Tokenizer.from_file(path)
+    draw = random.Random(6)
+    for lines in (["word"] * 5000, ["12.5"] * 5000, ["\u8a9e\u6587"] * 5000, [draw.choice(["a", "b,", "", " ", "7", "c d", "\t"]) for _ in range(5000)]):
+        text = "A heading\n" + "\n".join(lines)
+        assert byte_tokens.ByteEncoder(path).ids(text, 0).tolist() == [*library.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_pieces_match_the_library():
     codec = piece_tokens.PieceCodec(jobs.tokenizer_file(jobs.PIECE_MODEL))
     draw = random.Random(4)
