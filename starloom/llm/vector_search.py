@@ -9,7 +9,10 @@ hold, over all tables, is ranked by the exact cosine.
 The number of projections follows from the number of vectors, so that a cell's content
 stays about the same. How many cells a query visits is fitted on a bounded sample, in which the
 true neighbours are known. Vectors without structure have near neighbours almost
-everywhere; the fit then visits most cells.
+everywhere; the fit then visits most cells, and takes fewer projections, with larger cells, where
+too many neighbours would lie beyond the cells next to the query's own.
+
+A query that finds fewer than five vectors this way is ranked against all of them.
 
 Equal vectors are held once with their smallest ids, which loses no answer. Vectors that are null,
 empty or zero, or hold a null or non-finite component, take no part, nor do those whose length differs
@@ -74,21 +77,26 @@ class CellTables:
 
 def fit_tables(sample: np.ndarray, vectors: int, seed: int = 7) -> CellTables:
     """Tables for so many vectors, visiting enough cells to find the neighbours within the sample."""
-    k = int(np.clip(round(np.log(max(vectors, 1) / CELL_VECTORS) / np.log(4)), 1, MOST_PROJECTIONS))
-    random = np.random.default_rng(seed)
-    tables = CellTables(random.normal(size=(TABLES, sample.shape[1], k)), random.uniform(0, WIDTH, (TABLES, k)), 3**k)
+    most = int(np.clip(round(np.log(max(vectors, 1) / CELL_VECTORS) / np.log(4)), 1, MOST_PROJECTIONS))
     units = sample / np.linalg.norm(sample, axis=1, keepdims=True)
     queries = units[:SAMPLE_QUERIES]
     cosines = queries @ units.T
     np.fill_diagonal(cosines, -2)
     near = np.argsort(-cosines, axis=1)[:, :min(NEAREST, len(sample) - 1)]
-    if not near.size:
-        return tables
-    own, probes = tables.cells(units), tables.probes(queries)
-    # at which visit each true neighbour turns up, in the table where that is soonest
-    found = own[:, near][:, :, :, None] == probes[:, :, None, :]
-    visit = np.where(found.any(axis=3), found.argmax(axis=3), 3**k - 1).min(axis=0)
-    return CellTables(tables.projections, tables.shifts, int(np.quantile(visit, SAMPLE_RECALL)) + 1)
+    for k in range(most, -1, -1):  # without projections one cell holds all vectors
+        random = np.random.default_rng(seed)
+        tables = CellTables(random.normal(size=(TABLES if k else 1, sample.shape[1], k)),
+                            random.uniform(0, WIDTH, (TABLES if k else 1, k)), 3**k)
+        if not near.size:
+            break
+        own, probes = tables.cells(units), tables.probes(queries)
+        # at which visit each true neighbour turns up, in the table where that is soonest; 3**k: at none
+        found = own[:, near][:, :, :, None] == probes[:, :, None, :]
+        visit = np.where(found.any(axis=3), found.argmax(axis=3), 3**k).min(axis=0)
+        last = int(np.quantile(visit, SAMPLE_RECALL, method="inverted_cdf"))
+        if last < 3**k:
+            return CellTables(tables.projections, tables.shifts, last + 1)
+    return tables
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -143,8 +151,30 @@ def _rank_block(group: pa.Table) -> pa.Table:
                     names=["query_id", "vec_id", "score"])
 
 
+def _ranked(held: DataFrame, asking: DataFrame) -> DataFrame:
+    """The nearest vectors of each query in each block of its cells.
+
+    Both sides have the cell's number of blocks of vectors (parts) and of queries (ask_parts).
+    """
+    one = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sides = [held.withColumn("i", one("embedding", "parts")).withColumn("j", every("ask_parts")),
+             asking.withColumn("j", one("query_id", "ask_parts")).withColumn("i", every("parts"))]
+    return sides[0].withColumn("query_id", F.lit(None).cast("long")).unionByName(sides[1], allowMissingColumns=True) \
+        .select("cell", "i", "j", "query_id", "ids", "embedding").groupBy("cell", "i", "j") \
+        .applyInArrow(_rank_block, "query_id long, vec_id long, score double")
+
+
+def _best(found: DataFrame) -> DataFrame:
+    """The nearest vectors of each query over all that was found."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")) \
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= NEAREST) \
+        .select("query_id", "rank", "vec_id", "score")
+
+
 def nearest_vectors(embeddings: DataFrame, is_query: Column) -> DataFrame:
-    """query_id, rank, vec_id and score: up to five nearest vectors found for each query.
+    """query_id, rank, vec_id and score: the five nearest vectors found for each query, or all if there are fewer.
 
     ``is_query`` selects the rows that ask; every other row than the query's own is a candidate. Score is the
     cosine of the original vectors; among equals the smaller id comes first.
@@ -154,21 +184,17 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column) -> DataFrame:
     sample = held.orderBy(F.xxhash64("embedding")).limit(SAMPLE_VECTORS).select("embedding").toPandas()
     if sample.empty:
         return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    tables = fit_tables(np.stack(sample.embedding), held.count())
-    queries = vectors.where(is_query).distinct()
+    number = held.count()
+    tables = fit_tables(np.stack(sample.embedding), number)
+    queries = vectors.where(is_query).distinct().select(F.col("vec_id").alias("query_id"), "embedding")
     indexed = _in_cells(held.select("ids", "embedding"), tables, "ids array<long>", probing=False)
-    asking = _in_cells(queries.select(F.col("vec_id").alias("query_id"), "embedding"), tables, "query_id long", probing=True)
+    asking = _in_cells(queries, tables, "query_id long", probing=True)
     indexed, asking = materialise(indexed, "cells"), materialise(asking, "cells")
     blocks = lambda frame, name: frame.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     sizes = blocks(indexed, "parts").join(blocks(asking, "ask_parts"), "cell")
-    one = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    sides = [indexed.join(sizes, "cell").withColumn("i", one("embedding", "parts")).withColumn("j", every("ask_parts")),
-             asking.join(sizes, "cell").withColumn("j", one("query_id", "ask_parts")).withColumn("i", every("parts"))]
-    found = sides[0].withColumn("query_id", F.lit(None).cast("long")).unionByName(sides[1], allowMissingColumns=True) \
-        .select("cell", "i", "j", "query_id", "ids", "embedding").groupBy("cell", "i", "j") \
-        .applyInArrow(_rank_block, "query_id long, vec_id long, score double")
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= NEAREST) \
-        .select("query_id", "rank", "vec_id", "score")
+    best = materialise(_best(_ranked(indexed.join(sizes, "cell"), asking.join(sizes, "cell"))), "nearest")
+    lonely = materialise(queries.join(best.where(F.col("rank") == NEAREST), "query_id", "left_anti"), "queries")
+    if asks := lonely.count():
+        whole = {"cell": F.lit(0), "parts": F.lit(-(-number // BLOCK)), "ask_parts": F.lit(-(-asks // BLOCK))}
+        best = _best(best.drop("rank").unionByName(_ranked(held.withColumns(whole), lonely.withColumns(whole))))
+    return best

@@ -30,6 +30,28 @@ def test_recall_and_order(spark):
     assert found[found.query_id == 50].sort_values("rank").vec_id.tolist() == [100, 101, 102, 103, 104]
 
 
+def test_visited_cells_reach_the_neighbours_of_many_vectors():
+    units = np.random.default_rng(3).normal(size=(4000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    tables, queries = vector_search.fit_tables(units, 1_700_000), units[-300:]
+    cosines = queries @ units.T
+    cosines[np.arange(300), np.arange(3700, 4000)] = -2
+    near = np.argsort(-cosines, axis=1)[:, :5]
+    reached = (tables.cells(units)[:, near][..., None] == tables.probes(queries)[:, :, None]).any(axis=(0, 3))
+    assert reached.mean() >= 0.9
+
+
+def test_query_far_from_all_others(spark):
+    vectors = np.random.default_rng(4).normal(scale=0.001, size=(3000, 16))
+    vectors[:, 0] += 1
+    vectors[7, [0, 4]] = -1, 1  # no other vector lies in its cells
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(table, F.col("vec_id").isin(7, 8)).orderBy("query_id", "rank").collect()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert [r.vec_id for r in found if r.query_id == 7] == np.argsort(-(units @ units[7]))[1:6].tolist()
+    assert [r["rank"] for r in found] == [1, 2, 3, 4, 5] * 2
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<float>")
     assert [r.vec_id for r in vector_search.nearest_vectors(table, F.col("vec_id") == 0).collect()] == [1]
