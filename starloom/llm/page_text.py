@@ -16,6 +16,7 @@ from __future__ import annotations
 import html as references
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,31 @@ _ASIDE_NAMES = re.compile(
     r"(?:$|[\s_-])", re.I)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _ARTICLE = frozenset(["article", "main"])
+#: What an element may hold: the main element, an article or headline, or parts of a page's frame.
+_MAIN, _HEADLINE, _FRAME = 1, 2, 4
+
+
+class _Tree:
+    """Numbered elements of a page, each with its parent; 0 stands for the page itself."""
+
+    def __init__(self) -> None:
+        self.parents, self.holds = [0], [0]
+
+    def add(self, parent: int) -> int:
+        self.parents.append(parent)
+        self.holds.append(0)
+        return len(self.parents) - 1
+
+    def upwards(self) -> Iterator[tuple[int, int]]:
+        """Every element and its parent, after all that it holds."""
+        return ((at, self.parents[at]) for at in range(len(self.parents) - 1, 0, -1))
+
+
+class _Open(NamedTuple):
+    name: str
+    aside: bool  # in side matter by its tag
+    article: bool
+    named: int  # the innermost element named like side matter
 
 
 def page_lines(page: str) -> tuple[list[str], list[bool]]:
@@ -51,17 +77,18 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
 
     Lines of side matter are empty.
     """
-    lines, inside, held = [], [], []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, in side matter, in the article
+    lines: list[tuple[str, _Open]] = []
+    held: list[str] = []
+    outside = _Open("", False, False, 0)
+    open_tags: list[_Open] = []
+    named = _Tree()
     at = 0
 
     def end_line() -> None:
-        aside, article = open_tags[-1][1:] if open_tags else (False, False)
         text = " ".join(references.unescape("".join(held)).split())
         held.clear()
         if text:
-            lines.append("" if aside else text)
-            inside.append(article)
+            lines.append((text, open_tags[-1] if open_tags else outside))
 
     for token in _TOKEN.finditer(page):
         held.append(page[at:token.start()])
@@ -70,8 +97,9 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
         if name not in _BLOCKS and name not in _ASIDE:
             if name and name not in _VOID and not closing and attributes and _is_aside(attributes):
                 end_line()
-                open_tags.append((name, True, bool(open_tags) and open_tags[-1][2]))
-            elif closing and any(tag[0] == name for tag in open_tags):
+                around = open_tags[-1] if open_tags else outside
+                open_tags.append(around._replace(name=name, named=named.add(around.named)))
+            elif closing and any(tag.name == name for tag in open_tags):
                 end_line()
                 _close(open_tags, name)
             continue
@@ -79,27 +107,66 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
         if closing:
             _close(open_tags, name)
         elif name not in _VOID:
-            if name == "p" and open_tags and open_tags[-1][0] == "p":
+            if name == "p" and open_tags and open_tags[-1].name == "p":
                 open_tags.pop()
-            _, aside, article = open_tags[-1] if open_tags else ("", False, False)
-            is_article = name in _ARTICLE
+            around = open_tags[-1] if open_tags else outside
+            is_article, is_named = name in _ARTICLE, bool(attributes) and _is_aside(attributes)
+            if not around.aside:
+                named.holds[around.named] |= _landmark(name, is_named, around.article)
             # a page's own header and footer are side matter, an article's header holds its headline
-            own_aside = (name in _ASIDE and not (name == "header" and article)) or \
-                (not is_article and name not in ("body", "html") and bool(attributes) and _is_aside(attributes))
-            open_tags.append((name, aside or own_aside, article or is_article))
+            aside = around.aside or (name in _ASIDE and not (name == "header" and around.article))
+            by_name = is_named and not is_article and name not in ("body", "html")
+            open_tags.append(_Open(name, aside, around.article or is_article,
+                                   named.add(around.named) if by_name else around.named))
+            if by_name and around.article:
+                named.holds[-1] |= _FRAME
     held.append(page[at:])
     end_line()
-    return lines, inside
+    aside_names = _side_matter(named, lines)
+    return ["" if tag.aside or aside_names[tag.named] else text for text, tag in lines], [tag.article for _, tag in lines]
+
+
+def _landmark(name: str, is_named: bool, in_article: bool) -> int:
+    """What an element says about those around it. Articles within an article are mostly comments."""
+    if name == "h1" or name in _ARTICLE and not is_named and not in_article:
+        return _MAIN if name == "main" else _HEADLINE
+    return _FRAME if name in ("nav", "header", "footer", "aside") else 0
+
+
+def _side_matter(named: _Tree, lines: list[tuple[str, _Open]]) -> list[bool]:
+    """Which of the elements named like side matter are that.
+
+    A wrapper may be named after the sidebar beside the article ("has-sidebar"). One that holds the main element,
+    or the article or headline with most of the text, is none. Where that leaves no text, so is one that
+    holds most of it and a page's frame, or lies in the article.
+    """
+    own = [0] * len(named.parents)
+    for text, tag in lines:
+        if not tag.aside:
+            own[tag.named] += len(text)
+    for at, parent in named.upwards():
+        named.holds[parent] |= named.holds[at]
+    for signs in (_MAIN | _HEADLINE, _FRAME):
+        sums = [size if not at or named.holds[at] & signs else 0 for at, size in enumerate(own)]
+        for at, parent in named.upwards():
+            sums[parent] += sums[at]
+        if sums[0]:
+            break
+    aside = [False]
+    for at in range(1, len(own)):
+        wraps = named.holds[at] & signs and (named.holds[at] & _MAIN or 2 * sums[at] > sums[0])
+        aside.append(aside[named.parents[at]] or not wraps)
+    return aside
 
 
 def _is_aside(attributes: str) -> bool:
     return any(_ASIDE_NAMES.search(" ".join(filter(None, found))) for found in _NAMED.findall(attributes))
 
 
-def _close(open_tags: list[tuple[str, bool, bool]], name: str) -> None:
+def _close(open_tags: list[_Open], name: str) -> None:
     """Close the innermost element of a name and all that was left open in it."""
     for at in range(len(open_tags) - 1, -1, -1):
-        if open_tags[at][0] == name:
+        if open_tags[at].name == name:
             del open_tags[at:]
             return
 

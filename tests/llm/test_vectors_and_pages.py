@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm import page_text, vector_search
@@ -71,6 +72,24 @@ def test_page_without_marked_article():
     assert page_text.main_text(page) == "Title Some text More"
 
 
+@pytest.mark.parametrize("page", [
+    '<body><div class="content-sidebar-wrap"><main><p>One<p>Two</main><div class="sidebar">Links and more links</div></div>',
+    '<div class="site has-sidebar"><nav>Home</nav><article><p>One<p>Two</article><div class="related"><article>x</article></div></div>',
+    '<div class="site has-sidebar"><div><h1>One</h1><p>Two</div><div class="comments"><p>First!<p>Second!</div></div>',
+    '<div class="site has-sidebar"><header>Site</header><div><p>One<p>Two</div><aside>Links</aside></div>',
+    '<article><div class="widget"><p>One<p>Two</div></article>',
+])
+def test_wrapper_named_after_side_matter(page):
+    assert page_text.main_text(page) == "One Two"
+
+
+def test_side_matter_with_articles_stays_out():
+    page = """<body><div><h1>Title</h1><p>Some text of the page</div><div id="comments"><article class="comment-body">
+        <p>A long comment, much longer than the text of the page</article></div><div class="cookie-consent">We use cookies</div>"""
+    assert page_text.main_text(page) == "Title Some text of the page"
+    assert page_text.main_text('<div class="cookie-consent"><p>We use cookies</p><button>Fine</button></div>') == ""
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (2, None, "", "x"), (3, "u", "plain", "x"), (4, "u", "<p <b", "x")],
                                   "page_id long, url string, html string, n_chars string")
