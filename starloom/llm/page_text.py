@@ -45,6 +45,8 @@ _ASIDE_NAMES = re.compile(
     r"(?:$|[\s_-])", re.I)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _ARTICLE = frozenset(["article", "main"])
+#: Elements that may hold several blocks of text; body and html hold the whole page.
+_BOXES = frozenset("article details dialog div fieldset main section td th".split())
 #: What an element may hold: the main element, an article or headline, or parts of a page's frame.
 _MAIN, _HEADLINE, _FRAME = 1, 2, 4
 
@@ -70,18 +72,19 @@ class _Open(NamedTuple):
     aside: bool  # in side matter by its tag
     article: bool
     named: int  # the innermost element named like side matter
+    box: int  # the innermost element that may hold several blocks of text
 
 
 def page_lines(page: str) -> tuple[list[str], list[bool]]:
     """A page's text by block element, and whether each line lies in the marked article.
 
-    Lines of side matter are empty.
+    Lines of side matter are empty. Those in the midst of a box's text are left out, so that they do not part it.
     """
     lines: list[tuple[str, _Open]] = []
     held: list[str] = []
-    outside = _Open("", False, False, 0)
+    outside = _Open("", False, False, 0, 0)
     open_tags: list[_Open] = []
-    named = _Tree()
+    named, boxes = _Tree(), _Tree()
     at = 0
 
     def end_line() -> None:
@@ -117,13 +120,14 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
             aside = around.aside or (name in _ASIDE and not (name == "header" and around.article))
             by_name = is_named and not is_article and name not in ("body", "html")
             open_tags.append(_Open(name, aside, around.article or is_article,
-                                   named.add(around.named) if by_name else around.named))
+                                   named.add(around.named) if by_name else around.named,
+                                   boxes.add(around.box) if name in _BOXES else around.box))
             if by_name and around.article:
                 named.holds[-1] |= _FRAME
     held.append(page[at:])
     end_line()
     aside_names = _side_matter(named, lines)
-    return ["" if tag.aside or aside_names[tag.named] else text for text, tag in lines], [tag.article for _, tag in lines]
+    return _without_gaps([("" if tag.aside or aside_names[tag.named] else text, tag) for text, tag in lines], boxes)
 
 
 def _landmark(name: str, is_named: bool, in_article: bool) -> int:
@@ -159,6 +163,23 @@ def _side_matter(named: _Tree, lines: list[tuple[str, _Open]]) -> list[bool]:
     return aside
 
 
+def _without_gaps(lines: list[tuple[str, _Open]], boxes: _Tree) -> tuple[list[str], list[bool]]:
+    """Texts and article marks of the lines, less empty ones between texts of one box."""
+    last = list(range(len(boxes.parents)))  # the last box within each
+    for at, parent in boxes.upwards():
+        last[parent] = max(last[parent], last[at])
+    kept: list[tuple[str, bool]] = []
+    before, texts = None, 0  # the box of the latest text, and the number of lines up to it
+    for text, tag in lines:
+        if text:
+            outer, inner = sorted((tag.box if before is None else before, tag.box))
+            if before is not None and (outer == inner or outer and inner <= last[outer]):
+                del kept[texts:]
+            before, texts = tag.box, len(kept) + 1
+        kept.append((text, tag.article))
+    return [text for text, _ in kept], [article for _, article in kept]
+
+
 def _is_aside(attributes: str) -> bool:
     return any(_ASIDE_NAMES.search(" ".join(filter(None, found))) for found in _NAMED.findall(attributes))
 

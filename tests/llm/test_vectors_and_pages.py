@@ -90,6 +90,12 @@ def test_side_matter_with_articles_stays_out():
     assert page_text.main_text('<div class="cookie-consent"><p>We use cookies</p><button>Fine</button></div>') == ""
 
 
+def test_short_lead_before_an_advert():
+    advert = '<div class="ad"><p>1</p><p>2</p><p>3</p><p>4</p></div>'
+    page = f"<body><div><p>Lead</p>{advert}<p>{'Long text ' * 9}</p>{advert}<ul><li>End</ul></div>{advert}<div>Legal</div>"
+    assert page_text.main_text(page) == f"Lead {'Long text ' * 9}End"
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (2, None, "", "x"), (3, "u", "plain", "x"), (4, "u", "<p <b", "x")],
                                   "page_id long, url string, html string, n_chars string")
