@@ -18,8 +18,8 @@ default; a component is all that links reach.
 5. Alternating large-star and small-star steps turn links into components.
 
 Defined cases: a text of one to four words has one element, all its words; a null or
-empty text has an empty set and is linked with nothing. Rows with the same doc_id count as one
-document with several texts; each row is returned.
+empty text has an empty set and is linked with nothing. Rows are told apart by a key of doc_id and text, so
+that each text of a repeated or null doc_id is judged by itself; a null doc_id comes after all others.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
@@ -84,22 +84,27 @@ def buckets(signature: np.ndarray) -> np.ndarray:
     return _mixed(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def row_key() -> Column:
+    """One number for each doc_id and text."""
+    return F.xxhash64("doc_id", F.col("text").cast("binary"))
+
+
 def sketch_documents(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_key (null for an empty set), minima and buckets per document."""
+    """key, doc_id, n_shingles, set_key (null for an empty set), minima and buckets per document."""
     def start():
         def row(values: tuple) -> Iterator[tuple]:
-            doc_id, text = values
+            key, doc_id, text = values
             shingles = shingle_set(text)
             if len(shingles):
                 signature = minima(shingles)
-                yield (doc_id, len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
+                yield (key, doc_id, len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
                        signature.tobytes(), buckets(signature).tolist())
             else:
-                yield doc_id, 0, None, None, None
+                yield key, doc_id, 0, None, None, None
         return row
 
-    return map_rows(documents.select("doc_id", F.col("text").cast("binary")),
-                    "doc_id long, n_shingles long, set_key binary, minima binary, buckets array<long>", start)
+    return map_rows(documents.select(row_key().alias("key"), "doc_id", F.col("text").cast("binary")),
+                    "key long, doc_id long, n_shingles long, set_key binary, minima binary, buckets array<long>", start)
 
 
 def least_agreeing(percent: int) -> int:
@@ -120,7 +125,7 @@ def _agreeing(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
                 yield a, b
         return row
 
-    minima_of = classes.select("doc_id", "minima")
+    minima_of = classes.select("key", "minima")
     both = pairs.join(minima_of.toDF("b", "of_b"), "b").join(minima_of.toDF("a", "of_a"), "a")
     return map_rows(both.select("a", "b", "of_a", "of_b"), "a long, b long", start)
 
@@ -147,12 +152,11 @@ def _central_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The central one shares buckets with the most documents over all bands.
     """
-    weights = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    central = members.join(weights, "doc_id").groupBy("bucket").agg(
-        F.max(F.struct("weight", (-F.col("doc_id")).alias("least"))).alias("c")) \
-        .select("bucket", (-F.col("c.least")).alias("central"))
-    pairs = members.join(central, "bucket").where("doc_id != central") \
-        .select(F.col("central").alias("a"), F.col("doc_id").alias("b")).distinct()
+    weights = members.groupBy("key").agg(F.sum("size").alias("weight"))
+    central = members.join(weights, "key").groupBy("bucket").agg(
+        F.max(F.struct("weight", "key")).alias("c")).select("bucket", F.col("c.key").alias("central"))
+    pairs = members.join(central, "bucket").where("key != central") \
+        .select(F.col("central").alias("a"), F.col("key").alias("b")).distinct()
     return central, pairs
 
 
@@ -164,24 +168,24 @@ def _remaining_pairs(members: DataFrame, central: DataFrame, components: DataFra
     document. Buckets of one component are done and drop out.
     """
     enough = least_agreeing(percent)
-    found = components.toDF("doc_id", "found")
-    placed = members.join(found, "doc_id", "left").withColumn("component", F.coalesce("found", "doc_id")).drop("found")
+    found = components.toDF("key", "found")
+    placed = members.join(found, "key", "left").withColumn("component", F.coalesce("found", "key")).drop("found")
     middle = central.join(found.toDF("central", "found"), "central", "left") \
         .select("bucket", F.coalesce("found", "central").alias("middle"))
     placed = placed.join(middle, "bucket").withColumn("asks", F.col("component") != F.col("middle"))
     mixed = placed.groupBy("bucket").agg(F.count_if("asks").alias("asking")).where("asking > 0")
-    rows = placed.join(mixed, "bucket").join(classes.select("doc_id", "minima"), "doc_id") \
-        .select("bucket", "doc_id", "component", "minima", "asks",
+    rows = placed.join(mixed, "bucket").join(classes.select("key", "minima"), "key") \
+        .select("bucket", "key", "component", "minima", "asks",
                 F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
                 F.ceil(F.col("asking") / BLOCK).cast("int").alias("ask_blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    ask_block = F.pmod(F.xxhash64("doc_id"), F.col("ask_blocks")).cast("int")
+    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+    ask_block = F.pmod(F.xxhash64("key"), F.col("ask_blocks")).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     asking = rows.where("asks").withColumns({"i": ask_block, "j": every("blocks")})
     asked = rows.withColumns({"asks": F.lit(False), "j": block}).withColumn("i", every("ask_blocks"))
 
     def compare(group: pa.Table) -> pa.Table:
-        asks, ids, components = (group[c].to_numpy() for c in ("asks", "doc_id", "component"))
+        asks, ids, components = (group[c].to_numpy() for c in ("asks", "key", "component"))
         signatures = np.frombuffer(b"".join(group["minima"].to_pylist()), np.uint16).reshape(-1, BANDS * ROWS)
         bucket, out = group["bucket"][0].as_py(), []
         for at in np.flatnonzero(asks):
@@ -199,23 +203,19 @@ def _remaining_pairs(members: DataFrame, central: DataFrame, components: DataFra
     return asking.unionByName(asked).groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long").distinct()
 
 
-def near_duplicate_components(documents: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
-    """doc_id, n_shingles, component_id (the smallest doc_id reachable, its own included)
-    and kept (whether it is that one) for every document.
-
-    ``percent`` is the similarity from which two documents are linked. The bands are laid out for 80 and
-    more; below that, more links are missed.
-    """
+def _judged(documents: DataFrame, percent: int) -> DataFrame:
+    """key, doc_id, n_shingles, component_id and kept for every document."""
     sketches = materialise(sketch_documents(documents), "sketches")
-    classes = materialise(
-        sketches.where("set_key is not null").groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "minima", "buckets")).alias("first")).select("set_key", "first.*"), "classes")
-    placed = classes.select("doc_id", F.explode("buckets").alias("bucket"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "minima", "buckets"))
+    classes = materialise(sketches.where("set_key is not null").groupBy("set_key").agg(first.alias("first"))
+                          .select("set_key", "first.*"), "classes")
+    placed = classes.select("key", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialise(placed.join(shared, "bucket"), "buckets")
-    # the ids grow with the documents, so they are not broadcast at any size
-    texts = materialise(documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-                        .join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "texts")
+    # the keys grow with the documents, so they are not broadcast at any size
+    texts = materialise(documents.select(row_key().alias("key"), F.col("text").cast("binary").alias("text"))
+                        .join(members.select("key").distinct().hint("merge"), "key", "left_semi")
+                        .dropDuplicates(["key"]), "texts")
     central, pairs = _central_pairs(members)
     central = materialise(central, "central")
     links = materialise(_confirmed(_agreeing(pairs, classes, percent), texts, percent), "links")
@@ -223,14 +223,29 @@ def near_duplicate_components(documents: DataFrame, percent: int = MIN_SIMILARIT
     rest = materialise(_remaining_pairs(members, central, components, classes, percent), "pairs")
     rest = materialise(_confirmed(rest, texts, percent), "links")
     components = connected_components(links.unionByName(rest))
-    by_set = classes.join(components, classes.doc_id == components.node, "left") \
-        .select("set_key", F.coalesce("component", "doc_id").alias("component"))
-    return sketches.select("doc_id", "n_shingles", "set_key").join(by_set, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")) \
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    # only classes with links need to look for the first document of their component
+    linked = materialise(classes.select("no_id", "doc_id", "key").join(components.toDF("key", "component"), "key"), "linked")
+    heads = linked.groupBy("component").agg(F.min(F.struct("no_id", "doc_id", "key")).alias("head"))
+    by_key = linked.select("key", "component").join(heads, "component").select("key", "head")
+    by_set = classes.join(by_key, "key", "left") \
+        .select("set_key", F.coalesce("head", F.struct("no_id", "doc_id", "key")).alias("head"))
+    return sketches.select("key", "doc_id", "n_shingles", "set_key").join(by_set, "set_key", "left").select(
+        "key", "doc_id", "n_shingles", F.when(F.col("head").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("component_id"),
+        F.coalesce(F.col("key") == F.col("head.key"), F.lit(True)).alias("kept"))
+
+
+def near_duplicate_components(documents: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
+    """doc_id, n_shingles, component_id (the smallest doc_id reachable, its own included)
+    and kept (whether it is that one) for every document.
+
+    ``percent`` is the similarity from which two documents are linked. The bands are laid out for 80 and
+    more; below that, more links are missed.
+    """
+    return _judged(documents, percent).drop("key")
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """The rows of a table, in its own columns, less those that copy a document with a smaller doc_id."""
-    copies = near_duplicate_components(documents, percent).where("not kept").select("doc_id").distinct().hint("merge")
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    copies = _judged(documents, percent).where("not kept").select("key").distinct().hint("merge")
+    rows = documents.select(row_key().alias("key"), F.struct(*documents.columns).alias("document"))
+    return rows.join(copies, "key", "left_anti").select("document.*")

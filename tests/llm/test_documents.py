@@ -115,6 +115,16 @@ def test_copies_match_all_pairs(spark, percent):
     assert found.where("kept != (doc_id = component_id)").count() == 0
 
 
+def test_copies_without_an_id(spark):
+    text = " ".join(f"word{n}" for n in range(100))
+    rows = [(None, text), (4, text), (3, text), (5, f"{text} end"), (None, "alone here"), (None, "Alone  here"), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_components(table).where("n_shingles > 90").collect()
+    assert {(r.doc_id, r.component_id, r.kept) for r in found} == {(None, 3, False), (4, 3, False), (3, 3, True), (5, 3, False)}
+    left = [tuple(r) for r in near_duplicates.drop_near_duplicates(table).collect()]
+    assert len(left) == 3 and (3, text) in left and (None, None) in left
+
+
 def test_packing_is_gapless_and_tight(odd):
     pieces = packing.pack_documents(odd, jobs.tokenizer_file(jobs.BYTE_TOKENIZER)).toPandas()
     for _, own in pieces.sort_values("offset").groupby("sequence_id"):
