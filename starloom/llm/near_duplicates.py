@@ -31,7 +31,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
@@ -245,7 +245,12 @@ def near_duplicate_components(documents: DataFrame, percent: int = MIN_SIMILARIT
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
-    """The rows of a table, in its own columns, less those that copy a document with a smaller doc_id."""
+    """The rows of a table, in its own columns, less those that copy a document with a smaller doc_id.
+
+    Of rows with the same doc_id and text one stays, unless the text is blank.
+    """
     copies = _judged(documents, percent).where("not kept").select("key").distinct().hint("merge")
     rows = documents.select(row_key().alias("key"), F.struct(*documents.columns).alias("document"))
-    return rows.join(copies, "key", "left_anti").select("document.*")
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    blank = ~F.coalesce(F.col("document.text").cast("string").rlike(r"\S"), F.lit(False))
+    return rows.join(copies, "key", "left_anti").withColumn("nth", nth).where((F.col("nth") == 1) | blank).select("document.*")

@@ -125,6 +125,12 @@ def test_copies_without_an_id(spark):
     assert len(left) == 3 and (3, text) in left and (None, None) in left
 
 
+def test_repeated_ids_are_judged_by_their_texts(spark):
+    rows = [(1, "a text that comes twice"), (2, "a text that comes twice"), (2, "another text"), (2, "another text"), (3, ""), (3, "")]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left)) == [rows[0], rows[2], rows[4], rows[5]]
+
+
 def test_packing_is_gapless_and_tight(odd):
     pieces = packing.pack_documents(odd, jobs.tokenizer_file(jobs.BYTE_TOKENIZER)).toPandas()
     for _, own in pieces.sort_values("offset").groupby("sequence_id"):
