@@ -14,7 +14,7 @@ KNOWN_PARTS = 800_000
 #: follows, so what lies between such places can be encoded by itself.
 _PART_START = re.compile(r" (?=\S)")
 #: A single line end stands alone, too.
-_LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
+_LINE_END = re.compile(r"\n(?<=\S\n)(?=\S)")
 #: How byte-level vocabularies spell bytes: visible Latin-1 characters stand for themselves, the others
 #: for characters from 256 on, in order.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -26,13 +26,14 @@ class ByteEncoder(dict):
 
     A key that begins with a line end is a part at the start of a line; before any other stands a space.
 
-    Names of special tokens in a text are ordinary text.
+    Names of special tokens in a text give those tokens, as the library does by default.
     """
 
     def __init__(self, path: str) -> None:
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._names = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile(f"({'|'.join(map(re.escape, self._names))})")
         self._model = self._tokenizer.model
         self.dtype = np.dtype("<u2") if self._tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
         self._mark = {mark: self._encode(mark) for mark in ",.\n"}
@@ -43,9 +44,9 @@ class ByteEncoder(dict):
     def __missing__(self, part: str) -> bytes:
         if len(self) >= KNOWN_PARTS:
             self.clear()
-        first, *lines = _LINE_END.split(part)
-        if lines:  # what spans a line end is rarely seen twice, so only its sides are remembered
-            return b"".join([self[first], *(self[f"\n{line}"] for line in lines)])
+        if part.find("\n", 1) > 0 and len(lines := _LINE_END.split(part)) > 1:
+            # what spans a line end is rarely seen twice, so only its sides are remembered
+            return b"".join([self[lines[0]], *[self["\n" + line] for line in lines[1:]]])
         start, word = ("\n", part[1:]) if part[0] == "\n" else (" ", part)
         if word.isalpha():  # one word, which the tokenizer would hand to its model undivided
             ids = self._mark["\n"] + self._word(word) if start == "\n" else self._word(f" {word}")
@@ -62,9 +63,13 @@ class ByteEncoder(dict):
 
     def ids(self, text: str | None, end: int) -> np.ndarray:
         """The ids of a text (null: none), then ``end``."""
-        first, *rest = _PART_START.split(text or "")
-        return np.frombuffer(b"".join([self._encode(first), *map(self.__getitem__, rest),
-                                       self.dtype.type(end).tobytes()]), self.dtype)
+        ids = []
+        text = text or ""
+        # special tokens stand between the others
+        for piece in self._special.split(text) if any(name in text for name in self._names) else [text]:
+            first, *rest = _PART_START.split(piece)
+            ids += [self._encode(first), *map(self.__getitem__, rest)]
+        return np.frombuffer(b"".join([*ids, self.dtype.type(end).tobytes()]), self.dtype)
 
 
 @cache

@@ -161,7 +161,6 @@ def test_token_files_hold_the_tokenizers_ids(spark, odd):
     path, folder = jobs.tokenizer_file(jobs.BYTE_TOKENIZER), new_scratch_path(spark, "test")
     files = token_files.write_token_files(odd, path, folder, length=16)
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     expected = {r.doc_id: [*library.encode(r.text or "", add_special_tokens=False).ids, 0] for r in odd.collect()}
     start = 0
     for row in sorted(token_files.read_token_files(files).collect(), key=lambda r: r.start):
@@ -182,6 +181,14 @@ def test_many_short_lines_match_the_library():
         assert byte_tokens.ByteEncoder(path).ids(text, 0).tolist() == [*library.encode(text, add_special_tokens=False).ids, 0]
 
 
+def test_names_of_special_tokens_match_the_library():
+    from tokenizers import Tokenizer
+    path = jobs.tokenizer_file(jobs.BYTE_TOKENIZER)
+    library, encoder = Tokenizer.from_file(path), byte_tokens.ByteEncoder(path)
+    for text in ("a <|endoftext|> b", "a  <|endoftext|>\n<|endoftext|><|endoftext|>b c", "<|endoftext|>", "x\ny<|endoftext|>, z"):
+        assert encoder.ids(text, 0).tolist() == [*library.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_pieces_match_the_library():
     codec = piece_tokens.PieceCodec(jobs.tokenizer_file(jobs.PIECE_MODEL))
     draw = random.Random(4)
