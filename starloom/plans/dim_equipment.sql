@@ -1,21 +1,8 @@
 -- In-scope pumps with type, power, brand and model labels.
-WITH wo AS (
-    SELECT SEQAPROCAB AS id_orden_trab_cab, 'OT-' || CAST(SEQAPROCAB AS VARCHAR) AS id_orden_trab_fis_cab,
-           CAST(PROCESOR % 7 AS INTEGER) AS ot_idtipoequip, SEQPEDCAB AS ot_bomba,
-           CASE WHEN SEQAPROCAB % 4 <> 0 THEN SEQAPROCAB END AS idordenfabricab_otc,
-           CAST(SEQAPROCAB % 5 AS INTEGER) AS ot_estado_general, FCHEDIT AS ot_fech_sist
-    FROM comaproreqcab),
-asset AS (
-    SELECT r.SEQPEDCAB AS idactivos, 'bomba-' || r.NROREQUISION AS codsmg,
-           CAST(r.SEQPEDCAB % 16 AS INTEGER) AS modelo, CAST(r.SEQPEDCAB % 14 AS INTEGER) AS potencia,
-           CAST(r.SEQPEDCAB % 12 AS INTEGER) AS marca, CAST(r.SEQPEDCAB % 18 AS INTEGER) AS categoria,
-           l.latest AS idordentrabajocab_a, r.SITEIDORIG AS site_destino
-    FROM almpedidocab r
-    LEFT JOIN (SELECT SEQPEDCAB, max(SEQAPROCAB) AS latest FROM comaproreqcab GROUP BY SEQPEDCAB) l
-           ON l.SEQPEDCAB = r.SEQPEDCAB),
-scope AS (
+WITH scope AS (
     SELECT wo.*, asset.*
-    FROM wo JOIN asset ON wo.ot_bomba = asset.idactivos AND asset.idordentrabajocab_a = wo.id_orden_trab_cab
+    FROM orden_trabajo_cab wo
+    JOIN activos asset ON wo.ot_bomba = asset.idactivos AND asset.idordentrabajocab_a = wo.id_orden_trab_cab
     WHERE wo.ot_fech_sist >= TIMESTAMP '2025-01-01' AND upper(rtrim(asset.site_destino)) = '001')
 SELECT s.idactivos AS IdEquipoBomba, regexp_replace(nullif(regexp_replace(upper(replace(s.codsmg, 'ß', 'SS')), '\A[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+\z', '', 'g'), ''), '[|,\\\n\r\t"\x00\x1a]', ' ', 'g') AS CodigoEquipo,
        regexp_replace(nullif(regexp_replace(upper(replace(t.nombre, 'ß', 'SS')), '\A[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+\z', '', 'g'), ''), '[|,\\\n\r\t"\x00\x1a]', ' ', 'g') AS TipoEquipo, regexp_replace(nullif(regexp_replace(upper(replace(p.nombre, 'ß', 'SS')), '\A[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+\z', '', 'g'), ''), '[|,\\\n\r\t"\x00\x1a]', ' ', 'g') AS PotenciaEquipo,

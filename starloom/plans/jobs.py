@@ -24,7 +24,7 @@ from starloom.functions.fingerprint import fingerprint
 from starloom.operators.aggregates import max_attributes
 from starloom.operators.changes import predicate_delete as delete_rows
 from starloom.operators.columns import project_mapping, rename_columns
-from starloom.plans import inventory, masters, purchasing, sync
+from starloom.plans import inventory, maintenance, masters, purchasing, sync
 from starloom.session import new_scratch_path
 from starloom.sources.delimited import export_delimited, read_delimited
 from starloom.sources.erp import ErpExtract, erp_schema
@@ -103,6 +103,12 @@ def dim_requisition_type(spark: SparkSession, source_dir: str, warehouse_dir: st
                       masters.dim_requisition_type(erp.almpedidocab, erp.comaproreqcab), warehouse_dir)
 
 
+def dim_equipment(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    erp = ErpExtract(spark, source_dir)
+    scope = maintenance.in_scope_work_orders(erp.activos, erp.orden_trabajo_cab)
+    return _dimension(spark, "DimEquipoBomba", maintenance.dim_equipment(scope, erp.ma00), warehouse_dir)
+
+
 def dim_calendar(spark: SparkSession, source_dir: str | None = None,
                  warehouse_dir: str | None = None) -> DataFrame:
     """The warehouse calendar; it needs no source table."""
@@ -131,6 +137,14 @@ def fact_stock_movements(spark: SparkSession, source_dir: str, warehouse_dir: st
     return rows
 
 
+def fact_maintenance(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    erp = ErpExtract(spark, source_dir)
+    scope = maintenance.in_scope_work_orders(erp.activos, erp.orden_trabajo_cab)
+    fact = maintenance.fact_maintenance(scope, erp.orden_trabajo_det, erp.ma00)
+    rows, _ = publish(warehouse_store(spark, warehouse_dir), "FactMantenimiento", fact)
+    return rows
+
+
 # --------------------------------------------------------------------------
 # Purchasing building blocks
 # --------------------------------------------------------------------------

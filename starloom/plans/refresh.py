@@ -43,9 +43,9 @@ PURCHASING_SOURCES = ["almpedidocab", "comaproreqcab", "comaproreqdet", "niveles
                       "ca10", "de10", "ma50", "ma04", "ma02", "ma00", "families", "staff", "sites",
                       "flows", "statuses"]
 
-MAINTENANCE_SOURCES = ["assets", "work_orders", "work_order_lines", "fabrication_orders",
+MAINTENANCE_SOURCES = ["activos", "orden_trabajo_cab", "orden_trabajo_det", "fabrication_orders",
                        "order_requests", "request_lines", "requests", "request_features"]
-STOCK_SOURCES = ["stock", "location_stock", "locations"]
+STOCK_SOURCES = ["ma08", "location_stock", "locations"]
 WAREHOUSE_SOURCES = PURCHASING_SOURCES + MAINTENANCE_SOURCES + STOCK_SOURCES
 
 
@@ -56,7 +56,7 @@ def _purchases(s: Mapping[str, DataFrame], as_of) -> DataFrame:
 
 
 def _scope(s: Mapping[str, DataFrame]) -> DataFrame:
-    return maintenance.in_scope_work_orders(s["assets"], s["work_orders"])
+    return maintenance.in_scope_work_orders(s["activos"], s["orden_trabajo_cab"])
 
 
 def _other_dimensions(spark: SparkSession) -> list[tuple[str, Builder]]:
@@ -115,9 +115,9 @@ def warehouse_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], war
         ("FactCompras", lambda s: _purchases(s, as_of)),
         ("FactKardex", lambda s: inventory.fact_stock_movements(s["de10"], s["ca10"], s["ma04"], s["ma00"])),
         ("FactStockProducto", lambda s: inventory.fact_stock_available(
-            s["stock"], s["ma04"], s["location_stock"], s["locations"])),
+            s["ma08"], s["ma04"], s["location_stock"], s["locations"])),
         ("FactMantenimiento", lambda s: maintenance.fact_maintenance(
-            _scope(s), s["work_order_lines"], s["ma00"])),
+            _scope(s), s["orden_trabajo_det"], s["ma00"])),
     ]
     reports += _load_all(store, sources, facts, parallel)
     return report_frame(spark, reports)

@@ -40,6 +40,13 @@ ERP_SCHEMAS: dict[str, str] = {
     "ca10": "IdCabGuia long, Y10004 string, Y10075 int",
     "de10": (f"IdDetGuia long, IdCabGuia long, IdDetGuiaExt long, SEQLIQ long, "
              f"seqaprodet_de10 long, FCHMOV {TS}, Y10001 string, Y10079 {QTY}"),
+    "ma08": f"MA08PK long, Y08001 string, Y08596 string, Y08056 {QTY}",
+    "activos": ("idactivos long, codsmg string, modelo int, potencia int, marca int, categoria int, "
+                "idordentrabajocab_a long, site_destino string"),
+    "orden_trabajo_cab": ("id_orden_trab_cab long, id_orden_trab_fis_cab string, ot_idtipoequip int, ot_bomba long, "
+                          f"idordenfabricab_otc long, ot_estado_general int, ot_fech_sist {TS}"),
+    "orden_trabajo_det": ("id_orden_trabajo_det long, id_orden_trab_cab long, otd_prdiddet long, "
+                          f"otd_idestadodet int, otd_cantidad {QTY}, otd_cnt_atendida {QTY}"),
 }
 
 # Further source tables of the full warehouse refresh, under the names the
@@ -50,15 +57,8 @@ MASTER_SCHEMAS: dict[str, str] = {
     "staff": "id_personal long, nombres string, apellidos string, nro_doc string",
     "flows": "SEQPROCESO int, DESCRIPCION string",
     "statuses": "IdEstados int, Nombre string",
-    "stock": f"MA08PK long, Y08001 string, Y08596 string, Y08056 {QTY}",
     "location_stock": f"codigo_sxu string, almacen_sxu string, ubicacion_sxu long, stock_sxu {QTY}",
     "locations": "idubicacionalmacen long, nombre_ua string, idestado_ua int",
-    "assets": ("idactivos long, codsmg string, modelo int, potencia int, marca int, categoria int, "
-               "idordentrabajocab_a long, site_destino string"),
-    "work_orders": (f"id_orden_trab_cab long, id_orden_trab_fis_cab string, ot_idtipoequip int, ot_bomba long, "
-                    f"idordenfabricab_otc long, ot_estado_general int, ot_fech_sist {TS}"),
-    "work_order_lines": (f"id_orden_trabajo_det long, id_orden_trab_cab long, otd_prdiddet long, "
-                         f"otd_idestadodet int, otd_cantidad {QTY}, otd_cnt_atendida {QTY}"),
     "fabrication_orders": "idordenfabricab long, correorden string",
     "order_requests": "idordenfabricab_so long, seqaprodet_spd_so long",
     "request_lines": "seqaprodet_spd long, seqaprocab_spd long",

@@ -220,6 +220,20 @@ def test_work_order_classes(spark):
                    (300, "OT3", "RT", "VENTA", "ABIERTA"), (400, "OT4", None, "VENTA", "ABIERTA")]
 
 
+def test_only_current_recent_orders_of_the_main_site_are_in_scope(spark):
+    assets = table(spark, "activos", {"idactivos": 1, "idordentrabajocab_a": 10, "site_destino": "001 "},
+                   {"idactivos": 2, "idordentrabajocab_a": 20, "site_destino": "002"},
+                   {"idactivos": 3, "idordentrabajocab_a": 30, "site_destino": "001"},
+                   {"idactivos": 4, "idordentrabajocab_a": 10, "site_destino": "001"},
+                   {"idactivos": 5, "site_destino": "001"}, {"idactivos": 6, "idordentrabajocab_a": 60})
+    orders = table(spark, "orden_trabajo_cab", *[
+        {"id_orden_trab_cab": order, "ot_bomba": asset, "ot_fech_sist": at} for order, asset, at in [
+            (10, 1, T(2025, 1, 1)), (9, 1, T(2026, 1, 1)), (20, 2, T(2026, 1, 1)), (30, 3, T(2024, 12, 31, 23, 59)),
+            (50, 5, T(2026, 1, 1)), (60, 6, T(2026, 1, 1)), (70, None, T(2026, 1, 1))]])
+    scope = maintenance.in_scope_work_orders(assets, orders)
+    assert [(r.idactivos, r.id_orden_trab_cab) for r in scope.collect()] == [(1, 10)]
+
+
 def test_maintenance_lines(spark):
     assets, orders, *_, codes = _maintenance_inputs(spark)
     lines = spark.createDataFrame([(1, 100, 5, None, D("2"), None), (2, 101, 5, 1, D("1"), D("1"))],
