@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (letter_vectors, line_quality, near_duplicates, packing, page_text, piece_tokens, rule_ledger,
-                          subword_toxicity, token_files, vector_search)
+                          shingle_join, subword_toxicity, token_files, vector_search)
 from starloom.session import new_scratch_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -81,3 +81,8 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document."""
     return subword_toxicity.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share nearly all of their three-word runs, by the smallest id of each group."""
+    return shingle_join.similar_documents(table(spark, folder, "documents"))

@@ -29,13 +29,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
-from starloom.llm.rows import map_rows, materialise
+from starloom.llm.rows import map_rows, materialise, row_key
+from starloom.llm.shingles import mixed, shingle_set
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 85
@@ -45,29 +45,9 @@ BLOCK = 1000
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS, _OFFSETS = (_RANDOM.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1) for _ in range(2))
-_PLACES = _RANDOM.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_PLACES = _RANDOM.integers(1, 2**63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    return values ^ (values >> np.uint64(29))
-
-
-def shingle_set(text: bytes | None) -> np.ndarray:
-    """The sorted 64-bit hashes of a text's distinct shingles."""
-    words = (text or b"").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    if len(words) < SHINGLE_WORDS:
-        words = [b" ".join(words)]
-    hashes = pd.util.hash_array(np.array(words, object), categorize=False)
-    if len(words) == 1:
-        return _mixed(hashes)
-    last = len(words) - SHINGLE_WORDS + 1
-    return np.unique(_mixed(sum(hashes[k:k + last] * place for k, place in enumerate(_PLACES))))
-
-
 def minima(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each hash function over a set, 16 bits of each."""
     least = np.full(BANDS * ROWS, np.iinfo(np.uint64).max, np.uint64)
@@ -81,12 +61,7 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 def buckets(signature: np.ndarray) -> np.ndarray:
     """One bucket number for each band."""
     keys = (signature.reshape(BANDS, ROWS).astype(np.uint64) * _BAND_PLACES).sum(axis=1)
-    return _mixed(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-
-
-def row_key() -> Column:
-    """One number for each doc_id and text."""
-    return F.xxhash64("doc_id", F.col("text").cast("binary"))
+    return mixed(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
 def sketch_documents(documents: DataFrame) -> DataFrame:
@@ -94,7 +69,7 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
     def start():
         def row(values: tuple) -> Iterator[tuple]:
             key, doc_id, text = values
-            shingles = shingle_set(text)
+            shingles = shingle_set(text, SHINGLE_WORDS)
             if len(shingles):
                 signature = minima(shingles)
                 yield (key, doc_id, len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
@@ -133,7 +108,7 @@ def _agreeing(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are linked by their full sets."""
     def start():
-        set_of = lru_cache(1024)(shingle_set)  # the pairs of a group name the same texts again and again
+        set_of = lru_cache(1024)(lambda text: shingle_set(text, SHINGLE_WORDS))  # the pairs of a group name the same texts again and again
 
         def row(values: tuple) -> Iterator[tuple]:
             a, b, of_a, of_b = values
