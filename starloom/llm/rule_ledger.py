@@ -45,7 +45,8 @@ def rules() -> list[Rule]:
         Rule("table_rows", 10 * c("n_pipes") > 2 * words),
         Rule("long_words", c("word_chars") > 15 * words),
         Rule("short_words", 2 * c("word_chars") < 3 * c("n_words")),
-        Rule("few_distinct_words", (20 * c("n_distinct_words") < c("n_words")) & (c("n_words") < 2000)),
+        # a text's vocabulary grows with the square root of its length, or faster
+        Rule("few_distinct_words", c("n_distinct_words") * c("n_distinct_words") < 4 * c("n_words")),
     ]
 
 
