@@ -6,8 +6,7 @@ but count as empty. The lengths of the lines are summed over a sliding window: t
 text surges where the sum leaves zero for a window that is long enough, and dives where it falls back to
 zero. What lies between is a stretch of text, kept whole with its short lines.
 
-A page that marks its article keeps every stretch in it, since an advert in the middle may part
-them. Otherwise the heaviest stretch is kept, and others that come near it.
+The heaviest stretch is kept, and others that come near it. An advert amid the text of one element parts no stretch.
 A null or empty page, or one without text, gives an empty string.
 """
 
@@ -75,8 +74,8 @@ class _Open(NamedTuple):
     box: int  # the innermost element that may hold several blocks of text
 
 
-def page_lines(page: str) -> tuple[list[str], list[bool]]:
-    """A page's text by block element, and whether each line lies in the marked article.
+def page_lines(page: str) -> list[str]:
+    """A page's text by block element.
 
     Lines of side matter are empty. Those in the midst of a box's text are left out, so that they do not part it.
     """
@@ -163,12 +162,12 @@ def _side_matter(named: _Tree, lines: list[tuple[str, _Open]]) -> list[bool]:
     return aside
 
 
-def _without_gaps(lines: list[tuple[str, _Open]], boxes: _Tree) -> tuple[list[str], list[bool]]:
-    """Texts and article marks of the lines, less empty ones between texts of one box."""
+def _without_gaps(lines: list[tuple[str, _Open]], boxes: _Tree) -> list[str]:
+    """Texts of the lines, less empty ones between texts of one box."""
     last = list(range(len(boxes.parents)))  # the last box within each
     for at, parent in boxes.upwards():
         last[parent] = max(last[parent], last[at])
-    kept: list[tuple[str, bool]] = []
+    kept: list[str] = []
     before, texts = None, 0  # the box of the latest text, and the number of lines up to it
     for text, tag in lines:
         if text:
@@ -176,8 +175,8 @@ def _without_gaps(lines: list[tuple[str, _Open]], boxes: _Tree) -> tuple[list[st
             if before is not None and (outer == inner or outer and inner <= last[outer]):
                 del kept[texts:]
             before, texts = tag.box, len(kept) + 1
-        kept.append((text, tag.article))
-    return [text for text, _ in kept], [article for _, article in kept]
+        kept.append(text)
+    return kept
 
 
 def _is_aside(attributes: str) -> bool:
@@ -207,16 +206,11 @@ def stretches(lengths: list[int]) -> list[tuple[int, int]]:
 
 
 def main_text(page: str | None) -> str:
-    """The text of a page's article, its blocks joined by one space."""
-    lines, inside = page_lines(page or "")
-    if any(article and line for line, article in zip(lines, inside)):
-        lines = [line if article else "" for line, article in zip(lines, inside)]
-        share = 0.0
-    else:
-        share = NEAR_HEAVIEST
+    """The text between a page's surge and dive points, its blocks joined by one space."""
+    lines = page_lines(page or "")
     lengths = [len(line) for line in lines]
     found = [(sum(lengths[a:b]), a, b) for a, b in stretches(lengths)]
-    least = share * max((weight for weight, _, _ in found), default=0)
+    least = NEAR_HEAVIEST * max((weight for weight, _, _ in found), default=0)
     return " ".join(line for weight, a, b in found if weight >= least for line in lines[a:b] if line)
 
 
