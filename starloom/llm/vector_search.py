@@ -6,11 +6,10 @@ their estimated chance of holding a near vector: a cell is the likelier, the clo
 the query's projections lie to the borders that lead to it. What the visited cells
 hold, over all tables, is ranked by the exact cosine.
 
-The number of projections follows from the number of vectors, so that a cell's content
-stays about the same. How many cells a query visits is fitted on a bounded sample, in which the
-true neighbours are known. Vectors without structure have near neighbours almost
-everywhere; the fit then visits most cells, and takes fewer projections, with larger cells, where
-too many neighbours would lie beyond the cells next to the query's own.
+The numbers of tables, projections and visited cells are fitted on a bounded number of queries, whose true
+neighbours are first sought among all vectors. The larger the table, the nearer these are, and the smaller the share of
+vectors that a query is compared with. Vectors without structure have near neighbours almost
+everywhere; in a small table the fit then visits most cells.
 
 A query that finds fewer than five vectors this way is ranked against all of them.
 
@@ -32,10 +31,10 @@ from pyspark.sql import functions as F
 from starloom.llm.rows import map_rows, materialise
 
 NEAREST = 5
-TABLES, WIDTH = 4, 1.0
-#: Vectors in a cell, about, and the most projections of a table.
-CELL_VECTORS, MOST_PROJECTIONS = 800, 8
-#: Vectors and queries that the number of visited cells is fitted on, and the share of neighbours to find there.
+#: Numbers of tables to choose from, and the width of a cell along a projection.
+TABLES, WIDTH = (4, 8), 1.0
+LEAST_PROJECTIONS, MOST_PROJECTIONS = 2, 7
+#: Vectors and queries that the tables are fitted on, and the share of neighbours to find there.
 SAMPLE_VECTORS, SAMPLE_QUERIES, SAMPLE_RECALL = 4000, 200, 0.94
 #: Vectors on either side of one block of comparisons.
 BLOCK = 4000
@@ -75,28 +74,39 @@ class CellTables:
         return self._numbers(np.floor(places)[:, :, None] + steps[order])
 
 
-def fit_tables(sample: np.ndarray, vectors: int, seed: int = 7) -> CellTables:
-    """Tables for so many vectors, visiting enough cells to find the neighbours within the sample."""
-    most = int(np.clip(round(np.log(max(vectors, 1) / CELL_VECTORS) / np.log(4)), 1, MOST_PROJECTIONS))
-    units = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-    queries = units[:SAMPLE_QUERIES]
-    cosines = queries @ units.T
-    np.fill_diagonal(cosines, -2)
-    near = np.argsort(-cosines, axis=1)[:, :min(NEAREST, len(sample) - 1)]
-    for k in range(most, -1, -1):  # without projections one cell holds all vectors
+def _microseconds(share: float, tables: CellTables, number: int) -> float:
+    """What a query costs, about: vectors that it is compared with, cells that it visits, and its part of the index."""
+    return 0.01 * share * number + 2 * len(tables.shifts) * tables.visits + 100 * len(tables.shifts)
+
+
+def fit_tables(sample: np.ndarray, queries: np.ndarray, near: np.ndarray, number: int, seed: int = 7) -> CellTables:
+    """The cheapest tables that find the known neighbours of some queries.
+
+    ``sample`` stands for all ``number`` vectors, ``near`` (queries, neighbours, dimensions) holds the true neighbours
+    among them. Nearer neighbours, as in larger tables, allow more projections and fewer visits.
+    """
+    dimensions, (asked, found) = sample.shape[1], near.shape[:2]
+    # should no tables do, there are no projections, and one cell holds all vectors
+    best, least = CellTables(np.zeros((1, dimensions, 0)), np.zeros((1, 0))), np.inf
+    for count, k in product(TABLES, range(LEAST_PROJECTIONS, MOST_PROJECTIONS + 1)):
         random = np.random.default_rng(seed)
-        tables = CellTables(random.normal(size=(TABLES if k else 1, sample.shape[1], k)),
-                            random.uniform(0, WIDTH, (TABLES if k else 1, k)), 3**k)
-        if not near.size:
-            break
-        own, probes = tables.cells(units), tables.probes(queries)
+        tables = CellTables(random.normal(size=(count, dimensions, k)), random.uniform(0, WIDTH, (count, k)), 3**k)
+        own, probes = tables.cells(near.reshape(-1, dimensions)).reshape(count, asked, found), tables.probes(queries)
         # at which visit each true neighbour turns up, in the table where that is soonest; 3**k: at none
-        found = own[:, near][:, :, :, None] == probes[:, :, None, :]
-        visit = np.where(found.any(axis=3), found.argmax(axis=3), 3**k).min(axis=0)
+        visit = np.full((asked, found), 3**k)
+        for cells, visited in zip(own, probes):
+            hit = cells[:, :, None] == visited[:, None, :]
+            visit = np.minimum(visit, np.where(hit.any(axis=2), hit.argmax(axis=2), 3**k))
         last = int(np.quantile(visit, SAMPLE_RECALL, method="inverted_cdf"))
-        if last < 3**k:
-            return CellTables(tables.projections, tables.shifts, last + 1)
-    return tables
+        if last == 3**k:
+            continue
+        tables = CellTables(tables.projections, tables.shifts, last + 1)
+        held = tables.cells(sample)
+        share = np.mean([np.any([np.isin(h, p[:last + 1]) for h, p in zip(held, probes[:, q])], axis=0).mean()
+                         for q in range(min(asked, 40))])
+        if (cost := _microseconds(share, tables, number)) < least:
+            best, least = tables, cost
+    return best
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -173,6 +183,27 @@ def _best(found: DataFrame) -> DataFrame:
         .select("query_id", "rank", "vec_id", "score")
 
 
+def _ranked_against_all(queries: DataFrame, held: DataFrame, number: int, asks: int) -> DataFrame:
+    """The nearest of all vectors for each query, block by block."""
+    whole = {"cell": F.lit(0), "parts": F.lit(-(-number // BLOCK)), "ask_parts": F.lit(-(-asks // BLOCK))}
+    return _ranked(held.withColumns(whole), queries.withColumns(whole))
+
+
+def _known_neighbours(vectors: DataFrame, held: DataFrame, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Some vectors, and the nearest of all others for each."""
+    asking = vectors.dropDuplicates(["vec_id"]).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_QUERIES) \
+        .select(F.col("vec_id").alias("query_id"), "embedding")
+    asking = materialise(asking, "queries")
+    found = _best(_ranked_against_all(asking, held, number, SAMPLE_QUERIES))
+    rows = vectors.dropDuplicates(["vec_id"]).join(F.broadcast(found.select("query_id", "rank", "vec_id")), "vec_id") \
+        .select("query_id", "rank", "embedding").toPandas()  # a few hundred queries with five neighbours each
+    near = {query: list(own.sort_values("rank").embedding) for query, own in rows.groupby("query_id")}
+    most = max(map(len, near.values()), default=0)
+    asked = {row.query_id: row.embedding for row in asking.collect() if len(near.get(row.query_id, ())) == most > 0}
+    shape = (-1, most, len(next(iter(asked.values()), ())))
+    return np.array(list(asked.values())), np.array([near[query] for query in asked]).reshape(shape) if asked else np.empty((0, 0, 0))
+
+
 def nearest_vectors(embeddings: DataFrame, is_query: Column) -> DataFrame:
     """query_id, rank, vec_id and score: the five nearest vectors found for each query, or all if there are fewer.
 
@@ -182,11 +213,14 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column) -> DataFrame:
     vectors = materialise(usable_vectors(embeddings), "vectors")
     held = materialise(_distinct_vectors(vectors), "vectors")
     sample = held.orderBy(F.xxhash64("embedding")).limit(SAMPLE_VECTORS).select("embedding").toPandas()
-    if sample.empty:
+    if sample.empty:  # no vector takes part
         return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     number = held.count()
-    tables = fit_tables(np.stack(sample.embedding), number)
     queries = vectors.where(is_query).distinct().select(F.col("vec_id").alias("query_id"), "embedding")
+    asked, near = _known_neighbours(vectors, held, number)
+    if not len(asked):  # one vector, or equal ones only
+        return _best(_ranked_against_all(queries, held, number, number))
+    tables = fit_tables(np.stack(sample.embedding), asked, near, number)
     indexed = _in_cells(held.select("ids", "embedding"), tables, "ids array<long>", probing=False)
     asking = _in_cells(queries, tables, "query_id long", probing=True)
     indexed, asking = materialise(indexed, "cells"), materialise(asking, "cells")
@@ -195,6 +229,5 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column) -> DataFrame:
     best = materialise(_best(_ranked(indexed.join(sizes, "cell"), asking.join(sizes, "cell"))), "nearest")
     lonely = materialise(queries.join(best.where(F.col("rank") == NEAREST), "query_id", "left_anti"), "queries")
     if asks := lonely.count():
-        whole = {"cell": F.lit(0), "parts": F.lit(-(-number // BLOCK)), "ask_parts": F.lit(-(-asks // BLOCK))}
-        best = _best(best.drop("rank").unionByName(_ranked(held.withColumns(whole), lonely.withColumns(whole))))
+        best = _best(best.drop("rank").unionByName(_ranked_against_all(lonely, held, number, asks)))
     return best
