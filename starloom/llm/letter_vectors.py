@@ -12,10 +12,10 @@ at all, every text is.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,8 @@ SAMPLE_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 #: N-grams whose vectors a task remembers: 64 MB at most.
 KNOWN_NGRAMS = 32_768
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Marks such as vowel signs belong to the letters before them.
+_NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+|(?<!\p{L}\p{M}*)\p{M}+")
 
 
 def letter_vector(code: int) -> np.ndarray:
