@@ -10,6 +10,8 @@ from tokenizers import Tokenizer
 
 #: Parts of texts whose ids a worker process remembers.
 KNOWN_PARTS = 800_000
+#: Longer parts are encoded anew each time; texts without spaces are made of them.
+LONGEST_KNOWN = 40
 #: A byte-level tokenizer never merges over a space that a visible character
 #: follows, so what lies between such places can be encoded by itself.
 _PART_START = re.compile(r" (?=\S)")
@@ -54,7 +56,8 @@ class ByteEncoder(dict):
             ids = self[part[:-1]] + self._mark[part[-1]]
         else:
             ids = self._encode(start + word)
-        self[part] = ids
+        if len(part) <= LONGEST_KNOWN:
+            self[part] = ids
         return ids
 
     def _word(self, word: str) -> bytes:

@@ -28,6 +28,8 @@ from starloom.llm.rows import SLICE_ROWS
 SPACE = "▁"
 #: Parts of texts whose ids a worker process remembers.
 KNOWN_PARTS = 700_000
+#: Longer parts are forgotten with their batch; texts without spaces are made of them.
+LONGEST_KNOWN = 40
 _PARTS = re.compile(" +[^ ]*")
 
 
@@ -87,10 +89,14 @@ class PieceCodec:
             new = list(set(chain.from_iterable(parts)))
         for part, expected in zip(new, self.library.encode([part[1:] for part in new], num_threads=1)):
             # the library puts a space before each text, but adds nothing to an empty one
-            ids = known[part] = self.merge(part)
-            if part != " " and list(ids) != expected:
-                raise ValueError(f"ids {ids} of {part!r} differ from the library's {expected}")
-        return [list(chain.from_iterable(map(known.__getitem__, own))) for own in parts]
+            merged = known[part] = self.merge(part)
+            if part != " " and list(merged) != expected:
+                raise ValueError(f"ids {merged} of {part!r} differ from the library's {expected}")
+        ids = [list(chain.from_iterable(map(known.__getitem__, own))) for own in parts]
+        for part in new:
+            if len(part) > LONGEST_KNOWN:
+                del known[part]
+        return ids
 
 
 @cache

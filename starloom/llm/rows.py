@@ -60,19 +60,23 @@ def row_key() -> Column:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int,
-                    learn: Callable[[Column], Column]) -> DataFrame:
+                    learn: Callable[[Column], Column], longest: int | None = None) -> DataFrame:
     """Texts and labels of at most ``per_class`` documents for each of the classes 0 and 1.
 
     ``learn`` says from an id whether its label may be seen. The documents with
     the smallest hashed ids are taken, so the sample does not depend on the order
-    of rows. It has a fixed size, hence the broadcast.
+    of rows. It has a fixed size, hence the broadcast. Of an id's texts one is taken, and none
+    of more than ``longest`` characters.
     """
     known = labels.select(F.col("doc_id"), F.col(label).cast("int").alias("label")) \
         .where(learn(F.col("doc_id"))).dropDuplicates(["doc_id"])
     picked = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
               for k in (0, 1)]
-    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
-        .join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").select("text", "label")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    if longest is not None:
+        texts = texts.where(F.length("text") <= longest)
+    return texts.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id") \
+        .groupBy("doc_id").agg(F.min(F.struct("text", "label")).alias("row")).select("row.text", "row.label")
 
 
 def beside_documents(documents: DataFrame, schema: str, start: Callable[[], Callable[[str | None], tuple]]) -> DataFrame:

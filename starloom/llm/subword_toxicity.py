@@ -25,6 +25,8 @@ from starloom.llm.rows import id_remainder, labelled_sample, map_rows
 
 #: Labelled documents of each class that a model is fitted on.
 SAMPLE_PER_CLASS = 1200
+#: Characters of the longest documents in the sample, which is fitted in one place.
+LONGEST_SAMPLED = 30_000
 #: Length of the vectors, and documents of the sample that an n-gram must occur in to have one.
 DIMENSIONS, MIN_DOCUMENTS = 8, 6
 NGRAMS = (3, 5)
@@ -157,7 +159,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Without labelled documents of both classes, each text gets a score of 0.5.
     """
-    sample = labelled_sample(documents, labels, "toxic", SAMPLE_PER_CLASS, learns).toPandas()
+    sample = labelled_sample(documents, labels, "toxic", SAMPLE_PER_CLASS, learns, LONGEST_SAMPLED).toPandas()
     model = fit_subwords(list(sample.text), sample.label.to_numpy(np.int64)) if sample.label.nunique() > 1 \
         else SubwordModel({}, 0.0)
 

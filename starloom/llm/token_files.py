@@ -13,6 +13,7 @@ dies leaves no half file under the final name.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -32,11 +33,16 @@ BATCH_SEQUENCES = 256
 END_ID = 0
 
 
+def storage(uri: str) -> tuple[pa.fs.FileSystem, str]:
+    """The file system of a path and the path in it; Arrow knows Hadoop's names for S3 as ``s3``."""
+    return pa.fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
+
+
 class TokenFile:
     """Random access to one file of sequences."""
 
     def __init__(self, path: str) -> None:
-        store, name = pa.fs.FileSystem.from_uri(path)
+        store, name = storage(path)
         source = pa.memory_map(name) if isinstance(store, pa.fs.LocalFileSystem) else store.open_input_file(name)
         self._reader = pa.ipc.open_file(source)
         self.length = self._reader.schema.field("ids").type.list_size
@@ -103,7 +109,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task = byte_encoder(tokenizer_path), TaskContext.get()
-        store, root = pa.fs.FileSystem.from_uri(folder)
+        store, root = storage(folder)
         name = f"{root}/part-{task.partitionId():06d}"
         own = f"{name}-{task.taskAttemptId()}"
         doc_ids: list[int | None] = []
@@ -149,7 +155,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
         def row(values: tuple) -> Iterator[tuple]:
             path, before = values
             tokens, at = TokenFile(f"{path}.arrow"), 0
-            store, name = pa.fs.FileSystem.from_uri(f"{path}.documents.arrow")
+            store, name = storage(f"{path}.documents.arrow")
             with store.open_input_file(name) as source:
                 listing = pa.ipc.open_file(source).read_all()
             for doc_id, count in zip(listing["doc_id"].to_pylist(), listing["n_tokens"].to_pylist()):
