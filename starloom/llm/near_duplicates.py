@@ -7,15 +7,15 @@ default; a component is all that links reach.
 
 1. One pass computes, per document, 252 universal hash minima and a digest of its set.
    Documents with equal sets form a class, and one of them stands for it from here on.
-2. Bands of 7 minima put documents into buckets. Two documents share none of the 36
-   buckets with probability 1e-6 at a similarity of 0.85, and 2e-4 at 0.8.
-3. In each bucket every document is held against the bucket's most central one,
-   usually the text that the others were copied from. Only documents that this
-   leaves in another component are then held against the rest of their buckets, in
-   blocks of fixed size, so a large group of copies is never expanded into all pairs
-   and no link between components is missed.
-4. Pairs whose minima agree well enough are confirmed on the full sets of their texts.
-5. Alternating large-star and small-star steps turn links into components.
+2. Bands of 7 minima put documents into buckets, and what shared buckets reach is a group.
+3. Tasks work on groups, large ones in blocks (``grouped_links``). They compare minima and confirm
+   pairs that agree well enough on the full sets, in place. Only true links leave a task, and of
+   these only such as connect documents that others have not connected yet.
+4. Alternating large-star and small-star steps turn links into components.
+
+A link is missed only if its documents share none of the 36 buckets, with probability 1e-6 at a similarity of 0.85 and
+2e-4 at 0.8, or if fewer minima agree than step 3 asks for, with probability 1e-8; and then only if no other links
+connect the two.
 
 Defined cases: a text of one to four words has one element, all its words; a null or
 empty text has an empty set and is linked with nothing. Rows are told apart by a key of doc_id and text, so
@@ -25,23 +25,20 @@ that each text of a repeated or null doc_id is judged by itself; a null doc_id c
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
+from starloom.llm.grouped_links import links_in_groups, shared_values
 from starloom.llm.rows import map_rows, materialise, row_key
 from starloom.llm.shingles import mixed, shingle_set
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 85
 BANDS, ROWS = 36, 7
-#: Documents on either side of one block of comparisons.
-BLOCK = 1000
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS, _OFFSETS = (_RANDOM.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1) for _ in range(2))
@@ -65,139 +62,70 @@ def buckets(signature: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(documents: DataFrame) -> DataFrame:
-    """key, doc_id, n_shingles, set_key (null for an empty set), minima and buckets per document."""
+    """key, doc_id, n_shingles, set_key (null for an empty set) and buckets per document."""
     def start():
         def row(values: tuple) -> Iterator[tuple]:
             key, doc_id, text = values
             shingles = shingle_set(text, SHINGLE_WORDS)
             if len(shingles):
-                signature = minima(shingles)
                 yield (key, doc_id, len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
-                       signature.tobytes(), buckets(signature).tolist())
+                       buckets(minima(shingles)).tolist())
             else:
-                yield key, doc_id, 0, None, None, None
+                yield key, doc_id, 0, None, None
         return row
 
     return map_rows(documents.select(row_key().alias("key"), "doc_id", F.col("text").cast("binary")),
-                    "key long, doc_id long, n_shingles long, set_key binary, minima binary, buckets array<long>", start)
+                    "key long, doc_id long, n_shingles long, set_key binary, buckets array<long>", start)
 
 
 def least_agreeing(percent: int) -> int:
     """Equal minima from which a pair is confirmed on full sets: what the linking similarity
-    gives on average, less four standard deviations."""
+    gives on average, less six standard deviations."""
     share, number = percent / 100, BANDS * ROWS
-    return round(number * share - 4 * (number * share * (1 - share)) ** 0.5)
-
+    return round(number * share - 6 * (number * share * (1 - share)) ** 0.5)
 
-def _agreeing(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose minima agree in enough places."""
-    enough = least_agreeing(percent)
 
-    def start():
-        def row(values: tuple) -> Iterator[tuple]:
-            a, b, of_a, of_b = values
-            if np.count_nonzero(np.frombuffer(of_a, np.uint16) == np.frombuffer(of_b, np.uint16)) >= enough:
-                yield a, b
-        return row
+def linking_pairs(percent: int) -> Callable[[list[np.ndarray], np.ndarray, np.ndarray], list[tuple[int, int]]]:
+    """A function that links sets: pairs whose minima agree well enough are confirmed on the full sets.
 
-    minima_of = classes.select("key", "minima")
-    both = pairs.join(minima_of.toDF("b", "of_b"), "b").join(minima_of.toDF("a", "of_a"), "a")
-    return map_rows(both.select("a", "b", "of_a", "of_b"), "a long, b long", start)
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that are linked by their full sets."""
-    def start():
-        set_of = lru_cache(1024)(lambda text: shingle_set(text, SHINGLE_WORDS))  # the pairs of a group name the same texts again and again
-
-        def row(values: tuple) -> Iterator[tuple]:
-            a, b, of_a, of_b = values
-            first, second = set_of(of_a), set_of(of_b)
-            common = len(np.intersect1d(first, second, assume_unique=True))
-            if 100 * common >= percent * (len(first) + len(second) - common):
-                yield a, b
-        return row
-
-    both = pairs.join(texts.toDF("b", "of_b"), "b").join(texts.toDF("a", "of_a"), "a")
-    return map_rows(both.select("a", "b", "of_a", "of_b"), "a long, b long", start)
-
-
-def _central_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each bucket's most central document, and every other member's pair with it.
-
-    The central one shares buckets with the most documents over all bands.
-    """
-    weights = members.groupBy("key").agg(F.sum("size").alias("weight"))
-    central = members.join(weights, "key").groupBy("bucket").agg(
-        F.max(F.struct("weight", "key")).alias("c")).select("bucket", F.col("c.key").alias("central"))
-    pairs = members.join(central, "bucket").where("key != central") \
-        .select(F.col("central").alias("a"), F.col("key").alias("b")).distinct()
-    return central, pairs
-
-
-def _remaining_pairs(members: DataFrame, central: DataFrame, components: DataFrame, classes: DataFrame,
-                     percent: int) -> DataFrame:
-    """Pairs within a bucket, over different components, whose minima agree in enough places.
-
-    One side of each pair lies outside the component of the bucket's central
-    document. Buckets of one component are done and drop out.
+    It returns only links between documents that earlier ones have not connected.
     """
     enough = least_agreeing(percent)
-    found = components.toDF("key", "found")
-    placed = members.join(found, "key", "left").withColumn("component", F.coalesce("found", "key")).drop("found")
-    middle = central.join(found.toDF("central", "found"), "central", "left") \
-        .select("bucket", F.coalesce("found", "central").alias("middle"))
-    placed = placed.join(middle, "bucket").withColumn("asks", F.col("component") != F.col("middle"))
-    mixed = placed.groupBy("bucket").agg(F.count_if("asks").alias("asking")).where("asking > 0")
-    rows = placed.join(mixed, "bucket").join(classes.select("key", "minima"), "key") \
-        .select("bucket", "key", "component", "minima", "asks",
-                F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
-                F.ceil(F.col("asking") / BLOCK).cast("int").alias("ask_blocks"))
-    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    ask_block = F.pmod(F.xxhash64("key"), F.col("ask_blocks")).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    asking = rows.where("asks").withColumns({"i": ask_block, "j": every("blocks")})
-    asked = rows.withColumns({"asks": F.lit(False), "j": block}).withColumn("i", every("ask_blocks"))
-
-    def compare(group: pa.Table) -> pa.Table:
-        asks, ids, components = (group[c].to_numpy() for c in ("asks", "key", "component"))
-        signatures = np.frombuffer(b"".join(group["minima"].to_pylist()), np.uint16).reshape(-1, BANDS * ROWS)
-        bucket, out = group["bucket"][0].as_py(), []
-        for at in np.flatnonzero(asks):
-            others = np.flatnonzero(~asks & (components != components[at]))
-            equal = signatures[others] == signatures[at]
-            near = equal.sum(axis=1) >= enough
-            if near.any():
-                # a pair that meets in several bands is returned by the first
-                band = int(np.flatnonzero(buckets(signatures[at]) == bucket)[0])
-                before = equal[near, :band * ROWS].reshape(int(near.sum()), band, ROWS).all(axis=2).any(axis=1)
-                out += [(min(ids[at], other), max(ids[at], other)) for other in ids[others[near]][~before]]
-        a, b = zip(*out) if out else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    return asking.unionByName(asked).groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+
+    def links(sets: list[np.ndarray], component: np.ndarray, asks: np.ndarray) -> list[tuple[int, int]]:
+        component, found = component.copy(), []
+        signatures = np.array([minima(s) for s in sets])
+        elements, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        parts = np.split(codes, np.cumsum([len(s) for s in sets])[:-1])
+        own = np.zeros(len(elements), bool)
+        for i in range(len(sets)):
+            others = np.flatnonzero((component[i + 1:] != component[i]) & (asks[i + 1:] | asks[i])) + i + 1
+            if not len(others):
+                continue
+            near = others[np.count_nonzero(signatures[others] == signatures[i], axis=1) >= enough]
+            own[parts[i]] = True
+            for j in near.tolist():
+                if component[i] != component[j]:
+                    common = np.count_nonzero(own[parts[j]])
+                    if 100 * common >= percent * (len(parts[i]) + len(parts[j]) - common):
+                        found.append((i, j))
+                        component[component == component[j]] = component[i]
+            own[parts[i]] = False
+        return found
+
+    return links
 
 
 def _judged(documents: DataFrame, percent: int) -> DataFrame:
     """key, doc_id, n_shingles, component_id and kept for every document."""
     sketches = materialise(sketch_documents(documents), "sketches")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "minima", "buckets"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "n_shingles", "buckets"))
     classes = materialise(sketches.where("set_key is not null").groupBy("set_key").agg(first.alias("first"))
                           .select("set_key", "first.*"), "classes")
-    placed = classes.select("key", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialise(placed.join(shared, "bucket"), "buckets")
-    # the keys grow with the documents, so they are not broadcast at any size
-    texts = materialise(documents.select(row_key().alias("key"), F.col("text").cast("binary").alias("text"))
-                        .join(members.select("key").distinct().hint("merge"), "key", "left_semi")
-                        .dropDuplicates(["key"]), "texts")
-    central, pairs = _central_pairs(members)
-    central = materialise(central, "central")
-    links = materialise(_confirmed(_agreeing(pairs, classes, percent), texts, percent), "links")
+    ties = shared_values(classes.select("key", F.explode("buckets").alias("bucket")))
+    links = links_in_groups(documents, classes.select("key", F.col("key").alias("row"), "n_shingles"), ties, SHINGLE_WORDS,
+                            linking_pairs(percent))
     components = connected_components(links)
-    rest = materialise(_remaining_pairs(members, central, components, classes, percent), "pairs")
-    rest = materialise(_confirmed(rest, texts, percent), "links")
-    components = connected_components(links.unionByName(rest))
     # only classes with links need to look for the first document of their component
     linked = materialise(classes.select("no_id", "doc_id", "key").join(components.toDF("key", "component"), "key"), "linked")
     heads = linked.groupBy("component").agg(F.min(F.struct("no_id", "doc_id", "key")).alias("head"))

@@ -7,14 +7,12 @@ Jaccard similarity reaches 90 %. No link between different sets is missed.
    than that, by the elements' hashes, so linked sets have two equal parts at least, one of which is not
    empty unless both sets have two empty parts. Documents with an equal part are tied together, and what ties reach is a group.
    Parts hold about eight elements, so only texts with much in common meet.
-2. Groups are dealt to tasks, several small ones to one task, and a large one in blocks of bounded size.
+2. Groups are dealt to tasks, large ones in blocks (``grouped_links``).
 3. A task builds a tree over the documents of a group. Each document has a bitmap of its elements, and a node
    the union of the bitmaps below it, their sizes and how many elements may share a bit. Two nodes are compared
    by the largest overlap that any two documents below them could have, and dropped or opened together.
    Pairs of documents that are left, and not linked already by way of others, are compared by their full sets.
-4. Blocks of a large group share some of its documents, which link them. Documents that this leaves outside
-   the group's largest component are then held against all blocks of the group.
-5. Links become components by alternating large-star and small-star steps.
+4. Links become components by alternating large-star and small-star steps.
 
 Defined cases: a text of one or two words has one element, all its words; a null or empty text has an empty set and is
 linked with nothing. Documents with equal sets are linked, whatever their ids. A null doc_id is never a component's name, unless
@@ -27,21 +25,16 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
+from starloom.llm.grouped_links import links_in_groups, shared_values
 from starloom.llm.rows import map_rows, materialise, row_key
 from starloom.llm.shingles import mixed, shingle_set
 
 SHINGLE_WORDS = 3
 MIN_SIMILARITY_PERCENT = 90
-#: Elements of the documents that one task holds at once; a document counts for 512 at least.
-BLOCK_ELEMENTS = 1 << 20
-LEAST_WEIGHT = 512
-#: Documents of a large group that all its blocks get, about.
-SHARED_DOCUMENTS = 32
 #: Children of a tree node, and bytes of bitmaps that are compared at once.
 CHILDREN = 8
 PAIR_BYTES = 1 << 23
@@ -171,76 +164,13 @@ def _sketches(documents: DataFrame) -> DataFrame:
                     "row long, doc_id long, n_shingles long, key long, parts array<long>", start)
 
 
-def _links_of_groups(members: DataFrame) -> DataFrame:
-    """Links within each ``place`` and ``group`` of rows with key, component, asks and text."""
-    def links(table: pa.Table) -> pa.Table:
-        groups, keys, component, asks = (table[c].to_numpy() for c in ("group", "key", "component", "asks"))
-        sets = [shingle_set(text.as_py(), SHINGLE_WORDS) for text in table["text"]]
-        order = np.argsort(groups, kind="stable")
-        found = []
-        for rows in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
-            pairs = linking_pairs([sets[i] for i in rows], component[rows], asks[rows])
-            found += [(keys[rows[a]], keys[rows[b]]) for a, b in pairs]
-        a, b = zip(*found) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-    return members.select("place", "group", "key", "component", "asks", "text").groupBy("place") \
-        .applyInArrow(links, "a long, b long")
-
-
-def _blocks(weight: str) -> Column:
-    return F.ceil(F.col(weight) / BLOCK_ELEMENTS).cast("int")
-
-
-def _in_block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("key"), F.col(blocks)).cast("int")
-
-
-def _every_block(blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-
-
-def _first_links(members: DataFrame, total: int) -> DataFrame:
-    """All links within groups of one block, and within each block of larger groups."""
-    small = members.where("blocks = 1").withColumn(
-        "place", F.struct(F.lit(0).cast("long").alias("of"), F.pmod(F.xxhash64("group"), F.lit(-(-total // BLOCK_ELEMENTS))).cast("int").alias("i")))
-    large = members.where("blocks > 1")
-    share = F.ceil(F.col("documents") / SHARED_DOCUMENTS)
-    shared = F.pmod(F.xxhash64("key", F.lit(1)), share) == 0
-    own = large.withColumn("block", _in_block("blocks"))
-    guests = large.where(shared).withColumn("block", _every_block("blocks")).where(F.col("block") != _in_block("blocks"))
-    large = own.unionByName(guests).withColumn("place", F.struct(F.col("group").alias("of"), F.col("block").alias("i"))).drop("block")
-    return _links_of_groups(small.unionByName(large).withColumns({"component": F.col("key"), "asks": F.lit(True)}))
-
-
-def _last_links(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Links between the components that the blocks of large groups have left."""
-    large = members.where("blocks > 1").drop("component") \
-        .join(components.toDF("key", "found"), "key", "left").withColumn("component", F.coalesce("found", "key")).drop("found")
-    largest = large.groupBy("group", "component").count().groupBy("group").agg(F.max(F.struct("count", "component")).alias("main"))
-    large = large.join(largest, "group").withColumn("asks", F.col("component") != F.col("main.component")).drop("main")
-    asking = large.where("asks").groupBy("group").agg(F.sum("weight").alias("asking"))
-    large = large.join(asking, "group").withColumn("ask_blocks", _blocks("asking"))
-    rows = large.where("asks").withColumns({"i": _in_block("ask_blocks"), "j": _every_block("blocks")}).unionByName(
-        large.withColumns({"asks": F.lit(False), "j": _in_block("blocks")}).withColumn("i", _every_block("ask_blocks")))
-    return _links_of_groups(rows.withColumn("place", F.struct(F.col("group").alias("of"), "i", "j")))
-
-
 def similar_documents(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links reach, its own included, for every document."""
     sketches = materialise(_sketches(documents), "sketches")
     sets = materialise(sketches.where("key is not null").groupBy("key")
                        .agg(F.min("row").alias("row"), F.min("doc_id").alias("name"), F.max("n_shingles").alias("n_shingles")), "sets")
-    parts = sketches.select("key", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("key").alias("head"), F.max("key").alias("last")).where("head != last")
-    ties = parts.join(shared.select("part", "head").hint("merge"), "part").where("key != head").select("key", "head").distinct()
-    groups = materialise(connected_components(ties).toDF("key", "group").join(sets.select("key", "row", "n_shingles"), "key")
-                         .withColumn("weight", F.greatest("n_shingles", F.lit(LEAST_WEIGHT))), "groups")
-    total = groups.agg(F.coalesce(F.sum("weight"), F.lit(1))).first()[0]
-    weights = groups.groupBy("group").agg(F.sum("weight").alias("all"), F.count("*").alias("documents")).withColumn("blocks", _blocks("all"))
-    texts = documents.select(row_key().alias("row"), F.col("text").cast("binary").alias("text"))
-    members = materialise(texts.join(groups.join(weights, "group"), "row").dropDuplicates(["key"]), "members")
-    links = materialise(_first_links(members, total), "links")
-    links = links.unionByName(materialise(_last_links(members, connected_components(links)), "links"))
+    ties = shared_values(sketches.select("key", F.explode("parts").alias("part")))
+    links = links_in_groups(documents, sets, ties, SHINGLE_WORDS, linking_pairs)
     components = sets.select("key", "name").join(connected_components(links).toDF("key", "component"), "key")
     names = components.groupBy("component").agg(F.min("name").alias("first"))
     linked = components.join(names, "component").select("key", "first")

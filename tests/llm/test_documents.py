@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
+import re
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starloom.llm import (byte_tokens, jobs, letter_vectors, line_quality, near_duplicates, packing, piece_tokens, rule_ledger,
-                          subword_toxicity, token_files)
+                          shingles, subword_toxicity, token_files)
 from starloom.session import new_scratch_path
 
 SCHEMA = "doc_id long, text string, lang string, n_words string, score string, cell string"
@@ -73,6 +77,74 @@ def test_measurements():
     assert got["n_repeat_words"] == 6
 
 
+def test_long_text_of_few_words_fails(spark):
+    few, many = " ".join(f"w{i * i % 11}" for i in range(5000)), " ".join(f"w{i * i % 9973}" for i in range(5000))
+    ledger = rule_ledger.build_ledger(spark.createDataFrame([(1, few), (2, many)], "doc_id long, text string"))
+    bit = 1 << [r.name for r in rule_ledger.rules()].index("few_distinct_words")
+    assert {r.doc_id: bool(r.failures & bit) for r in ledger.collect()} == {1: True, 2: False}
+
+
+def test_rules_match_plain_counts():
+    """Against counts written from the rules' definitions, on made-up texts."""
+    draw = random.Random(8)
+    names = [m.split()[0] for m in rule_ledger.MEASURES.split(", ")]
+    for _ in range(300):
+        text = "".join(draw.choice(["a", "b", "a b ", " ", "\n", "\t", "#", "|", "\u00a0", "\u00fc", "\r\n"]) for _ in range(draw.randrange(60)))
+        words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), text.split("\n")
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+        lines = [line for line in lines if re.search(r"[^\x20\x09-\x0D]", line)]
+        got = dict(zip(names, rule_ledger.measure_text(text)))
+        assert (got["n_words"], got["word_chars"], got["n_symbols"], got["n_dup_lines"], got["n_repeat_words"]) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)), text
+
+
+def test_pages_with_too_little_in_common_give_no_links():
+    """900 made-up pages that share 82 % of their runs."""
+    common = np.arange(300, dtype=np.uint64)
+    pages = [np.concatenate([common, np.arange(33, dtype=np.uint64) + np.uint64(1000 + 50 * n)]) for n in range(900)]
+    pages = [np.sort(shingles.mixed(p)) for p in pages]
+    assert near_duplicates.linking_pairs(85)(pages, np.arange(900), np.ones(900, bool)) == []
+    assert len(near_duplicates.linking_pairs(80)(pages, np.arange(900), np.ones(900, bool))) == 899
+
+
+def test_numerals_are_no_letters():
+    profile = letter_vectors.profiler()
+    assert [profile(t) is None for t in ("\u00bd \u00b2", "\u2462", "\u2167", "12 _", "a\u00bd", "\u0e01\u0e33")] == [True] * 4 + [False] * 2
+
+
+def test_long_parts_are_not_remembered():
+    """Text without spaces consists of long parts."""
+    part = "\u6c49\u5b57" * 30
+    encoder = byte_tokens.byte_encoder(jobs.tokenizer_file(jobs.BYTE_TOKENIZER))
+    codec = piece_tokens.piece_codec(jobs.tokenizer_file(jobs.PIECE_MODEL))
+    plain = Tokenizer.from_file(jobs.tokenizer_file(jobs.BYTE_TOKENIZER))
+    text = f"one {part} two"
+    assert encoder.ids(text, 0).tolist() == plain.encode(text, add_special_tokens=False).ids + [0]
+    assert codec.encode([text])[0] == codec.library.encode(text)
+    assert not any(part in key for key in [*encoder, *codec._known])
+
+
+def test_piece_digests_match_the_library(spark):
+    texts = ["Some words, 12 of them", None, "", "  \u6c49\u5b57\u2581x\n\ny "]
+    library = piece_tokens.piece_codec(jobs.tokenizer_file(jobs.PIECE_MODEL)).library
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for row in piece_tokens.digest_pieces(frame, jobs.tokenizer_file(jobs.PIECE_MODEL)).collect():
+        ids = library.encode(texts[row.doc_id] or "")
+        assert tuple(row)[1:] == (len(ids), sha(",".join(map(str, ids))), sha(library.decode(ids)))
+
+
+def test_line_field_marginals_match_all_labellings():
+    draw = np.random.default_rng(2)
+    field, features = line_quality.LineField(draw.normal(size=3), draw.normal(size=(2, 2))), draw.normal(size=(6, 3))
+    odds, weights = features @ field.weights, {}
+    for labelling in product((0, 1), repeat=6):
+        weights[labelling] = np.exp(odds @ labelling + sum(field.pairs[a, b] for a, b in zip(labelling, labelling[1:])))
+    good = [sum(w for y, w in weights.items() if y[line]) / sum(weights.values()) for line in range(6)]
+    assert np.allclose(field.marginals(features), good)
+
+
 def test_ablation_counts(odd):
     ledger = rule_ledger.build_ledger(odd).cache()
     found = {r.rule: r for r in rule_ledger.ablation(ledger, "v1").collect()}

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm import dataset_manifest, periodic_runs, shingle_join
+from starloom.llm import dataset_manifest, grouped_links, periodic_runs, shingle_join
 
 DOCUMENTS = "doc_id long, source string, lang string, n_chars long, text string, place string, tree string"
 
@@ -154,7 +154,7 @@ def _families(rng):
 @pytest.mark.parametrize("elements", [1 << 20, 1 << 14])
 def test_similar_documents_match_all_pairs(spark, monkeypatch, elements):
     """Also where a group is dealt to many blocks."""
-    monkeypatch.setattr(shingle_join, "BLOCK_ELEMENTS", elements)
+    monkeypatch.setattr(grouped_links, "BLOCK_ELEMENTS", elements)
     texts = _families(random.Random(elements))
     frame = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, key string").repartition(4)
     got = {r.doc_id: tuple(r) for r in shingle_join.similar_documents(frame).collect()}

@@ -31,15 +31,19 @@ def test_recall_and_order(spark):
     assert found[found.query_id == 50].sort_values("rank").vec_id.tolist() == [100, 101, 102, 103, 104]
 
 
-def test_visited_cells_reach_the_neighbours_of_many_vectors():
-    units = np.random.default_rng(3).normal(size=(4000, 64))
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
-    tables, queries = vector_search.fit_tables(units, 1_700_000), units[-300:]
-    cosines = queries @ units.T
-    cosines[np.arange(300), np.arange(3700, 4000)] = -2
-    near = np.argsort(-cosines, axis=1)[:, :5]
-    reached = (tables.cells(units)[:, near][..., None] == tables.probes(queries)[:, :, None]).any(axis=(0, 3))
-    assert reached.mean() >= 0.9
+def test_fewer_vectors_are_compared_where_neighbours_are_nearer():
+    random = np.random.default_rng(3)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    sample, queries = unit(random.normal(size=(4000, 64))), unit(random.normal(size=(200, 64)))
+    shares = []
+    for distance, number in ((1.05, 50_000), (0.8, 5_000_000)):
+        near = unit(queries[:, None] + distance * unit(random.normal(size=(200, 5, 64))))
+        tables = vector_search.fit_tables(sample, queries, near, number)
+        probes = tables.probes(queries)
+        reached = (tables.cells(near.reshape(-1, 64)).reshape(-1, 200, 5)[..., None] == probes[:, :, None]).any(axis=(0, 3))
+        assert reached.mean() >= 0.9
+        shares.append((tables.cells(sample)[:, None, :, None] == probes[:, :20, None]).any(axis=(0, 3)).mean())
+    assert shares[1] < 0.7 * shares[0]
 
 
 def test_query_far_from_all_others(spark):
@@ -96,6 +100,14 @@ def test_short_lead_before_an_advert():
     assert page_text.main_text(page) == f"Lead {'Long text ' * 9}End"
 
 
+def test_text_is_chosen_by_surge_and_dive_points(monkeypatch):
+    """The tags around the last lines are those of the article; only their distance and weight tell them apart."""
+    page = f"<article><p>{'Long text ' * 9}</p><p>More text</p></article><nav>1<p>2<p>3<p>4</nav><article><p>A lone line</p></article>"
+    assert page_text.main_text(page) == "Long text " * 9 + "More text"
+    monkeypatch.setattr(page_text, "stretches", lambda lengths: [(0, len(lengths))])
+    assert page_text.main_text(page).endswith("A lone line")
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (2, None, "", "x"), (3, "u", "plain", "x"), (4, "u", "<p <b", "x")],
                                   "page_id long, url string, html string, n_chars string")
