@@ -61,18 +61,26 @@ def fact_stock_movements(movement_lines: DataFrame, notes: DataFrame, products:
         F.col("Y10079").alias("CantidadKardex"))
 
 
-def stock_card_balance(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
-    """Every movement line of a product with the product's balance after it, in order of time and line id.
+def product_movements(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
+    """Movement lines with a product code: inbound quantities count up, outbound ones down, anything else as 0.
 
-    Inbound quantities count up, outbound ones down, anything else as 0. A product may hold a large share of
-    all lines, so running sums are taken within each of its days, on top of the balance that
-    the day opens with.
+    ``product`` is the code in its comparison form, ``day`` the day of the movement.
     """
     direction = notes.select("IdCabGuia", code_key("Y10004").alias("direction"))
     signed = F.when(F.col("direction") == "I", F.col("Y10079")).when(F.col("direction") == "S", -F.col("Y10079"))
-    lines = movement_lines.where(F.col("Y10001").isNotNull()).join(direction, "IdCabGuia", "left").select(
+    return movement_lines.where(F.col("Y10001").isNotNull()).join(direction, "IdCabGuia", "left").select(
         "IdDetGuia", "Y10001", "FCHMOV", F.coalesce(signed, F.lit(0)).cast("decimal(18,2)").alias("movement"),
         code_key("Y10001").alias("product"), F.to_date("FCHMOV").alias("day"))
+
+
+def stock_card_balance(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
+    """Every movement line of a product with the product's balance after it, in order of time and line id.
+
+    A product may hold a large share of
+    all lines, so running sums are taken within each of its days, on top of the balance that
+    the day opens with.
+    """
+    lines = product_movements(movement_lines, notes)
     earlier_days = Window.partitionBy("product").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     opening = lines.groupBy("product", "day").agg(F.sum("movement").alias("moved")) \
         .select("product", "day", F.sum("moved").over(earlier_days).alias("opening"))

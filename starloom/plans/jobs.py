@@ -24,7 +24,7 @@ from starloom.functions.fingerprint import fingerprint
 from starloom.operators.aggregates import max_attributes
 from starloom.operators.changes import predicate_delete as delete_rows
 from starloom.operators.columns import project_mapping, rename_columns
-from starloom.plans import inventory, maintenance, masters, purchasing, sync
+from starloom.plans import approvals, inventory, maintenance, masters, purchasing, stock, sync
 from starloom.session import new_scratch_path
 from starloom.sources.delimited import export_delimited, read_delimited
 from starloom.sources.erp import ErpExtract, erp_schema
@@ -240,6 +240,15 @@ def supplier_lead_times(spark: SparkSession, source_dir: str,
                                           erp.ca20, erp.de20, erp.ca10, erp.de10, erp.ma02, as_of)
 
 
+def purchase_spend_local(spark: SparkSession, source_dir: str) -> DataFrame:
+    erp = ErpExtract(spark, source_dir)
+    return purchasing.purchase_spend_local(erp.comaproreqdet, erp.comaproreqcab, erp.de20, erp.ca20, erp.ma50)
+
+
+def approval_state_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approvals.approval_state_by_month(ErpExtract(spark, source_dir).niveles)
+
+
 def step_max_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per requisition line, the largest approver, status and step time, independently."""
     steps = ErpExtract(spark, source_dir).niveles
@@ -272,6 +281,26 @@ def stock_card_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.stock_card_balance(erp.de10, erp.ca10)
 
 
+def stock_layers_fifo(spark: SparkSession, source_dir: str) -> DataFrame:
+    erp = ErpExtract(spark, source_dir)
+    return stock.stock_layers_fifo(erp.de10, erp.ca10)
+
+
+def stockout_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    erp = ErpExtract(spark, source_dir)
+    return stock.stockout_periods(erp.de10, erp.ca10)
+
+
+def replacement_origins(spark: SparkSession, source_dir: str) -> DataFrame:
+    erp = ErpExtract(spark, source_dir)
+    return stock.replacement_origins(erp.de10, erp.ca10)
+
+
+def product_abc_class(spark: SparkSession, source_dir: str, as_of: dt.date | str = PURCHASES_AS_OF) -> DataFrame:
+    erp = ErpExtract(spark, source_dir)
+    return stock.product_abc_class(erp.ma04, erp.de10, erp.ca10, as_of)
+
+
 def note_reason_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     erp = ErpExtract(spark, source_dir)
     return inventory.note_reason_labels(erp.ca10, erp.ma00)

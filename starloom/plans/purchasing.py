@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +46,7 @@ RETURN_REASON = 9             # return (outbound) or replacement (inbound)
 GOODS_ORDER_KIND = "P"
 REPAIR_SINCE = dt.date(2024, 1, 1)
 CURRENCY_CLASS = "0002"
+LOCAL_CURRENCY, DOLLAR = 1, 2  # currency numbers; the daily rate is that of the dollar
 
 QTY = "decimal(18,2)"
 AMT = "decimal(18,4)"
@@ -129,7 +130,7 @@ def purchase_first_receipt(movement_lines: DataFrame, notes: DataFrame) -> DataF
 # Order-line quantities and their repair
 # --------------------------------------------------------------------------
 
-def movement_credits(movement_lines: DataFrame, notes: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def movement_credits(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
     """Quantities received, returned and replaced, per purchase-order line id.
 
     received: lines of inbound purchase-receipt notes, by their order line.
@@ -138,12 +139,8 @@ def movement_credits(movement_lines: DataFrame, notes: DataFrame, only: DataFram
     of the movement line they replace (one hop; that line's note is not
     checked). Lines without a note count nowhere. One aggregation covers all
     three, after a union of the two sources of credits.
-
-    ``only``, a table of one column, limits the work to these order lines before notes are joined.
     """
-    own = movement_lines if only is None else \
-        movement_lines.join(only, movement_lines["SEQLIQ"] == only[only.columns[0]], "left_semi")
-    direct = own.join(_notes(notes), "IdCabGuia").select(
+    direct = movement_lines.join(_notes(notes), "IdCabGuia").select(
         F.col("SEQLIQ").alias("po_line"),
         F.when((F.col("direction") == "I") & (F.col("reason") == RECEIPT_REASON), F.lit("received"))
          .when((F.col("direction") == "S") & (F.col("reason") == RETURN_REASON), F.lit("returned"))
@@ -151,8 +148,7 @@ def movement_credits(movement_lines: DataFrame, notes: DataFrame, only: DataFram
         F.col("Y10079").alias("qty"))
     replacing_notes = _notes(notes).where((F.col("direction") == "I") & (F.col("reason") == RETURN_REASON))
     replacing = movement_lines.where(F.col("IdDetGuiaExt").isNotNull())
-    replaced_lines = own.where(F.col("SEQLIQ").isNotNull()).select(F.col("IdDetGuia").alias("replaced_line"),
-                                           F.col("SEQLIQ").alias("replaced_seqliq"))
+    replaced_lines = movement_lines.where(F.col("SEQLIQ").isNotNull()).select(F.col("IdDetGuia").alias("replaced_line"), F.col("SEQLIQ").alias("replaced_seqliq"))
     via_replacement = (replacing.join(replaced_lines, replacing["IdDetGuiaExt"] == replaced_lines["replaced_line"])
                        .join(replacing_notes.select("IdCabGuia"), "IdCabGuia")
                        .select(F.col("replaced_seqliq").alias("po_line"), F.lit("replaced").alias("kind"),
@@ -199,7 +195,7 @@ def repaired_po_lines(po_lines: DataFrame, po_headers: DataFrame, movement_lines
     """
     eligible = over_received_po_lines(po_lines, po_headers, first_day).select(
         F.col("Y20005").alias("eligible_line")).distinct()
-    credits = movement_credits(movement_lines, notes, eligible)
+    credits = movement_credits(movement_lines, notes)
     lookup = eligible.join(credits, eligible["eligible_line"] == credits["po_line"], "left")
     fixed = F.abs(zero_if_null("received") - (zero_if_null("returned") - zero_if_null("replaced")))
     return update_from_lookup(po_lines, lookup, po_lines["Y20005"] == lookup["eligible_line"], "RECIBIDO",
@@ -295,6 +291,11 @@ def _with_supplier(pairs: DataFrame, suppliers: DataFrame) -> DataFrame:
     return pairs.join(supp, supplier_code == supp["supplier_key"], "left")
 
 
+def _currency_number() -> Column:
+    """The order's currency code, else the requisition line's, as a number."""
+    return F.coalesce(blank_to_null_code(F.col("po_Y20055")), F.col("MONEDA").cast("string"), F.lit("0")).try_cast("int")
+
+
 def _key_lookups(pairs: DataFrame, products: DataFrame, suppliers: DataFrame,
                  codes: DataFrame) -> DataFrame:
     """Attach product, supplier and currency ids through their fallback codes.
@@ -306,10 +307,8 @@ def _key_lookups(pairs: DataFrame, products: DataFrame, suppliers: DataFrame,
             .select(int_code("codigo").alias("currency_code"), F.col("SEQMA00").alias("IdDimMoneda"))
             .where(F.col("currency_code").isNotNull()))
     product_code = code_key(F.coalesce(F.col("pol_Y20001"), F.col("SEQPRODUCTO")))
-    currency = F.coalesce(blank_to_null_code(F.col("po_Y20055")),
-                          F.col("MONEDA").cast("string"), F.lit("0")).try_cast("int")
     return (_with_supplier(pairs.join(prod, product_code == prod["product_key"], "left"), suppliers)
-            .join(curr, currency == curr["currency_code"], "left"))
+            .join(curr, _currency_number() == curr["currency_code"], "left"))
 
 
 def purchase_dimension_keys(lines: DataFrame, po_lines: DataFrame, po_headers: DataFrame,
@@ -339,6 +338,39 @@ def purchase_order_attributes(lines: DataFrame, headers: DataFrame, po_lines: Da
         "SEQAPRODET", F.col("pol_Y20005").alias("po_line"), *_order_attribute_columns()))
 
 
+def latest_rates(days: DataFrame, rates: DataFrame) -> DataFrame:
+    """``day`` and the latest rate known by its end, for each of the days (one column); days before all rates have none.
+
+    Rates and days are laid in one order and the latest rate is carried on; both number a few thousand at most.
+    """
+    latest = rates.groupBy(F.to_date("Y50006").alias("day")).agg(F.max(F.struct("Y50006", "Y50C66"))["Y50C66"].alias("rate"))
+    both = latest.unionByName(days.toDF("day").where("day is not null"), allowMissingColumns=True) \
+        .groupBy("day").agg(F.max("rate").alias("rate"))
+    return both.select("day", F.last("rate", ignorenulls=True).over(Window.orderBy("day")).alias("rate"))
+
+
+def purchase_spend_local(lines: DataFrame, headers: DataFrame, po_lines: DataFrame, po_headers: DataFrame,
+                         rates: DataFrame) -> DataFrame:
+    """Ordered amounts per month and supplier in local currency.
+
+    Dollars are converted at the latest rate of the quotation day or before. Amounts in other currencies, or from before the
+    first rate, are counted but not added.
+    """
+    pairs = _with_header(line_order_pairs(lines, po_lines, po_headers), headers).select(
+        F.to_date(F.coalesce("po_fecha_emi_oc", "po_Y20006")).alias("ordered"), *_line_value_columns(),
+        code_key(F.coalesce("po_Y20011", "SEQPROVEEDOR")).alias("supplier"), _currency_number().alias("currency"),
+        F.to_date(F.coalesce("hdr_FCHCOTIZA", "hdr_FCHEDIT")).alias("day")).where("ordered is not null")
+    days = headers.select(F.to_date(F.coalesce("FCHCOTIZA", "FCHEDIT")).alias("day")).distinct()
+    priced = pairs.join(latest_rates(days, rates), "day", "left")
+    amount = F.round(F.col("CantPedida") * F.col("PrecioCompra"), 2)
+    local = F.when(F.col("currency") == LOCAL_CURRENCY, amount) \
+        .when(F.col("currency") == DOLLAR, F.round(amount.cast("decimal(28,2)") * F.col("rate"), 2))
+    unconverted = ~F.coalesce((F.col("currency") == LOCAL_CURRENCY) | (F.col("currency") == DOLLAR) & F.col("rate").isNotNull(), F.lit(False))
+    return priced.groupBy(F.trunc("ordered", "month").alias("month"), "supplier").agg(
+        F.count("*").alias("order_lines"), F.count_if(unconverted).alias("unconverted_lines"),
+        F.coalesce(F.sum(local), F.lit(0)).cast("decimal(38,2)").alias("amount_local"))
+
+
 def _inbox_window_columns() -> list[Column]:
     shown = F.coalesce(F.col("po_PROCESOO"), F.col("hdr_PROCESOR")).isin(*INBOX_FLOWS)
     return [F.when(shown, F.col("FechaIngresoBandeja")).alias("FechaIngresoBandeja"),

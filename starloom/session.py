@@ -10,7 +10,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in the package relies on: adaptive execution re-plans
 # joins and partition counts at run time and splits skewed join partitions.
@@ -70,3 +70,11 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, never used folder path under the shared checkpoint folder."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark)}/starloom/{purpose}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """A DataFrame written under the shared checkpoint folder and read back, so that what follows neither repeats its
+    work nor depends on executors that may be lost."""
+    path = new_scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
