@@ -1,4 +1,4 @@
-"""Join building blocks: code-class lookups and one-to-many joins that survive a hot key.
+"""Join building blocks: code-class lookups.
 
 Joins carry no broadcast hints. The broadcast decision is left to size checks
 Spark makes itself: the planner compares its estimate of a side (an upper
@@ -21,24 +21,3 @@ def code_class(codes: DataFrame, clasif: str, active_only: bool = False) -> Data
     if active_only:
         rows = rows.where(F.col("estado") == 1)
     return rows
-
-
-def left_join_many(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """The left outer join of ``left`` to ``right`` on one key, safe when ``right``
-    holds very many rows for one key.
-
-    Adaptive execution splits a skewed partition only on a side it may
-    replicate the other side against: for a left outer join that is the left
-    side, so a hot key on the right would be joined by one task. Here the
-    matches come from an inner join, which may be split on either side, and
-    the left rows without a match (a NULL key never matches) from an anti
-    join against the right side's distinct keys, which partial aggregation
-    keeps to one row per key and task. The optimizer may push the anti join
-    down to the table the key comes from. The rows are those of the left
-    outer join, with NULL right columns where nothing matched. The two sides
-    must not share a column name (prefix one of them first).
-    """
-    matched = left.join(right, left[left_key] == right[right_key], "inner")
-    keys = right.select(F.col(right_key).alias("__right_key")).distinct()
-    unmatched = left.join(keys, left[left_key] == keys["__right_key"], "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)

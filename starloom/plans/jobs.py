@@ -122,10 +122,9 @@ def dim_calendar(spark: SparkSession, source_dir: str | None = None,
 def fact_purchases(spark: SparkSession, source_dir: str, as_of: dt.date | str = PURCHASES_AS_OF,
                    warehouse_dir: str | None = None) -> DataFrame:
     """Repair received quantities, rebuild the purchasing fact and load it."""
-    erp = ErpExtract(spark, source_dir)
-    fact = purchasing.fact_purchases(
-        erp.almpedidocab, erp.comaproreqcab, erp.comaproreqdet, erp.niveles, erp.ca20, erp.de20,
-        erp.ca10, erp.de10, erp.ma50, erp.ma04, erp.ma02, erp.ma00, as_of)
+    tables = ErpExtract(spark, source_dir).tables([
+        "almpedidocab", "comaproreqcab", "comaproreqdet", "niveles", "ca20", "de20", "ca10", "de10", "ma50", "ma04", "ma02", "ma00"])
+    fact = purchasing.fact_purchases(*tables.values(), as_of)
     rows, _ = publish(warehouse_store(spark, warehouse_dir), "FactCompras", fact)
     return rows
 
@@ -150,20 +149,27 @@ def fact_maintenance(spark: SparkSession, source_dir: str, warehouse_dir: str |
 # --------------------------------------------------------------------------
 
 def repair_received_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
-    erp = ErpExtract(spark, source_dir)
-    return purchasing.repair_received_quantity(erp.de20, erp.ca20, erp.de10, erp.ca10)
+    tables = ErpExtract(spark, source_dir).tables(["de20", "ca20", "de10", "ca10"])
+    return purchasing.repair_received_quantity(*tables.values())
 
 
-def repair_write_back(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Correct the received quantities in a stored copy of the order lines, and return that copy.
+def write_back_received_quantities(store: TableStore, table: str, po_headers: DataFrame, movement_lines: DataFrame,
+                                   notes: DataFrame) -> LoadReport:
+    """Correct the received quantities in a stored table of order lines.
 
     Only changed lines are passed on; the old copy stays current if the update fails.
     """
+    stored = store.read(table, erp_schema("de20"))
+    changes = purchasing.received_quantity_changes(stored, po_headers, movement_lines, notes)
+    return sync.update_by_key(store, table, changes, ["Y20005"])
+
+
+def repair_write_back(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correct the received quantities in a stored copy of the order lines, and return that copy."""
     erp = ErpExtract(spark, source_dir)
     store = TableStore(spark, new_scratch_path(spark, "order-lines"))
     store.replace("order_lines", erp.de20)
-    stored = store.read("order_lines", erp.de20.schema)
-    sync.update_by_key(store, "order_lines", purchasing.received_quantity_changes(stored, erp.ca20, erp.de10, erp.ca10), ["Y20005"])
+    write_back_received_quantities(store, "order_lines", erp.ca20, erp.de10, erp.ca10)
     return store.read("order_lines", erp.de20.schema)
 
 

@@ -8,6 +8,8 @@ the meaning of a query.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -72,11 +74,16 @@ def erp_schema(name: str) -> StructType:
     return StructType.fromDDL(ERP_SCHEMAS.get(name) or MASTER_SCHEMAS[name])
 
 
+#: Lower-case columns of the extract files that this process has looked at.
+_found_columns: dict[str, frozenset[str]] = {}
+
+
 class ErpExtract:
     """Lazy access to the ERP tables stored as ``<folder>/<table>.parquet``.
 
     Tables are read on first use with their declared schema and then reused, so
-    one job plans each scan once and Catalyst can share identical subplans.
+    one job plans each scan once and Catalyst can share identical subplans. An absent column raises an error; each file's
+    columns are looked up once in a process, those of a job's tables together.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -90,12 +97,19 @@ class ErpExtract:
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             schema = erp_schema(name)
-            present = {c.lower() for c in self.spark.read.parquet(self.path(name)).columns}
-            if absent := [c for c in schema.names if c.lower() not in present]:
+            self._look_up([name])
+            if absent := [c for c in schema.names if c.lower() not in _found_columns[self.path(name)]]:
                 raise ValueError(f"{self.path(name)} lacks the columns {absent}")
             self._tables[name] = self.spark.read.schema(schema).parquet(self.path(name))
         return self._tables[name]
 
+    def _look_up(self, names) -> None:
+        paths = [p for p in map(self.path, names) if p not in _found_columns]
+        columns = lambda path: frozenset(c.lower() for c in self.spark.read.parquet(path).columns)
+        if paths:
+            with ThreadPoolExecutor(max_workers=len(paths)) as pool:
+                _found_columns.update(zip(paths, pool.map(columns, paths)))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in ERP_SCHEMAS or name in MASTER_SCHEMAS:
             return self.table(name)
@@ -103,4 +117,5 @@ class ErpExtract:
 
     def tables(self, names) -> dict[str, DataFrame]:
         """The named tables, read with their declared schemas."""
+        self._look_up(names)
         return {n: self.table(n) for n in names}

@@ -280,51 +280,3 @@ def test_hot_product_partition_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
-
-
-def test_left_join_many_equals_left_outer_join(spark):
-    from starloom.operators.joins import left_join_many
-    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n"), (4, "d"), (4, "d2")], "k long, lv string")
-    right = spark.createDataFrame([(1, "x"), (1, "y"), (4, "z"), (None, "rn"), (7, "w")], "rk long, rv string")
-    got = left_join_many(left, right, "k", "rk")
-    want = left.join(right, left["k"] == right["rk"], "left")
-    assert got.columns == want.columns
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
-    assert got.count() == 6
-
-
-def test_hot_order_line_key_is_split(spark):
-    """A third of the order lines on one requisition line: the pairing of lines
-    with order lines splits that key over several tasks (a left outer join
-    could only split the requisition side) and keeps every pair."""
-    from pyspark.sql import functions as F
-    from starloom.operators.joins import left_join_many
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
-                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    saved = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        n = 60000
-        lines = spark.range(1000).select(F.col("id").alias("SEQAPRODET"), F.lit("line").alias("lv"))
-        orders = spark.range(n).select(
-            F.col("id").alias("Y20005"),
-            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 500).alias("pol_SEQAPRODET"))
-        pairs = left_join_many(lines, orders, "SEQAPRODET", "pol_SEQAPRODET")
-        assert pairs.count() == n + 500
-        hot = orders.where(F.col("pol_SEQAPRODET") == 7).count()
-        assert hot > n // 3
-        assert pairs.where(F.col("SEQAPRODET") == 7).count() == hot
-        pairs.collect()
-        plan = pairs._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin(skew=true)" in plan
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)

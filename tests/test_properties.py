@@ -48,19 +48,3 @@ def test_month_replacement_never_alters_other_months(spark, data_root):
         return df.where(~in_month(df["FCHMOV"], month))
     assert sorted(outside(result).collect()) == sorted(outside(target).collect())
     assert result.where(in_month(result["FCHMOV"], month)).count() == de10.where(in_month(de10["FCHMOV"], month)).count()
-
-
-key_lists = st.lists(st.one_of(st.none(), st.integers(0, 4)), max_size=10)
-
-
-@settings(max_examples=10, deadline=None)
-@given(key_lists, key_lists)
-def test_left_join_many_has_the_rows_of_a_left_outer_join(spark, left_keys, right_keys):
-    from starloom.operators.joins import left_join_many
-    left = spark.createDataFrame([(k, i) for i, k in enumerate(left_keys)], "k long, li long")
-    right = spark.createDataFrame([(k, i) for i, k in enumerate(right_keys)], "rk long, ri long")
-    got = sorted(map(tuple, left_join_many(left, right, "k", "rk").collect()), key=repr)
-    want = [(lk, li, rk, ri) for li, lk in enumerate(left_keys)
-            for rk, ri in ([(k, i) for i, k in enumerate(right_keys) if lk is not None and k == lk]
-                           or [(None, None)])]
-    assert got == sorted(want, key=repr)

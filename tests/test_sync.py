@@ -168,6 +168,16 @@ def test_month_partitioned_replacement_writes_only_that_month(spark, scratch):
     assert rows(table.read(ddl)) == [(3, None), (9, dt.datetime(2026, 6, 20))]
 
 
+def test_replaced_month_reaches_the_source_scan(spark, scratch):
+    """Other months of the source are not read, whether months come from times or from date keys."""
+    from starloom.functions.dates import in_month, in_month_key
+    spark.createDataFrame([(20260603, dt.datetime(2026, 6, 3))], "k int, t timestamp_ntz").write.parquet(f"{scratch}/s")
+    source = spark.read.parquet(f"{scratch}/s")
+    plan = lambda test: source.where(test)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(t,2026-06-01T00:00)" in plan(in_month(source["t"], dt.date(2026, 6, 15)))
+    assert "GreaterThanOrEqual(k,20260600)" in plan(in_month_key(source["k"], dt.date(2026, 6, 15)))
+
+
 def test_insert_only_key_range_matches_unbounded_with_nulls_and_composite_keys(spark, scratch):
     ddl = "a int, b string, v string"
     target_rows = [(1, "x", "t1"), (5, None, "t5"), (None, "y", "tn"), (9, "z", "t9"), (3, "x", "t3")]
