@@ -24,7 +24,7 @@ from starloom.functions.fingerprint import fingerprint
 from starloom.operators.aggregates import max_attributes
 from starloom.operators.changes import predicate_delete as delete_rows
 from starloom.operators.columns import project_mapping, rename_columns
-from starloom.plans import approvals, inventory, maintenance, masters, purchasing, stock, sync
+from starloom.plans import approvals, inventory, maintenance, masters, purchasing, stock, supplier_profile, sync
 from starloom.session import new_scratch_path
 from starloom.sources.delimited import export_delimited, read_delimited
 from starloom.sources.erp import ErpExtract, erp_schema
@@ -251,6 +251,15 @@ def purchase_spend_local(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.purchase_spend_local(erp.comaproreqdet, erp.comaproreqcab, erp.de20, erp.ca20, erp.ma50)
 
 
+def supplier_year_profile(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the monthly summaries, and return the profiles that follow from them."""
+    erp = ErpExtract(spark, source_dir)
+    store = TableStore(spark, warehouse_dir or new_scratch_path(spark, "supplier-months"))
+    summaries = supplier_profile.monthly_summaries(erp.de20, erp.ca20)
+    store.replace("supplier_months", summaries)
+    return supplier_profile.supplier_year_profile(store.read("supplier_months", summaries.schema))
+
+
 def approval_state_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return approvals.approval_state_by_month(ErpExtract(spark, source_dir).niveles)
 

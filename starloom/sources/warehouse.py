@@ -173,11 +173,12 @@ class MonthPartitionedTable:
         """Month groups that currently exist (``__month=<yyyyMM>`` names)."""
         return sorted(self._current_month_dirs())
 
-    def read(self, schema: StructType | str) -> DataFrame:
-        """Current rows of every month."""
+    def read(self, schema: StructType | str, months: list[int] | None = None) -> DataFrame:
+        """Current rows of every month, or of the months given."""
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        paths = list(self._current_month_dirs().values())
+        wanted = None if months is None else {f"{self.MONTH}={m}" for m in months}
+        paths = [path for month, path in self._current_month_dirs().items() if wanted is None or month in wanted]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans import approvals, audits, inventory, jobs, purchasing, stock
-from starloom.sources.erp import erp_schema
+from starloom.sources.erp import ErpExtract, erp_schema
 from starloom.sources.warehouse import TableStore
+from starloom.streaming import overdue
 from tests.test_plans import T, _purchase_inputs, empty, table
 
 
@@ -142,3 +143,38 @@ def test_lead_times(spark):
     given["po_lines"] = empty(spark, "de20")
     got = purchasing.supplier_lead_times(*[given[n] for n in names], "2026-06-15").collect()
     assert [tuple(r) for r in got] == [(None, 1, 0, 0, 0, None, None)]
+
+
+def test_supplier_profiles_against_exact_figures(spark, data_root):
+    """Counts of lines are exact; products and medians keep to their bounds."""
+    erp = ErpExtract(spark, f"{data_root}/sf0.1")
+    lines = erp.de20.join(erp.ca20.select(F.col("Y20005").alias("id_oc"), "Y20011", "fecha_emi_oc", "Y20006"), "id_oc").select(
+        F.upper(F.rtrim("Y20011")).alias("supplier"), F.trunc(F.coalesce("fecha_emi_oc", "Y20006"), "month").alias("month"),
+        F.upper(F.rtrim("Y20001")).alias("product"), "Y20084").collect()
+    found = jobs.supplier_year_profile(spark, f"{data_root}/sf0.1").collect()
+    assert {(r.supplier, r.month) for r in found} == {(r.supplier, r.month) for r in lines}
+    by_supplier = {}
+    for line in lines:
+        by_supplier.setdefault(line.supplier, []).append(line)
+    for row in found[::7]:
+        first = dt.date(row.month.year - 1, row.month.month, 1)
+        year = [r for r in by_supplier[row.supplier] if first < r.month <= row.month]
+        products, quantities = len({r.product for r in year} - {None}), [r.Y20084 for r in year]
+        assert row.order_lines == len(year) and abs(row.distinct_products - products) <= 0.05 * products
+        assert row.median_quantity in quantities
+        assert max(sum(q < row.median_quantity for q in quantities), sum(q > row.median_quantity for q in quantities)) <= 0.55 * len(year)
+
+
+def test_overdue_lines_follow_late_and_repeated_steps(spark, scratch):
+    """Line 1 leaves in time by a step that arrives late; line 2 falls due because time moves on."""
+    step = lambda line, number, level, at, status=None, user=5: {
+        "SEQAPRODET": line, "codnivel": number, "Nivel": level, "Estado": status, "usuario": user, "fechaModi": at}
+    store = TableStore(spark, f"{scratch}/store")
+    waves = [([step(1, 1, 3, T(2026, 1, 1)), step(2, 1, 3, T(2026, 1, 5)), step(3, 1, 3, T(2026, 1, 1, 1)), step(9, 1, 1, T(2026, 1, 11, 1), user=6106)], {1}),
+             ([step(1, 2, 8, T(2026, 1, 11), 23), step(3, 2, 9, T(2026, 1, 12), 23), step(9, 2, 1, T(2026, 1, 15))], {3}),
+             ([step(9, 2, 1, T(2026, 1, 15)), step(9, 3, 1, T(2026, 1, 15, 1), user=None)], {2, 3})]
+    for number, (steps, late) in enumerate(waves):
+        table(spark, "niveles", *steps).write.mode("append").parquet(f"{scratch}/in")
+        # the last run starts anew, so that all steps come again
+        overdue.run_overdue_stream(spark, f"{scratch}/in", store, f"{scratch}/checkpoint-{number // 2}")
+        assert {r[0] for r in store.read(overdue.OVERDUE, "SEQAPRODET long").collect()} == late
