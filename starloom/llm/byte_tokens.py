@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from functools import cache
 
 import numpy as np
@@ -15,12 +16,14 @@ LONGEST_KNOWN = 40
 #: A byte-level tokenizer never merges over a space that a visible character
 #: follows, so what lies between such places can be encoded by itself.
 _PART_START = re.compile(r" (?=\S)")
+_OTHER_SPACE = re.compile(r" (?!\S)")
 #: A single line end stands alone, too.
 _LINE_END = re.compile(r"\n(?<=\S\n)(?=\S)")
 #: How byte-level vocabularies spell bytes: visible Latin-1 characters stand for themselves, the others
 #: for characters from 256 on, in order.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _SPELLED = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_SPACE = chr(_SPELLED[0x20])
 
 
 class ByteEncoder(dict):
@@ -38,6 +41,7 @@ class ByteEncoder(dict):
         self._special = re.compile(f"({'|'.join(map(re.escape, self._names))})")
         self._model = self._tokenizer.model
         self.dtype = np.dtype("<u2") if self._tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
+        self._code = "H" if self.dtype.itemsize == 2 else "I"
         self._mark = {mark: self._encode(mark) for mark in ",.\n"}
 
     def _encode(self, text: str) -> bytes:
@@ -61,8 +65,8 @@ class ByteEncoder(dict):
         return ids
 
     def _word(self, word: str) -> bytes:
-        spelled = word.encode().decode("latin-1").translate(_SPELLED)
-        return np.array([t.id for t in self._model.tokenize(spelled)], self.dtype).tobytes()
+        spelled = word.replace(" ", _SPACE) if word.isascii() else word.encode().decode("latin-1").translate(_SPELLED)
+        return array(self._code, [t.id for t in self._model.tokenize(spelled)]).tobytes()
 
     def ids(self, text: str | None, end: int) -> np.ndarray:
         """The ids of a text (null: none), then ``end``."""
@@ -70,7 +74,7 @@ class ByteEncoder(dict):
         text = text or ""
         # special tokens stand between the others
         for piece in self._special.split(text) if any(name in text for name in self._names) else [text]:
-            first, *rest = _PART_START.split(piece)
+            first, *rest = _PART_START.split(piece) if _OTHER_SPACE.search(piece) else piece.split(" ")
             ids += [self._encode(first), *map(self.__getitem__, rest)]
         return np.frombuffer(b"".join([*ids, self.dtype.type(end).tobytes()]), self.dtype)
 
