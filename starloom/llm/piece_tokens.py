@@ -44,7 +44,7 @@ class PieceCodec:
         self._pieces = {self.library.id_to_piece(i): i for i in ids if i not in special}
         if any(SPACE in piece.lstrip(SPACE) for piece in self._pieces):
             raise ValueError(f"{path}: pieces run on over spaces; its texts can't be encoded in parts")
-        self._scores = {piece: self.library.get_score(i) for piece, i in self._pieces.items()}
+        self._costs = {piece: -self.library.get_score(i) for piece, i in self._pieces.items()}
         self._bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self._known: dict[str, tuple[int, ...]] = {}
         self.decimal = [str(i) for i in ids]
@@ -52,29 +52,29 @@ class PieceCodec:
     def merge(self, part: str) -> tuple[int, ...]:
         """The ids of one part, by the agenda of adjacent pairs."""
         symbols = list(part.replace(" ", SPACE))
-        size, scores = len(symbols), self._scores
+        size, cost = len(symbols), self._costs.get
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        agenda = [(-scores[pair], at, pair) for at, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if pair in scores]
+        agenda = [(best, at, pair) for at, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if (best := cost(pair)) is not None]
         heapify(agenda)
         while agenda:
             _, at, pair = heappop(agenda)
             right = after[at]
             # a pair whose symbols have been merged meanwhile is out of date
-            if not symbols[at] or right >= size or symbols[at] + symbols[right] != pair:
+            if right == size or not (own := symbols[at]) or own + symbols[right] != pair:
                 continue
             symbols[at], symbols[right] = pair, ""
             after[at] = beyond = after[right]
             if beyond < size:
                 before[beyond] = at
-                if (new := pair + symbols[beyond]) in scores:
-                    heappush(agenda, (-scores[new], at, new))
+                if (best := cost(new := pair + symbols[beyond])) is not None:
+                    heappush(agenda, (best, at, new))
             left = before[at]
-            if left >= 0 and (new := symbols[left] + pair) in scores:
-                heappush(agenda, (-scores[new], left, new))
+            if left >= 0 and (best := cost(new := symbols[left] + pair)) is not None:
+                heappush(agenda, (best, left, new))
         ids: list[int] = []
         for symbol in filter(None, symbols):
-            if symbol in self._pieces:
-                ids.append(self._pieces[symbol])
+            if (piece := self._pieces.get(symbol)) is not None:
+                ids.append(piece)
             else:
                 ids += [self._bytes[b] for b in symbol.encode()]
         return tuple(ids)
