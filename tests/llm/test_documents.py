@@ -124,6 +124,19 @@ def test_long_parts_are_not_remembered():
     assert not any(part in key for key in [*encoder, *codec._known])
 
 
+def test_ids_match_the_libraries_on_odd_white_space():
+    """Made-up texts of words, marks and all kinds of white space, alone and in rows."""
+    encoder = byte_tokens.byte_encoder(jobs.tokenizer_file(jobs.BYTE_TOKENIZER))
+    codec = piece_tokens.piece_codec(jobs.tokenizer_file(jobs.PIECE_MODEL))
+    plain = Tokenizer.from_file(jobs.tokenizer_file(jobs.BYTE_TOKENIZER))
+    draw = random.Random(4)
+    parts = [" ", " ", "  ", "\n", "\t", "\r", "\u00a0", "\u2003", "\x1c", "\x85", "a", "the", "Z\u00e9", "\u00df", "\u65e5\u672c", ".", ",", "'s", "12", "###"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(5000)]
+    for text in texts:
+        assert encoder.ids(text, 0).tolist() == plain.encode(text, add_special_tokens=False).ids + [0], repr(text)
+    assert codec.encode(texts) == codec.library.encode(texts)
+
+
 def test_piece_digests_match_the_library(spark):
     texts = ["Some words, 12 of them", None, "", "  \u6c49\u5b57\u2581x\n\ny "]
     library = piece_tokens.piece_codec(jobs.tokenizer_file(jobs.PIECE_MODEL)).library
