@@ -38,6 +38,8 @@ LEAST_PROJECTIONS, MOST_PROJECTIONS = 2, 7
 SAMPLE_VECTORS, SAMPLE_QUERIES, SAMPLE_RECALL = 4000, 200, 0.94
 #: Vectors on either side of one block of comparisons.
 BLOCK = 4000
+#: Cells around vectors, over all tables, that are numbered at once.
+PROBED_CELLS = 100_000
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,11 @@ class CellTables:
     def probes(self, vectors: np.ndarray) -> np.ndarray:
         """The cells around each vector, likeliest first: (tables, vectors, cells)."""
         places, steps = self._places(vectors), self.steps
+        at_once = max(1, PROBED_CELLS // (len(places) * len(steps)))
+        # coordinates of all neighbouring cells take many times the memory of their numbers, so few vectors are taken at a time
+        return np.concatenate([self._probes(places[:, i:i + at_once], steps) for i in range(0, max(1, len(vectors)), at_once)], axis=1)
+
+    def _probes(self, places: np.ndarray, steps: np.ndarray) -> np.ndarray:
         within = places - np.floor(places)
         distance = within**2 @ (steps == -1).T + (1 - within)**2 @ (steps == 1).T
         order = np.argsort(distance, axis=2, kind="stable")[:, :, :self.visits]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +48,20 @@ def test_fewer_vectors_are_compared_where_neighbours_are_nearer():
     assert shares[1] < 0.7 * shares[0]
 
 
+def test_many_cells_are_probed_in_little_memory():
+    """Coordinates of all cells around 200 vectors would take 200 MB, and as much again in each step."""
+    random = np.random.default_rng(5)
+    tables = vector_search.CellTables(random.normal(size=(8, 16, 7)), random.uniform(0, 1, (8, 7)), 3**7)
+    vectors = random.normal(size=(200, 16))
+    tracemalloc.start()
+    probes = tables.probes(vectors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert probes.shape == (8, 200, 3**7) and peak < 100e6
+    assert (probes[:, :, 0] == tables.cells(vectors)).mean() > 0.1
+    assert (probes[:, 150:151] == tables.probes(vectors[150:151])).all()
+
+
 def test_query_far_from_all_others(spark):
     vectors = np.random.default_rng(4).normal(scale=0.001, size=(3000, 16))
     vectors[:, 0] += 1
