@@ -15,6 +15,8 @@ adaptive execution splits. No aggregation ever collects a product's lines.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ INBOUND_REASON_CLASS = "0004"
 OUTBOUND_REASON_CLASS = "0005"
 MAIN_WAREHOUSE = "001"
 QUARANTINE_MARK = "CUARE"     # location names holding quarantined stock contain this
+#: Movement lines, about, that one task sorts.
+TASK_LINES = 250_000
 
 
 def _reason_class(direction_col: str = "Y10004") -> F.Column:
@@ -61,14 +65,25 @@ def fact_stock_movements(movement_lines: DataFrame, notes: DataFrame, products:
         F.col("Y10079").alias("CantidadKardex"))
 
 
-def product_movements(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
+def line_dealer(movement_lines: DataFrame) -> Callable[..., DataFrame]:
+    """A function that deals rows over tasks by some keys, each task getting about ``TASK_LINES``.
+
+    It is meant for frames with about as many rows as there are movement lines. So a task's memory does not grow with
+    the table. Few lines are left to the planner, which then needs no more than a task for each core.
+    """
+    tasks = -(-movement_lines.count() // TASK_LINES)
+    few = tasks <= movement_lines.sparkSession.sparkContext.defaultParallelism
+    return lambda frame, *keys: frame if few else frame.repartition(tasks, *keys)
+
+
+def product_movements(movement_lines: DataFrame, notes: DataFrame, deal: Callable[..., DataFrame]) -> DataFrame:
     """Movement lines with a product code: inbound quantities count up, outbound ones down, anything else as 0.
 
-    ``product`` is the code in its comparison form, ``day`` the day of the movement.
+    ``product`` is the code in its comparison form, ``day`` the day of the movement. ``deal`` comes from ``line_dealer``.
     """
     direction = notes.select("IdCabGuia", code_key("Y10004").alias("direction"))
     signed = F.when(F.col("direction") == "I", F.col("Y10079")).when(F.col("direction") == "S", -F.col("Y10079"))
-    return movement_lines.where(F.col("Y10001").isNotNull()).join(direction, "IdCabGuia", "left").select(
+    return deal(movement_lines.where(F.col("Y10001").isNotNull()), "IdCabGuia").join(direction, "IdCabGuia", "left").select(
         "IdDetGuia", "Y10001", "FCHMOV", F.coalesce(signed, F.lit(0)).cast("decimal(18,2)").alias("movement"),
         code_key("Y10001").alias("product"), F.to_date("FCHMOV").alias("day"))
 
@@ -80,7 +95,7 @@ def stock_card_balance(movement_lines: DataFrame, notes: DataFrame) -> DataFrame
     all lines, so running sums are taken within each of its days, on top of the balance that
     the day opens with.
     """
-    lines = product_movements(movement_lines, notes)
+    lines = product_movements(movement_lines, notes, line_dealer(movement_lines))
     earlier_days = Window.partitionBy("product").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     opening = lines.groupBy("product", "day").agg(F.sum("movement").alias("moved")) \
         .select("product", "day", F.sum("moved").over(earlier_days).alias("opening"))

@@ -8,12 +8,13 @@ products.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.codes import code_key
-from starloom.plans.inventory import product_movements
+from starloom.plans.inventory import line_dealer, product_movements
 from starloom.plans.purchasing import replacement_links
 from starloom.session import stored
 
@@ -25,20 +26,34 @@ RANK_IDS = 100_000
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 
 
-def _unit_ranges(lines: DataFrame) -> DataFrame:
+def _unit_ranges(lines: DataFrame, deal: Callable[..., DataFrame]) -> DataFrame:
     """Each line with the range of units that it moves, counted over its product's lines of the same kind.
 
-    The first unit of a product's first line, by time and line id, is number 0.
+    The first unit of a product's first line, by time and line id, is number 0. The units that only one kind has get a line
+    without an id on the other side. ``block_units`` is how many units a block of the product has.
     """
     kind = ["product", "is_issue"]
-    earlier_days = Window.partitionBy(*kind).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    opening = lines.groupBy(*kind, "day").agg(F.sum("units").alias("moved")) \
-        .select(*kind, "day", F.sum("moved").over(earlier_days).alias("opening"))
-    so_far = F.sum("units").over(Window.partitionBy(*kind, "day").orderBy("FCHMOV", "IdDetGuia"))
-    # a line without a time comes first, on top of nothing
-    return lines.withColumn("so_far", so_far).join(opening, [*kind, "day"], "left") \
-        .withColumn("end", F.coalesce("opening", F.lit(0)) + F.col("so_far")) \
-        .select(*kind, "day", "IdDetGuia", (F.col("end") - F.col("units")).alias("start"), "end")
+    by_day, product = Window.partitionBy(*kind).orderBy("day"), Window.partitionBy("product")
+    days = deal(lines, *kind, "day").groupBy(*kind, "day").agg(F.sum("units").alias("moved"), F.count("*").alias("lines"))
+    issued, received = (F.coalesce(F.sum(F.when(F.col("is_issue") == is_issue, F.col("moved"))).over(product), F.lit(0)) for is_issue in (True, False))
+    days = deal(days, "product").withColumns({
+        "units": F.coalesce(F.sum("moved").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "nth": F.row_number().over(by_day)}) \
+        .withColumns({"issued": issued, "received": received, "lines": F.sum("lines").over(product)})
+    total = F.greatest("issued", "received")
+    # the first day of the kind with more units also brings the other kind's missing ones
+    brings_rest = (F.col("nth") == 1) & F.when(F.col("is_issue"), F.col("issued") > F.col("received")).otherwise(F.col("received") > F.col("issued"))
+    opening = days.select(
+        *kind, "day", "units", F.lit(False).alias("is_line"), F.ceil(total / F.ceil(F.col("lines") / LAYER_LINES)).cast("long").alias("block_units"),
+        F.when(brings_rest, F.least("issued", "received")).alias("rest_start"), F.when(brings_rest, total).alias("rest_end"))
+    # each day begins with the row that brings what it opens with
+    so_far = Window.partitionBy(*kind, "day").orderBy("is_line", "FCHMOV", "IdDetGuia")
+    rows = deal(lines.withColumn("is_line", F.lit(True)).unionByName(opening, allowMissingColumns=True), *kind, "day") \
+        .withColumns({"end": F.sum("units").over(so_far), "block_units": F.max("block_units").over(so_far)})
+    line_or = lambda line, rest: F.when(F.col("is_line"), line).otherwise(rest)
+    return rows.where("is_line or rest_end is not null").select(
+        "product", "block_units", line_or(F.col("is_issue"), ~F.col("is_issue")).alias("is_issue"), line_or(F.col("day"), None).alias("day"),
+        "IdDetGuia", line_or(F.col("end") - F.col("units"), F.col("rest_start")).alias("start"), line_or(F.col("end"), F.col("rest_end")).alias("end"))
 
 
 def stock_layers_fifo(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
@@ -46,33 +61,27 @@ def stock_layers_fifo(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
 
     Units are hundredths of a quantity. Issues beyond all receipts have no receipt line, received units not issued yet have no
     issue line. Receipts and issues of a product are laid along the same units; both are cut at block borders, and
-    within a block each place where a line begins starts a new layer.
+    within a block each place where a line begins starts a new layer. Nothing is joined by product, so that the blocks of
+    one product lie in many tasks.
     """
+    deal = line_dealer(movement_lines)
     units = (F.abs("movement") * 100).cast("long")
-    lines = product_movements(movement_lines, notes).where("movement != 0").select(
+    lines = product_movements(movement_lines, notes, deal).where("movement != 0").select(
         "product", "day", "FCHMOV", "IdDetGuia", (F.col("movement") < 0).alias("is_issue"), units.alias("units"))
-    issued, received = (F.coalesce(F.sum(F.when(F.col("is_issue") == is_issue, F.col("units"))), F.lit(0)) for is_issue in (True, False))
-    totals = lines.groupBy("product").agg(issued.alias("issued"), received.alias("received"), F.count("*").alias("lines"))
-    total = F.greatest("issued", "received")
-    totals = totals.withColumn("block_units", F.ceil(total / F.ceil(F.col("lines") / LAYER_LINES)).cast("long"))
-    # the units that only one kind has get a line without an id on the other side
-    rest = totals.where("issued != received").select(
-        "product", (F.col("issued") < F.col("received")).alias("is_issue"), F.lit(None).cast("date").alias("day"),
-        F.lit(None).cast("long").alias("IdDetGuia"), F.least("issued", "received").alias("start"), total.alias("end"))
     first, last = F.expr("start div block_units"), F.expr("(end - 1) div block_units")
-    pieces = _unit_ranges(lines).unionByName(rest).join(totals.select("product", "block_units"), "product") \
-        .withColumn("block", F.explode(F.sequence(first, last)))
+    pieces = _unit_ranges(lines, deal).withColumn("block", F.explode(F.sequence(first, last)))
     pieces = pieces.withColumns({"start": F.greatest("start", F.col("block") * F.col("block_units")),
                                  "end": F.least("end", (F.col("block") + 1) * F.col("block_units"))})
     along = Window.partitionBy("product", "block").orderBy("start")
     line = F.struct("IdDetGuia", "day", "end")
     latest = lambda is_issue: F.last(F.when(F.col("is_issue") == is_issue, line), ignorenulls=True).over(
         along.rowsBetween(Window.unboundedPreceding, 0))
-    layers = pieces.select("product", "start", latest(True).alias("issue"), latest(False).alias("receipt"),
+    layers = deal(pieces, "product", "block").select("product", "start", latest(True).alias("issue"), latest(False).alias("receipt"),
                            F.lead("start").over(along).alias("next"))
     layers = layers.withColumn("units", F.coalesce("next", "issue.end", "receipt.end") - F.col("start")).where("units > 0")
-    return layers.groupBy("product", F.col("issue.IdDetGuia").alias("issue_line"), F.col("receipt.IdDetGuia").alias("receipt_line"),
-                          F.datediff("issue.day", "receipt.day").alias("age_days")) \
+    layers = layers.select("product", F.col("issue.IdDetGuia").alias("issue_line"), F.col("receipt.IdDetGuia").alias("receipt_line"),
+                           F.datediff("issue.day", "receipt.day").alias("age_days"), "units")
+    return deal(layers, "issue_line", "receipt_line").groupBy("product", "issue_line", "receipt_line", "age_days") \
         .agg(F.sum("units").alias("units")) \
         .select("product", "issue_line", "receipt_line", (F.col("units").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("quantity"),
                 "age_days")
@@ -83,9 +92,11 @@ def stockout_periods(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
 
     A day without lines keeps the balance of the day before. A period that has not ended has no last day.
     """
-    days = product_movements(movement_lines, notes).groupBy("product", "day").agg(F.sum("movement").alias("moved"))
+    deal = line_dealer(movement_lines)
+    lines = product_movements(movement_lines, notes, deal)
+    days = deal(lines, "product", "day").groupBy("product", "day").agg(F.sum("movement").alias("moved"))
     by_day = Window.partitionBy("product").orderBy("day")
-    closing = days.withColumn("balance", F.sum("moved").over(by_day)).where("day is not null") \
+    closing = deal(days, "product").withColumn("balance", F.sum("moved").over(by_day)).where("day is not null") \
         .withColumn("out", F.col("balance") <= 0)
     begins = F.col("out") != F.coalesce(F.lag("out").over(by_day), ~F.col("out"))
     stretches = closing.withColumn("stretch", F.sum(begins.cast("int")).over(by_day)) \

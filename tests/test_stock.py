@@ -46,6 +46,38 @@ def test_issues_consume_the_oldest_receipts(spark, monkeypatch, block):
                    (None, 8): ("C", D("3"), None)}
 
 
+@pytest.fixture()
+def many_small_tasks(spark, monkeypatch):
+    """Few lines count as many, no join is a broadcast, and no tasks are put together."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in conf}
+    monkeypatch.setattr(inventory, "TASK_LINES", 10)
+    monkeypatch.setattr(stock, "LAYER_LINES", 10)
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("job", [stock.stock_layers_fifo])
+def test_lines_of_one_product_lie_in_many_tasks(spark, many_small_tasks, job):
+    """Each task gets about as many lines, however many there are and whatever share of them one product has."""
+    lines, notes = moves(spark, *[(i, "A", 1 + i % 28, "3" if i % 2 else "-2") for i in range(400)])
+    tasks = [r["count"] for r in job(lines, notes).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) > 300 and len(tasks) > 16 and max(tasks) < 100
+
+
+def test_results_do_not_depend_on_the_number_of_tasks(spark, many_small_tasks, monkeypatch):
+    lines, notes = moves(spark, *[(i, "AB"[i % 5 == 0], 1 + i * 7 % 28, f"{i % 9 - 4}.25") for i in range(300)])
+    results = lambda: [sorted(map(str, job(lines, notes).collect()))
+                       for job in (inventory.stock_card_balance, stock.stock_layers_fifo, stock.stockout_periods)]
+    many = results()
+    monkeypatch.setattr(inventory, "TASK_LINES", 1000)
+    assert results() == many and all(many)
+
+
 def test_periods_without_stock(spark):
     lines, notes = moves(spark, (1, "A", 2, "1"), (2, "A", 4, "-3"), (3, "A", 4, "2"), (4, "A", 6, "-2"), (5, "A", 9, "11"),
                          (6, "A", 9, "-8"), (7, "A", 20, "-1"), (8, "B", 1, "-1"), (9, "B", 1, "2"))
