@@ -91,18 +91,21 @@ def product_movements(movement_lines: DataFrame, notes: DataFrame, deal: Callabl
 def stock_card_balance(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
     """Every movement line of a product with the product's balance after it, in order of time and line id.
 
-    A product may hold a large share of
-    all lines, so running sums are taken within each of its days, on top of the balance that
-    the day opens with.
+    A product may hold a large share of all lines, so running sums are taken within each of its days. Each day
+    begins with a row of its own, which brings the balance that the day opens with.
     """
-    lines = product_movements(movement_lines, notes, line_dealer(movement_lines))
+    deal = line_dealer(movement_lines)
+    lines = product_movements(movement_lines, notes, deal)
     earlier_days = Window.partitionBy("product").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    opening = lines.groupBy("product", "day").agg(F.sum("movement").alias("moved")) \
-        .select("product", "day", F.sum("moved").over(earlier_days).alias("opening"))
-    so_far = F.sum("movement").over(Window.partitionBy("product", "day").orderBy("FCHMOV", "IdDetGuia"))
-    return lines.withColumn("so_far", so_far).join(opening, ["product", "day"], "left").select(
-        "IdDetGuia", "Y10001", "FCHMOV", "movement",
-        (F.coalesce("opening", F.lit(0)) + F.col("so_far")).cast("decimal(28,2)").alias("balance"))
+    days = deal(lines, "product", "day").groupBy("product", "day").agg(F.sum("movement").alias("moved"))
+    opening = deal(days, "product").select(
+        "product", "day", F.coalesce(F.sum("moved").over(earlier_days), F.lit(0)).cast("decimal(28,2)").alias("movement"),
+        F.lit(False).alias("is_line"))
+    so_far = F.sum("movement").over(Window.partitionBy("product", "day").orderBy("is_line", "FCHMOV", "IdDetGuia"))
+    rows = lines.withColumn("is_line", F.lit(True)).unionByName(opening, allowMissingColumns=True)
+    return deal(rows, "product", "day").withColumn("balance", so_far).where("is_line").select(
+        "IdDetGuia", "Y10001", "FCHMOV", F.col("movement").cast("decimal(18,2)").alias("movement"),
+        F.col("balance").cast("decimal(28,2)").alias("balance"))
 
 
 def note_reason_labels(notes: DataFrame, codes: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def many_small_tasks(spark, monkeypatch):
         spark.conf.set(key, value)
 
 
-@pytest.mark.parametrize("job", [stock.stock_layers_fifo])
+@pytest.mark.parametrize("job", [inventory.stock_card_balance, stock.stock_layers_fifo])
 def test_lines_of_one_product_lie_in_many_tasks(spark, many_small_tasks, job):
     """Each task gets about as many lines, however many there are and whatever share of them one product has."""
     lines, notes = moves(spark, *[(i, "A", 1 + i % 28, "3" if i % 2 else "-2") for i in range(400)])
