@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -43,7 +44,12 @@ def append_new_keys_batch(store: TableStore, table: str, keys: Sequence[str],
     from the target's files.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        insert_new_keys(store, table, batch.distinct(), keys, prefer=prefer, schema=schema)
+        # an ordering already leaves one row of each key; the rows are kept on disk because the key range and the append both need them
+        rows = (batch if prefer else batch.distinct()).persist(StorageLevel.DISK_ONLY)
+        try:
+            insert_new_keys(store, table, rows, keys, prefer=prefer, schema=schema)
+        finally:
+            rows.unpersist()
     return apply
 
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 from decimal import Decimal as D
 
 from starloom.plans import fact_update, purchasing
-from starloom.sources.erp import erp_schema
 from tests.test_plans import T, _purchase_inputs, empty, table
 
 SOURCES = ["almpedidocab", "comaproreqcab", "comaproreqdet", "niveles", "ca20", "de20", "ca10", "de10", "ma50", "ma04", "ma02", "ma00"]
 
 
-def counted(df, name):
-    """The table's rows, and a counter of how many were computed."""
+def counted(df):
+    """The same rows, and a counter of how many were computed."""
     context = df.sparkSession.sparkContext
     seen = context.accumulator(0)
 
@@ -20,7 +19,7 @@ def counted(df, name):
         seen.add(1)
         return tuple(row)
 
-    return df.sparkSession.createDataFrame(context.parallelize(df.collect(), 1).map(count), erp_schema(name)), seen
+    return df.sparkSession.createDataFrame(context.parallelize(df.collect(), 1).map(count), df.schema), seen
 
 
 def test_changes_are_computed_once(spark, scratch):
@@ -30,7 +29,7 @@ def test_changes_are_computed_once(spark, scratch):
     now = before | {"de20": order, "de10": receipt, "ca10": table(spark, "ca10", {"IdCabGuia": 9, "Y10004": "I", "Y10075": 1})}
     fact = fact_update.fact_table(spark, scratch)
     fact.write(purchasing.fact_purchases(*before.values(), "2025-06-01"))
-    (orders, order_rows), (receipts, receipt_rows) = counted(order, "de20"), counted(receipt, "de10")
+    (orders, order_rows), (receipts, receipt_rows) = counted(order), counted(receipt)
     refreshed = fact_update.update_purchases(fact, now, orders, receipts, "2025-06-01")
     assert [r.refreshed for r in refreshed.collect()] == [100]
     (row,) = fact.read(purchasing.FACT_PURCHASES_SCHEMA).collect()

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starloom.operators.changes import keyed_delete, keyed_update, snapshot_diff
 from starloom.plans import hr, sync
 from starloom.sources.warehouse import TableStore
-from starloom.streaming.append import run_append_stream
+from starloom.streaming.append import append_new_keys_batch, run_append_stream
+from tests.test_fact_update import counted
 
 SCHEMA = "k long, v string"
 
@@ -150,6 +151,20 @@ def test_stream_append_survives_restart_and_replay(spark, scratch):
     assert rows(store.read("t", SCHEMA)) == [(1, "old"), (2, "b"), (3, "late")]
 
 
+@pytest.mark.parametrize("prefer", [None, ["v"]])
+def test_stream_batch_is_computed_once(spark, scratch, prefer):
+    """Rows that arrive twice and rows without a key count once."""
+    store = TableStore(spark, scratch)
+    store.replace("t", spark.createDataFrame([(1, "old"), (9, "old")], SCHEMA))
+    arrived = [(1, "new"), (2, "b"), (2, "b"), (None, "n"), (None, "n"), (3, None)] + [(2, "c"), (3, "c")] * bool(prefer)
+    batch, seen = counted(spark.createDataFrame(arrived, SCHEMA))
+    append_new_keys_batch(store, "t", ["k"], prefer=prefer and [F.col(c) for c in prefer])(batch, 0)
+    assert seen.value == len(arrived)
+    assert rows(store.read("t", SCHEMA)) == [(1, "old"), (2, "b"), (3, None), (9, "old"), (None, "n")]
+    append_new_keys_batch(store, "t", ["k"])(spark.createDataFrame([], SCHEMA), 1)
+    assert store.read("t", SCHEMA).count() == 5
+
+
 def test_month_partitioned_replacement_writes_only_that_month(spark, scratch):
     from starloom.sources.warehouse import MonthPartitionedTable
     ddl = "id long, t timestamp_ntz"
