Deal products with few lines once for stock layers

Symptom: stock_layers_fifo wrote 517 MB of shuffle for 0.05 GB of movement lines.
Evidence: all products were handled like one with very many lines: summed up by day, joined by a row for each day, cut into blocks and put together again. Most products have about one line a day, so the rows for days nearly doubled the largest shuffle (3.0 to 5.6 million rows). The lines were also read and joined with their notes twice.
Fix: products with up to 10,000 lines are dealt over the tasks once, by product, and their layers are found there. Busier products are still cut into blocks over many tasks, and both uses of their lines share one scan. The list of busy products has at most one row for every 10,000 lines; the planner decides on its join by its size.
Effect: at 1 GB of input CPU 885 -> 884 s, shuffle 5.78 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.02 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 84 -> 144 MB; at 6 GB of input CPU 3962 -> 3039 s, shuffle 37.33 -> 12.60 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 6.14 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 873 -> 770 s, shuffle 5.71 -> 1.91 GB, spill 0.00 -> 0.06 GB, read 0.89 -> 1.03 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 672 -> 1175 MB.

@@ -69,11 +69,16 @@ def line_dealer(movement_lines: DataFrame) -> Callable[..., DataFrame]:
     """A function that deals rows over tasks by some keys, each task getting about ``TASK_LINES``.
 
     It is meant for frames with about as many rows as there are movement lines. So a task's memory does not grow with
-    the table. Few lines are left to the planner, which then needs no more than a task for each core.
+    the table. Few lines are left to the planner, which then needs no more than a task for each core. Where a task holds its
+    rows several times over, as for one sort after another, ``held`` is how many times; it then gets fewer rows.
     """
     tasks = -(-movement_lines.count() // TASK_LINES)
     few = tasks <= movement_lines.sparkSession.sparkContext.defaultParallelism
-    return lambda frame, *keys: frame if few else frame.repartition(tasks, *keys)
+
+    def deal(frame: DataFrame, *keys: str, held: int = 1) -> DataFrame:
+        return frame if few and held == 1 else frame.repartition(max(tasks, 1) * held, *keys)
+
+    return deal
 
 
 def product_movements(movement_lines: DataFrame, notes: DataFrame, deal: Callable[..., DataFrame]) -> DataFrame:

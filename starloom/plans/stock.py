@@ -34,12 +34,13 @@ def _unit_ranges(lines: DataFrame, deal: Callable[..., DataFrame]) -> DataFrame:
     """
     kind = ["product", "is_issue"]
     by_day, product = Window.partitionBy(*kind).orderBy("day"), Window.partitionBy("product")
-    days = deal(lines, *kind, "day").groupBy(*kind, "day").agg(F.sum("units").alias("moved"), F.count("*").alias("lines"))
+    # counting line ids takes the same columns as the lines below, so that both share one scan and one shuffle
+    days = deal(lines, *kind, "day").groupBy(*kind, "day").agg(F.sum("units").alias("moved"), F.count("IdDetGuia").alias("lines"))
     issued, received = (F.coalesce(F.sum(F.when(F.col("is_issue") == is_issue, F.col("moved"))).over(product), F.lit(0)) for is_issue in (True, False))
     days = deal(days, "product").withColumns({
         "units": F.coalesce(F.sum("moved").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
         "nth": F.row_number().over(by_day)}) \
-        .withColumns({"issued": issued, "received": received, "lines": F.sum("lines").over(product)})
+        .withColumns({"issued": issued, "received": received, "lines": F.greatest(F.sum("lines").over(product), F.lit(1))})
     total = F.greatest("issued", "received")
     # the first day of the kind with more units also brings the other kind's missing ones
     brings_rest = (F.col("nth") == 1) & F.when(F.col("is_issue"), F.col("issued") > F.col("received")).otherwise(F.col("received") > F.col("issued"))
@@ -56,20 +57,27 @@ def _unit_ranges(lines: DataFrame, deal: Callable[..., DataFrame]) -> DataFrame:
         "IdDetGuia", line_or(F.col("end") - F.col("units"), F.col("rest_start")).alias("start"), line_or(F.col("end"), F.col("rest_end")).alias("end"))
 
 
-def stock_layers_fifo(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
-    """Which receipts each issue consumed, the first unit issued being the first received.
+def _unit_ranges_in_one_block(lines: DataFrame) -> DataFrame:
+    """What ``_unit_ranges`` returns, for products with few lines. All lines of a product lie in one task, which sorts them once."""
+    so_far = Window.partitionBy("product").orderBy("is_issue", "FCHMOV", "IdDetGuia")
+    all_lines = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    units_of = lambda is_issue, window: F.coalesce(F.sum(F.when(F.col("is_issue") == is_issue, F.col("units"))).over(window), F.lit(0))
+    rows = lines.withColumns({
+        "issued": units_of(True, all_lines), "received": units_of(False, all_lines), "nth": F.row_number().over(so_far),
+        "end": F.when(F.col("is_issue"), units_of(True, so_far)).otherwise(units_of(False, so_far))})
+    line = F.struct("is_issue", "day", "IdDetGuia", (F.col("end") - F.col("units")).alias("start"), "end")
+    total = F.greatest("issued", "received")
+    rest = F.struct((F.col("issued") < F.col("received")).alias("is_issue"), F.lit(None).cast("date").alias("day"),
+                    F.lit(None).cast("long").alias("IdDetGuia"), F.least("issued", "received").alias("start"), total.alias("end"))
+    # the product's first line also brings the units that one kind lacks
+    brings_rest = (F.col("nth") == 1) & (F.col("issued") != F.col("received"))
+    return rows.select("product", total.alias("block_units"), F.inline(F.when(brings_rest, F.array(line, rest)).otherwise(F.array(line))))
 
-    Units are hundredths of a quantity. Issues beyond all receipts have no receipt line, received units not issued yet have no
-    issue line. Receipts and issues of a product are laid along the same units; both are cut at block borders, and
-    within a block each place where a line begins starts a new layer. Nothing is joined by product, so that the blocks of
-    one product lie in many tasks.
-    """
-    deal = line_dealer(movement_lines)
-    units = (F.abs("movement") * 100).cast("long")
-    lines = product_movements(movement_lines, notes, deal).where("movement != 0").select(
-        "product", "day", "FCHMOV", "IdDetGuia", (F.col("movement") < 0).alias("is_issue"), units.alias("units"))
+
+def _layers(ranges: DataFrame, deal: Callable[..., DataFrame]) -> DataFrame:
+    """Layers where unit ranges of issues and of receipts meet. Both are cut at block borders."""
     first, last = F.expr("start div block_units"), F.expr("(end - 1) div block_units")
-    pieces = _unit_ranges(lines, deal).withColumn("block", F.explode(F.sequence(first, last)))
+    pieces = ranges.withColumn("block", F.explode(F.sequence(first, last)))
     pieces = pieces.withColumns({"start": F.greatest("start", F.col("block") * F.col("block_units")),
                                  "end": F.least("end", (F.col("block") + 1) * F.col("block_units"))})
     along = Window.partitionBy("product", "block").orderBy("start")
@@ -87,6 +95,29 @@ def stock_layers_fifo(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
                 "age_days")
 
 
+def stock_layers_fifo(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
+    """Which receipts each issue consumed, the first unit issued being the first received.
+
+    Units are hundredths of a quantity. Issues beyond all receipts have no receipt line, received units not issued yet have no
+    issue line. Receipts and issues of a product are laid along the same units, and each place where a line begins starts a
+    new layer. Most products have few lines, which are dealt over the tasks once, by product. Those with more than
+    ``LAYER_LINES`` are cut into blocks; nothing of theirs is joined by product, so that the blocks lie in many tasks.
+    """
+    deal = line_dealer(movement_lines)
+    busy = stored(movement_lines.groupBy(code_key("Y10001").alias("busy")).agg(F.count("*").alias("lines"))
+                  .where(F.col("lines") > LAYER_LINES).select("busy"), "busy-products")
+
+    def lines(join: str) -> DataFrame:
+        some = movement_lines.join(busy, code_key("Y10001") == F.col("busy"), join)
+        return product_movements(some, notes, deal).where("movement != 0").select(
+            "product", "day", "FCHMOV", "IdDetGuia", (F.col("movement") < 0).alias("is_issue"), (F.abs("movement") * 100).cast("long").alias("units"))
+
+    in_place = lambda frame, *keys: frame
+    # each task of the products with few lines sorts them twice and then sums up layers
+    return _layers(_unit_ranges_in_one_block(deal(lines("left_anti"), "product", held=4)), in_place) \
+        .unionByName(_layers(_unit_ranges(lines("left_semi"), deal), deal))
+
+
 def stockout_periods(movement_lines: DataFrame, notes: DataFrame) -> DataFrame:
     """From which day to which day a product's closing balance was zero or less, and the lowest one.
 

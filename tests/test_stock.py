@@ -46,6 +46,25 @@ def test_issues_consume_the_oldest_receipts(spark, monkeypatch, block):
                    (None, 8): ("C", D("3"), None)}
 
 
+def test_layers_of_repeated_and_incomplete_lines(spark):
+    """A pair of ids that shares units more than once is one layer. Copies of one line take up the same units."""
+    lines, notes = moves(spark, (1, "A", 1, "6"), (2, "A", 2, "-1"), (3, "A", 3, "-1"), (4, "A", 4, None), (5, "A", 5, "0"), (6, None, 5, "1"),
+                         (7, "B", 1, "-2"), (8, "C", 1, "2"), (9, "D", 2, "3"), (10, "D", 3, "-3"))
+    later = lines.where("IdDetGuia = 2").withColumn("FCHMOV", F.lit(T(2026, 1, 2, 9)).cast("timestamp_ntz"))
+    undated = lines.where("IdDetGuia = 10").withColumns({"IdDetGuia": F.lit(11).cast("long"), "FCHMOV": F.lit(None).cast("timestamp_ntz")})
+    copied = lines.where("IdDetGuia in (3, 8)")
+    got = sorted(map(tuple, stock.stock_layers_fifo(lines.unionByName(later).unionByName(undated).unionByName(copied), notes).collect()), key=str)
+    assert got == [("A", 2, 1, D("3"), 1), ("A", 3, 1, D("1"), 2), ("A", None, 1, D("2"), None), ("B", 7, None, D("2"), None),
+                   ("C", None, 8, D("2"), None), ("C", None, None, D("2"), None), ("D", 10, None, D("3"), None), ("D", 11, 9, D("3"), None)]
+
+
+def test_layers_of_lines_without_ids_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(stock, "LAYER_LINES", 1)
+    lines, notes = moves(spark, (1, "A", 1, "3"), (2, "A", 2, "-1"))
+    got = stock.stock_layers_fifo(lines.withColumn("IdDetGuia", F.lit(None).cast("long")), notes).collect()
+    assert sorted(map(tuple, got), key=str) == [("A", None, None, D("1"), 1), ("A", None, None, D("2"), None)]
+
+
 @pytest.fixture()
 def many_small_tasks(spark, monkeypatch):
     """Few lines count as many, no join is a broadcast, and no tasks are put together."""
@@ -69,6 +88,14 @@ def test_lines_of_one_product_lie_in_many_tasks(spark, many_small_tasks, job):
     assert sum(tasks) > 300 and len(tasks) > 16 and max(tasks) < 100
 
 
+def test_products_with_few_lines_are_dealt_once(spark, many_small_tasks):
+    """Their layers are still where the lines were sorted, each product in one task and the products in many."""
+    lines, notes = moves(spark, *[(i, f"P{i % 50}", 1 + i % 28, "3" if i % 3 else "-4") for i in range(400)])
+    layers = stock.stock_layers_fifo(lines, notes).withColumn("task", F.spark_partition_id())
+    tasks = layers.groupBy("product").agg(F.collect_set("task").alias("tasks")).collect()
+    assert len(tasks) == 50 and {len(r.tasks) for r in tasks} == {1} and len({r.tasks[0] for r in tasks}) > 16
+
+
 def test_results_do_not_depend_on_the_number_of_tasks(spark, many_small_tasks, monkeypatch):
     lines, notes = moves(spark, *[(i, "AB"[i % 5 == 0], 1 + i * 7 % 28, f"{i % 9 - 4}.25") for i in range(300)])
     results = lambda: [sorted(map(str, job(lines, notes).collect()))
